@@ -152,3 +152,79 @@ def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
     return joined.where(F.col("name_a") < F.col("name_b")) \
         .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("n_shared")) \
         .where(F.col("n_shared") >= min_shared)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the activity profiles return.
+
+_PAGE_REVISIONS_CTE_SQL = """
+revs AS (SELECT DISTINCT h_namespace, h_id, rev.r_id AS r_id, rev.r_timestamp AS ts,
+                rev.r_contributor.r_username AS contributor,
+                rev.r_contributor.r_contributor_id AS contributor_id,
+                rev.r_contributor.r_contributor_ip AS ip, rev.r_text.r_text_bytes AS bytes
+         FROM (SELECT h_namespace, h_id, unnest(h_revisions) AS rev FROM wiki_history))"""
+
+_HUMAN_SQL = ("contributor_id <> -911 AND contributor <> 'No name' "
+              "AND contributor <> 'script de conversion' AND lower(contributor) NOT LIKE '%bot%'")
+
+CONTRIBUTOR_SUMMARY_SQL = f"""WITH {_PAGE_REVISIONS_CTE_SQL}
+SELECT contributor, count(*) AS n_revisions, count(DISTINCT h_id) AS n_pages,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       COALESCE(contributor <> 'No name' AND contributor <> 'script de conversion'
+                AND lower(contributor) NOT LIKE '%bot%', FALSE) AS is_human
+FROM revs GROUP BY contributor"""
+
+MONTHLY_EDIT_COUNTS_SQL = f"""WITH {_PAGE_REVISIONS_CTE_SQL}
+SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month,
+       CASE WHEN ip IS NOT NULL THEN 'anonymous'
+            WHEN {_HUMAN_SQL} THEN 'human'
+            WHEN lower(contributor) LIKE '%bot%' THEN 'bot' ELSE 'other' END AS kind,
+       count(*) AS n_revisions
+FROM revs GROUP BY 1, 2"""
+
+NEWCOMERS_BY_MONTH_SQL = f"""WITH {_PAGE_REVISIONS_CTE_SQL},
+firsts AS (SELECT contributor, min(ts) AS ts FROM revs WHERE {_HUMAN_SQL} GROUP BY 1)
+SELECT strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month, count(*) AS n_newcomers
+FROM firsts GROUP BY 1"""
+
+PAGE_ACTIVITY_SUMMARY_SQL = f"""WITH
+pages AS (SELECT h_id, any_value(h_title) AS h_title, any_value(h_namespace) AS h_namespace,
+                 any_value(h_revisions) AS h_revisions FROM wiki_history GROUP BY h_id),
+revs AS (SELECT h_id, rev.r_id AS r_id, rev.r_timestamp AS ts,
+                rev.r_contributor.r_username AS contributor,
+                rev.r_contributor.r_contributor_id AS contributor_id, rev.r_text.r_text_bytes AS bytes
+         FROM (SELECT h_id, unnest(h_revisions) AS rev FROM pages)),
+stats AS (SELECT h_id, count(*) FILTER (WHERE {_HUMAN_SQL}) AS n_human,
+                 count(DISTINCT contributor) FILTER (WHERE {_HUMAN_SQL}) AS n_editors,
+                 min(ts) AS first_ts, max(ts) AS last_ts,
+                 arg_max(bytes, (ts, r_id)) AS last_bytes
+          FROM revs GROUP BY h_id)
+SELECT p.h_id, p.h_title, p.h_namespace, CAST(len(p.h_revisions) AS BIGINT) AS n_revisions,
+       COALESCE(s.n_human, 0) AS n_human, COALESCE(s.n_editors, 0) AS n_editors,
+       s.first_ts, s.last_ts, s.last_bytes
+FROM pages p LEFT JOIN stats s ON s.h_id = p.h_id"""
+
+LATEST_REVISION_PER_PAGE_SQL = f"""WITH {_PAGE_REVISIONS_CTE_SQL}
+SELECT h_id, arg_max(r_id, (ts, r_id)) AS r_id, max(ts) AS r_timestamp,
+       arg_max(contributor, (ts, r_id)) AS contributor, arg_max(bytes, (ts, r_id)) AS r_text_bytes
+FROM revs GROUP BY h_id"""
+
+PAGES_BY_NAMESPACE_SQL = """
+WITH per_page AS (SELECT h_namespace, h_id, count(*) AS copies, max(len(h_revisions)) AS size
+                  FROM wiki_history GROUP BY 1, 2)
+SELECT h_namespace, count(*) AS n_pages, CAST(sum(copies) AS BIGINT) AS n_rows,
+       CAST(sum(size) AS BIGINT) AS n_revisions
+FROM per_page GROUP BY 1"""
+
+DUPLICATE_PAGE_RECORDS_SQL = """
+SELECT h_id, min(h_title) AS h_title, count(*) AS n_rows FROM wiki_history
+GROUP BY h_id HAVING count(*) > 1"""
+
+CO_EDITOR_PAIRS_SQL = f"""WITH
+revs AS (SELECT h_id AS page_id, rev.r_contributor.r_username AS contributor,
+                rev.r_contributor.r_contributor_id AS contributor_id
+         FROM (SELECT h_id, unnest(h_revisions) AS rev FROM wiki_history WHERE h_namespace = 0)),
+edited AS (SELECT DISTINCT contributor AS name, page_id FROM revs WHERE {_HUMAN_SQL})
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS n_shared
+FROM edited a JOIN edited b ON a.page_id = b.page_id AND a.name < b.name
+GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from wikisift.functions.contributors import is_human
 from wikisift.functions.titles import normalize_subject
 from wikisift.operators.links import article_links, article_title_ids
-from wikisift.operators.revisions import article_pages, human_revisions
+from wikisift.operators.revisions import (
+    ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions)
 
 
 def find_subject(history: DataFrame, title: str) -> DataFrame:
@@ -216,16 +217,127 @@ def resolve_expert_requests(history: DataFrame, requests: DataFrame) -> DataFram
 
 def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
     """(page_id, rank, contributeur, quantite): top-k human contributors of
-    every article on that page alone. A page stored twice counts once:
-    counts are taken per stored row, and copies are folded by keeping one
-    count per (page, name) — the copies are identical, so max equals each."""
+    every article on that page alone. A page stored twice counts once.
+
+    Counts are summed over all stored rows per (page, name) and divided by
+    the page's number of copies (identical rows contribute equally), so no
+    nested page row is shuffled to de-duplicate it. The ranking window then
+    reuses the page partitioning of the join."""
     arts = article_pages(history)
-    per_row = arts.select(
-        "h_id", F.monotonically_increasing_id().alias("row_tag"),
-        F.explode("h_revisions.r_contributor").alias("c"))
-    human = per_row.where(is_human("c.r_username", "c.r_contributor_id"))
-    per_copy = human.groupBy("h_id", "row_tag", F.col("c.r_username").alias("contributeur")) \
+    human = arts.select("h_id", F.explode("h_revisions.r_contributor").alias("c")) \
+        .where(is_human("c.r_username", "c.r_contributor_id"))
+    totals = human.groupBy("h_id", F.col("c.r_username").alias("contributeur")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    counts = per_copy.groupBy(F.col("h_id").alias("page_id"), "contributeur") \
-        .agg(F.max("n").cast("bigint").alias("quantite"))
+    copies = arts.groupBy("h_id").agg(F.count(F.lit(1)).alias("copies"))
+    counts = totals.join(copies, "h_id").select(
+        F.col("h_id").alias("page_id"), "contributeur",
+        (F.col("n") / F.col("copies")).cast("bigint").alias("quantite"))
     return top_k_per_key(counts, "page_id", k)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the expert search returns. The subject is
+# the title asked most often in expert_requests (ties: smallest title).
+
+SUBJECT_CTES_SQL = f"""
+asked AS (SELECT replace(title, '_', ' ') AS t, count(*) AS n FROM expert_requests GROUP BY 1),
+subject_title AS (SELECT t FROM asked ORDER BY n DESC, t LIMIT 1),
+subject AS (SELECT min(h_id) AS pid, h_title AS ptitle FROM wiki_history
+            WHERE h_namespace = 0 AND h_title = (SELECT t FROM subject_title) GROUP BY h_title),
+alinks AS (SELECT * FROM wiki_links WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+inbound AS (SELECT DISTINCT pl_from FROM alinks WHERE pl_title IN (SELECT ptitle FROM subject)),
+outbound AS (SELECT DISTINCT pl_title FROM alinks WHERE pl_from IN (SELECT pid FROM subject)),
+neighbourhood AS (
+  SELECT pid AS page_id FROM subject
+  UNION SELECT h_id FROM wiki_history WHERE h_namespace = 0 AND h_id IN (SELECT pl_from FROM inbound)
+  UNION SELECT h_id FROM wiki_history WHERE h_namespace = 0 AND h_title IN (SELECT pl_title FROM outbound)),
+{ARTICLE_REVISIONS_CTE_SQL},
+human AS (SELECT page_id, page_title, contributor FROM article_revisions WHERE {HUMAN_RULE_SQL})"""
+
+FIND_SUBJECT_SQL = f"WITH {SUBJECT_CTES_SQL}\nSELECT pid, ptitle FROM subject"
+
+INBOUND_LINKS_SQL = f"WITH {SUBJECT_CTES_SQL}\nSELECT pl_from FROM inbound"
+
+OUTBOUND_LINKS_SQL = f"WITH {SUBJECT_CTES_SQL}\nSELECT pl_title FROM outbound"
+
+SUBJECT_NEIGHBOURHOOD_SQL = f"WITH {SUBJECT_CTES_SQL}\nSELECT page_id FROM neighbourhood"
+
+INBOUND_PAGE_REVISIONS_SQL = f"""WITH {SUBJECT_CTES_SQL}
+SELECT page_id, page_title, contributor FROM human WHERE page_id IN (SELECT pl_from FROM inbound)"""
+
+OUTBOUND_PAGE_REVISIONS_SQL = f"""WITH {SUBJECT_CTES_SQL}
+SELECT page_id, page_title, contributor FROM human WHERE page_title IN (SELECT pl_title FROM outbound)"""
+
+NEIGHBOURHOOD_COUNTS_SQL = f"""WITH {SUBJECT_CTES_SQL},
+counts AS (SELECT contributor AS contributeur, count(*) AS quantite FROM human
+           WHERE page_id IN (SELECT page_id FROM neighbourhood) GROUP BY 1)"""
+
+FIND_EXPERTS_SQL = NEIGHBOURHOOD_COUNTS_SQL + """
+SELECT contributeur, quantite FROM counts ORDER BY quantite DESC, contributeur LIMIT 3"""
+
+RANK_CONTRIBUTORS_SQL = NEIGHBOURHOOD_COUNTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY quantite DESC, contributeur) AS INTEGER) AS rank,
+       contributeur, quantite FROM counts"""
+
+COUNT_BY_CONTRIBUTOR_SQL = f"""WITH {ARTICLE_REVISIONS_CTE_SQL}
+SELECT contributor AS contributeur, count(*) AS quantite FROM article_revisions
+WHERE {HUMAN_RULE_SQL} GROUP BY 1"""
+
+TOP_CONTRIBUTORS_SQL = COUNT_BY_CONTRIBUTOR_SQL + "\nORDER BY quantite DESC, contributeur LIMIT 3"
+
+# Expert search for many subjects: neighbourhood pairs, then per-page counts.
+MANY_SUBJECTS_CTES_SQL = f"""
+alinks AS (SELECT DISTINCT pl_from, pl_title FROM wiki_links WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+arts AS (SELECT DISTINCT h_id, h_title FROM wiki_history WHERE h_namespace = 0),
+title_ids AS (SELECT h_title, min(h_id) AS pid FROM arts GROUP BY h_title),
+{ARTICLE_REVISIONS_CTE_SQL},
+page_counts AS (SELECT page_id, contributor, count(*) AS n FROM article_revisions
+                WHERE {HUMAN_RULE_SQL} GROUP BY 1, 2),
+resolved AS (SELECT s.subject_key, t.pid, t.h_title AS ptitle FROM subjects s
+             JOIN title_ids t ON s.subject_title = t.h_title),
+pairs AS (
+  SELECT subject_key, pid AS page_id FROM resolved
+  UNION SELECT r.subject_key, l.pl_from FROM resolved r JOIN alinks l ON l.pl_title = r.ptitle
+        WHERE l.pl_from IN (SELECT h_id FROM arts)
+  UNION SELECT r.subject_key, a.h_id FROM resolved r JOIN alinks l ON l.pl_from = r.pid
+        JOIN arts a ON a.h_title = l.pl_title),
+totals AS (SELECT p.subject_key, c.contributor AS contributeur, sum(c.n) AS quantite
+           FROM pairs p JOIN page_counts c ON c.page_id = p.page_id GROUP BY 1, 2),
+ranked AS (SELECT subject_key, CAST(row_number() OVER (PARTITION BY subject_key
+                  ORDER BY quantite DESC, contributeur) AS INTEGER) AS rank,
+                  contributeur, CAST(quantite AS BIGINT) AS quantite FROM totals)"""
+
+EXPERTS_ALL_ARTICLES_SQL = f"""WITH
+subjects AS (SELECT DISTINCT h_title AS subject_key, h_title AS subject_title
+             FROM wiki_history WHERE h_namespace = 0),
+{MANY_SUBJECTS_CTES_SQL}
+SELECT t.pid AS subject_id, r.rank, r.contributeur, r.quantite
+FROM ranked r JOIN title_ids t ON t.h_title = r.subject_key WHERE r.rank <= 3"""
+
+FIND_EXPERTS_BATCH_SQL = f"""WITH
+reqs AS (SELECT request_id, replace(title, '_', ' ') AS subject FROM expert_requests),
+subjects AS (SELECT DISTINCT subject AS subject_key, subject AS subject_title FROM reqs),
+{MANY_SUBJECTS_CTES_SQL}
+SELECT q.request_id, r.rank, r.contributeur, r.quantite
+FROM reqs q JOIN ranked r ON r.subject_key = q.subject WHERE r.rank <= 3"""
+
+EXPERTS_PER_ARTICLE_SQL = f"""WITH
+pages AS (SELECT h_id, any_value(h_revisions) AS h_revisions FROM wiki_history
+          WHERE h_namespace = 0 GROUP BY h_id),
+revs AS (SELECT h_id AS page_id, rev.r_contributor.r_username AS contributor,
+                rev.r_contributor.r_contributor_id AS contributor_id
+         FROM (SELECT h_id, unnest(h_revisions) AS rev FROM pages)),
+counts AS (SELECT page_id, contributor AS contributeur, count(*) AS quantite FROM revs
+           WHERE {HUMAN_RULE_SQL} GROUP BY 1, 2),
+ranked AS (SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id
+                  ORDER BY quantite DESC, contributeur) AS INTEGER) AS rank, contributeur, quantite
+           FROM counts)
+SELECT page_id, rank, contributeur, quantite FROM ranked WHERE rank <= 3"""
+
+NORMALIZE_SUBJECT_SQL = """
+SELECT request_id, replace(title, '_', ' ') AS subject FROM expert_requests"""
+
+RESOLVE_EXPERT_REQUESTS_SQL = """
+WITH ids AS (SELECT h_title, min(h_id) AS page_id FROM wiki_history WHERE h_namespace = 0 GROUP BY 1)
+SELECT r.request_id, replace(r.title, '_', ' ') AS subject, i.page_id
+FROM expert_requests r LEFT JOIN ids i ON i.h_title = replace(r.title, '_', ' ')"""

@@ -150,3 +150,57 @@ def links_by_namespace_pair(links: DataFrame) -> DataFrame:
     return per_row.groupBy("pl_from_namespace", "pl_namespace").agg(
         F.sum("n").cast("bigint").alias("n_links"),
         F.count(F.lit(1)).alias("n_distinct"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the link operators return.
+
+ARTICLE_LINKS_SQL = """
+SELECT pl_from, pl_namespace, pl_title, pl_from_namespace FROM wiki_links
+WHERE pl_namespace = 0 AND pl_from_namespace = 0"""
+
+SCAN_PAGELINKS_SQL = "SELECT pl_from, pl_namespace, pl_title, pl_from_namespace FROM wiki_links"
+
+_ALINKS_CTE_SQL = """alinks AS (SELECT DISTINCT pl_from, pl_title FROM wiki_links
+                   WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+arts AS (SELECT DISTINCT h_id, h_title FROM wiki_history WHERE h_namespace = 0)"""
+
+RESOLVE_LINK_TARGETS_SQL = f"""WITH {_ALINKS_CTE_SQL},
+targets AS (SELECT h_title, min(h_id) AS target_id FROM arts GROUP BY 1)
+SELECT DISTINCT l.pl_from, t.target_id FROM alinks l JOIN targets t ON t.h_title = l.pl_title"""
+
+LINK_DEGREES_SQL = f"""WITH {_ALINKS_CTE_SQL},
+outd AS (SELECT pl_from, count(*) AS d FROM alinks GROUP BY 1),
+ind AS (SELECT pl_title, count(*) AS d FROM alinks GROUP BY 1)
+SELECT a.h_id AS page_id, a.h_title, COALESCE(i.d, 0) AS in_degree, COALESCE(o.d, 0) AS out_degree
+FROM arts a LEFT JOIN ind i ON i.pl_title = a.h_title LEFT JOIN outd o ON o.pl_from = a.h_id"""
+
+WANTED_PAGES_SQL = """
+SELECT pl_title, count(*) AS n_links, count(DISTINCT pl_from) AS n_sources
+FROM wiki_links WHERE pl_namespace = 0 AND pl_from_namespace = 0
+  AND pl_title NOT IN (SELECT h_title FROM wiki_history WHERE h_namespace = 0)
+GROUP BY pl_title"""
+
+ORPHAN_ARTICLES_SQL = f"""WITH {_ALINKS_CTE_SQL}
+SELECT a.h_id, a.h_title FROM arts a
+WHERE NOT EXISTS (SELECT 1 FROM alinks l WHERE l.pl_title = a.h_title AND l.pl_from <> a.h_id)"""
+
+DEAD_END_ARTICLES_SQL = f"""WITH {_ALINKS_CTE_SQL}
+SELECT a.h_id, a.h_title FROM arts a
+WHERE NOT EXISTS (SELECT 1 FROM alinks l WHERE l.pl_from = a.h_id)"""
+
+RECIPROCAL_LINKS_SQL = f"""WITH {_ALINKS_CTE_SQL},
+edges AS (SELECT DISTINCT l.pl_from AS u, t.h_id AS v FROM alinks l
+          JOIN arts t ON t.h_title = l.pl_title
+          WHERE l.pl_from IN (SELECT h_id FROM arts) AND l.pl_from <> t.h_id)
+SELECT e.u AS page_a, e.v AS page_b FROM edges e JOIN edges f ON f.u = e.v AND f.v = e.u
+WHERE e.u < e.v"""
+
+DUPLICATE_LINK_ROWS_SQL = """
+SELECT pl_from, pl_namespace, pl_title, pl_from_namespace, count(*) AS n_rows
+FROM wiki_links GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""
+
+LINKS_BY_NAMESPACE_PAIR_SQL = """
+SELECT pl_from_namespace, pl_namespace, count(*) AS n_links,
+       count(DISTINCT (pl_from, pl_title)) AS n_distinct
+FROM wiki_links GROUP BY 1, 2"""

@@ -96,3 +96,41 @@ def identity_reverts(history: DataFrame) -> DataFrame:
                             t["contributor"].alias("contributor"))
         return F.filter(F.transform(ordered, one), lambda x: x["reverted_to"].isNotNull())
     return _findings(history, build)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements stating what the chain checks return; positions come
+# from the stored list order.
+
+_POSITIONED_CTE_SQL = """
+pages AS (SELECT h_id, any_value(h_revisions) AS h_revisions FROM wiki_history GROUP BY h_id),
+pos AS (SELECT p.h_id, g.i AS pos, p.h_revisions[g.i] AS rev,
+               CASE WHEN g.i > 1 THEN p.h_revisions[g.i - 1] END AS prev
+        FROM pages p, LATERAL (SELECT unnest(range(1, len(p.h_revisions) + 1)) AS i) g)"""
+
+REVISION_SIZE_DELTA_SQL = f"""WITH {_POSITIONED_CTE_SQL}
+SELECT h_id, rev.r_id AS r_id, rev.r_contributor.r_username AS contributor,
+       CASE WHEN prev IS NOT NULL AND rev.r_text.r_text_bytes <> -911 AND prev.r_text.r_text_bytes <> -911
+            THEN rev.r_text.r_text_bytes - prev.r_text.r_text_bytes END AS delta
+FROM pos"""
+
+BROKEN_PARENT_CHAINS_SQL = f"""WITH {_POSITIONED_CTE_SQL}
+SELECT h_id, rev.r_id AS r_id, rev.r_parent_id AS r_parent_id, prev.r_id AS expected_parent
+FROM pos WHERE prev IS NOT NULL AND rev.r_parent_id IS DISTINCT FROM prev.r_id"""
+
+OUT_OF_ORDER_REVISIONS_SQL = f"""WITH {_POSITIONED_CTE_SQL},
+runs AS (SELECT h_id, rev.r_id AS r_id, rev.r_timestamp AS ts,
+                max(rev.r_timestamp) OVER (PARTITION BY h_id ORDER BY pos
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+         FROM pos)
+SELECT h_id, r_id, ts AS r_timestamp, before - ts AS lateness FROM runs WHERE ts < before"""
+
+IDENTITY_REVERTS_SQL = f"""WITH {_POSITIONED_CTE_SQL},
+hashed AS (SELECT h_id, pos, rev.r_id AS r_id, rev.r_sha1 AS s,
+                  rev.r_contributor.r_username AS contributor FROM pos WHERE rev.r_sha1 IS NOT NULL),
+matched AS (SELECT a.h_id, a.r_id, a.contributor, a.pos, max(b.pos) AS tpos
+            FROM hashed a JOIN hashed b ON a.h_id = b.h_id AND a.s = b.s AND b.pos < a.pos - 1
+            GROUP BY 1, 2, 3, 4)
+SELECT m.h_id, m.r_id, h.r_id AS reverted_to, CAST(m.pos - m.tpos - 1 AS INTEGER) AS n_undone,
+       m.contributor
+FROM matched m JOIN hashed h ON h.h_id = m.h_id AND h.pos = m.tpos"""

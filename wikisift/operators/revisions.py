@@ -140,3 +140,61 @@ def inspect_history(history: DataFrame, n: int = 10) -> DataFrame:
     total = count_pages(history).scalar()
     return preview.select("h_title", "h_namespace", "h_id", "n_revisions",
                           total.alias("n_pages"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over tables registered under their own names; they state
+# what the operators above return and serve as checks of them.
+
+HUMAN_RULE_SQL = (
+    "contributor_id <> -911 AND contributor <> 'No name' "
+    "AND contributor <> 'script de conversion' AND lower(contributor) NOT LIKE '%bot%'")
+
+FLAT_HISTORY_SELECT_SQL = """
+SELECT h.h_title, h.h_namespace, h.h_id, CAST(COALESCE(g.i, 0) AS INTEGER) AS r_pos,
+       h.h_revisions[g.i].r_id AS r_id, h.h_revisions[g.i].r_parent_id AS r_parent_id,
+       h.h_revisions[g.i].r_timestamp AS r_timestamp,
+       h.h_revisions[g.i].r_contributor.r_username AS r_username,
+       h.h_revisions[g.i].r_contributor.r_contributor_id AS r_contributor_id,
+       h.h_revisions[g.i].r_contributor.r_contributor_ip AS r_contributor_ip,
+       h.h_revisions[g.i].r_minor AS r_minor, h.h_revisions[g.i].r_comment AS r_comment,
+       h.h_revisions[g.i].r_model AS r_model, h.h_revisions[g.i].r_format AS r_format,
+       h.h_revisions[g.i].r_text.r_text_id AS r_text_id,
+       h.h_revisions[g.i].r_text.r_text_bytes AS r_text_bytes,
+       h.h_revisions[g.i].r_sha1 AS r_sha1
+FROM wiki_history h
+LEFT JOIN LATERAL (SELECT unnest(range(1, len(h.h_revisions) + 1)) AS i) g ON TRUE"""
+
+SCAN_HISTORY_SQL = FLAT_HISTORY_SELECT_SQL
+
+ARTICLE_PAGES_SQL = FLAT_HISTORY_SELECT_SQL + "\nWHERE h.h_namespace = 0"
+
+# One row per revision of article rows, with its contributor.
+ARTICLE_REVISIONS_CTE_SQL = """
+article_revisions AS (
+  SELECT page_id, page_title, rev.r_id AS r_id, rev.r_contributor.r_username AS contributor,
+         rev.r_contributor.r_contributor_id AS contributor_id
+  FROM (SELECT h_id AS page_id, h_title AS page_title, unnest(h_revisions) AS rev
+        FROM wiki_history WHERE h_namespace = 0))"""
+
+FLATTEN_REVISIONS_SQL = f"""
+WITH {ARTICLE_REVISIONS_CTE_SQL}
+SELECT page_id, page_title, r_id, contributor, contributor_id FROM article_revisions"""
+
+HUMAN_REVISIONS_SQL = f"""
+WITH {ARTICLE_REVISIONS_CTE_SQL}
+SELECT page_id, page_title, contributor FROM article_revisions WHERE {HUMAN_RULE_SQL}"""
+
+COUNT_PAGES_SQL = "SELECT count(*) AS n_pages FROM wiki_history"
+
+REVISION_COUNT_SQL = """
+SELECT DISTINCT h_id, CAST(len(h_revisions) AS INTEGER) AS n_revisions FROM wiki_history"""
+
+PREVIEW_PAGES_SQL = """
+SELECT h_title, h_namespace, CAST(len(h_revisions) AS INTEGER) AS n_revisions
+FROM wiki_history ORDER BY h_id, h_title LIMIT 10"""
+
+INSPECT_HISTORY_SQL = """
+SELECT h_title, h_namespace, h_id, CAST(len(h_revisions) AS INTEGER) AS n_revisions,
+       (SELECT count(*) FROM wiki_history) AS n_pages
+FROM wiki_history ORDER BY h_id, h_title LIMIT 10"""
