@@ -30,4 +30,4 @@ def normalize_link_title(raw: Column | str, lossless: bool = False) -> Column:
         return F.regexp_replace(spaced, r"(?s)\\(.)", "$1")
     no_dquote = F.replace(spaced, F.lit('\\"'), F.lit(""))
     squote = F.replace(no_dquote, F.lit("\\'"), F.lit("'"))
-    return F.regexp_replace(squote, r"\\\\\z", r"\\\\")
+    return F.regexp_replace(squote, r"\\\\\z", r"\\")
