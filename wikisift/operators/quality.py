@@ -73,29 +73,30 @@ def identity_reverts(history: DataFrame) -> DataFrame:
     """(h_id, r_id, reverted_to, n_undone, contributor): revisions whose sha1
     equals that of an earlier revision other than the one just before.
 
-    Within the page row, revisions with a hash are sorted by (sha1, position);
-    equal hashes become neighbours, so the latest earlier match is one or two
-    places back. O(n log n) per page, no shuffle."""
-    def build(revs):
-        keyed = F.filter(
-            F.transform(revs, lambda r, i: F.struct(
-                r["r_sha1"].alias("s"), i.alias("pos"), r["r_id"].alias("r_id"),
-                r["r_contributor"]["r_username"].alias("contributor"))),
-            lambda t: t["s"].isNotNull())
-        ordered = F.array_sort(keyed)
-
-        def one(t, k):
-            p1 = F.when(k >= 1, F.get(ordered, k - 1))
-            p2 = F.when(k >= 2, F.get(ordered, k - 2))
-            same1 = F.coalesce(p1["s"] == t["s"], F.lit(False))
-            same2 = F.coalesce(p2["s"] == t["s"], F.lit(False))
-            target = (F.when(same1 & (p1["pos"] != t["pos"] - 1), p1)
-                      .when(same1 & same2, p2))
-            return F.struct(t["r_id"].alias("r_id"), target["r_id"].alias("reverted_to"),
-                            (t["pos"] - target["pos"] - 1).cast("int").alias("n_undone"),
-                            t["contributor"].alias("contributor"))
-        return F.filter(F.transform(ordered, one), lambda x: x["reverted_to"].isNotNull())
-    return _findings(history, build)
+    Within the page row, revisions with a hash are sorted by (sha1, position)
+    into a column of their own; equal hashes become neighbours, so the latest
+    earlier match is one or two places back. O(n log n) per page, no shuffle."""
+    keyed = F.filter(
+        F.transform("h_revisions", lambda r, i: F.struct(
+            r["r_sha1"].alias("s"), i.alias("pos"), r["r_id"].alias("r_id"),
+            r["r_contributor"]["r_username"].alias("contributor"))),
+        lambda t: t["s"].isNotNull())
+    sorted_rows = history.select("h_id", F.array_sort(keyed).alias("ordered"))
+    ordered = F.col("ordered")
+
+    def one(t, k):
+        p1 = F.when(k >= 1, F.get(ordered, k - 1))
+        p2 = F.when(k >= 2, F.get(ordered, k - 2))
+        same1 = F.coalesce(p1["s"] == t["s"], F.lit(False))
+        same2 = F.coalesce(p2["s"] == t["s"], F.lit(False))
+        target = (F.when(same1 & (p1["pos"] != t["pos"] - 1), p1)
+                  .when(same1 & same2, p2))
+        return F.struct(t["r_id"].alias("r_id"), target["r_id"].alias("reverted_to"),
+                        (t["pos"] - target["pos"] - 1).cast("int").alias("n_undone"),
+                        t["contributor"].alias("contributor"))
+    found = F.filter(F.transform(ordered, one), lambda x: x["reverted_to"].isNotNull())
+    rows = sorted_rows.select("h_id", F.explode(found).alias("f"))
+    return rows.select("h_id", "f.*").dropDuplicates(["h_id", "r_id"])
 
 
 # ----------------------------------------------------------- reference SQL
