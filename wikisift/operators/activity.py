@@ -8,7 +8,7 @@ Per-revision questions unnest only the few revision leaves they read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import contributor_kind, is_human, is_human_name
 from wikisift.functions.timefmt import month_of
@@ -131,26 +131,57 @@ def editor_pages(history: DataFrame) -> DataFrame:
     return revs.select(F.col("r_username").alias("name"), F.col("h_id").alias("page_id")).distinct()
 
 
+def _salted_pairs(entries: DataFrame, salts: int = 8) -> DataFrame:
+    """(name_a, name_b) for every two names listed under the same page_id,
+    name_a < name_b, once per shared page. Both sides are spread over
+    salts x salts buckets per page, so the pairs of one page are produced by
+    up to salts^2 tasks rather than one."""
+    bucket = F.pmod(F.xxhash64("name"), F.lit(salts))
+    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    left = entries.select(F.col("name").alias("name_a"), "page_id", bucket.alias("sa"), every.alias("sb"))
+    right = entries.select(F.col("name").alias("name_b"), F.col("page_id").alias("p2"),
+                           every.alias("sa2"), bucket.alias("sb2"))
+    joined = left.join(right, (left["page_id"] == right["p2"]) & (left["sa"] == right["sa2"])
+                       & (left["sb"] == right["sb2"]))
+    return joined.where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "page_id")
+
+
 def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
     """(name_a, name_b, n_shared): pairs of human names that both edited at
     least min_shared distinct articles.
 
-    A pair is counted once per shared page. The editors of a hot page are
-    spread over salt buckets on both sides of the self-join, so the pairs
-    of a page with many editors are produced by many tasks rather than one."""
+    Prefix filtering keeps hub pages out of pair generation: pages are
+    ordered by their number of editors, and each name's suffix is its
+    min_shared - 1 most-edited pages (a window limit, trimmed per task before
+    the shuffle); the rest is its prefix. Two names sharing at least
+    min_shared pages share their rarest common page inside both prefixes, so
+    pairs are generated from prefix pages only; a page edited by everyone is
+    in every suffix and never produces pairs. The exact count is then
+    |pre(a) & pre(b)| (counted while generating) + |pre(a) & suf(b)| +
+    |suf(a) & pages(b)|, where the suffixes hold min_shared - 1 pages each."""
     pairs = editor_pages(history)
-    salts = 8
-    left = pairs.select(F.col("name").alias("name_a"), "page_id",
-                        F.pmod(F.xxhash64("name"), F.lit(salts)).alias("sa"))
-    right = pairs.select(F.col("name").alias("name_b"), F.col("page_id").alias("p2"),
-                         F.pmod(F.xxhash64("name"), F.lit(salts)).alias("sb"))
-    # every (sa, sb) bucket pair meets in its own join key
-    left_x = left.select("name_a", "page_id", "sa", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("sb"))
-    right_x = right.select("name_b", "p2", "sb", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("sa"))
-    joined = left_x.join(right_x, (left_x["page_id"] == right_x["p2"]) & (left_x["sa"] == right_x["sa"])
-                         & (left_x["sb"] == right_x["sb"]))
-    return joined.where(F.col("name_a") < F.col("name_b")) \
-        .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("n_shared")) \
+    if min_shared <= 1:
+        return _salted_pairs(pairs).groupBy("name_a", "name_b") \
+            .agg(F.count(F.lit(1)).alias("n_shared"))
+    popularity = pairs.groupBy("page_id").agg(F.count(F.lit(1)).alias("editors"))
+    w = Window.partitionBy("name").orderBy(F.desc("editors"), F.desc("page_id"))
+    suffix = pairs.join(popularity, "page_id").withColumn("k", F.row_number().over(w)) \
+        .where(F.col("k") <= min_shared - 1).select("name", "page_id")
+    prefix = pairs.join(suffix, ["name", "page_id"], "left_anti")
+    in_prefixes = _salted_pairs(prefix).groupBy("name_a", "name_b") \
+        .agg(F.count(F.lit(1)).alias("n_pre"))
+    cand = in_prefixes.select("name_a", "name_b")
+    pre_a = prefix.select(F.col("name").alias("name_a"), "page_id")
+    all_b = pairs.select(F.col("name").alias("name_b"), "page_id")
+    suf_b = cand.join(suffix.select(F.col("name").alias("name_b"), "page_id"), "name_b") \
+        .join(pre_a, ["name_a", "page_id"], "left_semi")
+    suf_a = cand.join(suffix.select(F.col("name").alias("name_a"), "page_id"), "name_a") \
+        .join(all_b, ["name_b", "page_id"], "left_semi")
+    extra = suf_b.unionByName(suf_a).groupBy("name_a", "name_b") \
+        .agg(F.count(F.lit(1)).alias("n_more"))
+    return in_prefixes.join(extra, ["name_a", "name_b"], "left").select(
+        "name_a", "name_b",
+        (F.col("n_pre") + F.coalesce(F.col("n_more"), F.lit(0))).alias("n_shared")) \
         .where(F.col("n_shared") >= min_shared)
 
 
