@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import is_human
 from wikisift.functions.titles import normalize_subject
-from wikisift.operators.links import article_links, article_title_ids
+from wikisift.operators.links import (
+    article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links)
 from wikisift.operators.revisions import (
     ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions)
 
@@ -40,7 +41,6 @@ def find_subject(history: DataFrame, title: str) -> DataFrame:
 
 def subject_links(links: DataFrame, subject: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(inbound pl_from, outbound pl_title) of the subject's article links."""
-    from wikisift.operators.links import inbound_links, outbound_links
     return inbound_links(links, subject), outbound_links(links, subject)
 
 
@@ -51,10 +51,8 @@ def subject_neighbourhood(history: DataFrame, links: DataFrame, title: str) -> D
     inbound, outbound = subject_links(links, subject)
     arts = article_pages(history).select("h_id", "h_title")
     via_self = subject.select(F.col("pid").alias("page_id"))
-    via_in = arts.join(inbound, arts["h_id"] == inbound["pl_from"], "left_semi") \
-        .select(F.col("h_id").alias("page_id"))
-    via_out = arts.join(outbound, arts["h_title"] == outbound["pl_title"], "left_semi") \
-        .select(F.col("h_id").alias("page_id"))
+    via_in = on_inbound_pages(arts, inbound).select(F.col("h_id").alias("page_id"))
+    via_out = on_outbound_pages(arts, outbound).select(F.col("h_id").alias("page_id"))
     return via_self.unionByName(via_in).unionByName(via_out).distinct()
 
 
@@ -71,16 +69,14 @@ def inbound_page_revisions(history: DataFrame, links: DataFrame, title: str) ->
     """Human revisions of the article rows that link to the subject."""
     subject = find_subject(history, title)
     inbound, _ = subject_links(links, subject)
-    rows = article_pages(history)
-    return human_revisions(rows.join(inbound, rows["h_id"] == inbound["pl_from"], "left_semi"))
+    return human_revisions(on_inbound_pages(article_pages(history), inbound))
 
 
 def outbound_page_revisions(history: DataFrame, links: DataFrame, title: str) -> DataFrame:
     """Human revisions of the article rows whose title the subject links to."""
     subject = find_subject(history, title)
     _, outbound = subject_links(links, subject)
-    rows = article_pages(history)
-    return human_revisions(rows.join(outbound, rows["h_title"] == outbound["pl_title"], "left_semi"))
+    return human_revisions(on_outbound_pages(article_pages(history), outbound))
 
 
 def count_by_contributor(revisions: DataFrame) -> DataFrame:

@@ -116,8 +116,12 @@ def revision_count(history: DataFrame) -> DataFrame:
         .dropDuplicates(["h_id"])
 
 
-def count_pages(history: DataFrame) -> DataFrame:
-    """(n_pages): number of stored rows, all namespaces and repeats included."""
+def count_pages(history: DataFrame, by_file: bool = False) -> DataFrame:
+    """(n_pages): number of stored rows, all namespaces and repeats included.
+    by_file=True gives (file_name, n_pages) per stored file of the table."""
+    if by_file:
+        return history.groupBy(F.col("_metadata.file_name").alias("file_name")) \
+            .agg(F.count(F.lit(1)).alias("n_pages"))
     return history.agg(F.count(F.lit(1)).alias("n_pages"))
 
 

@@ -20,12 +20,12 @@ from wikisift.sources.lake import DEFAULT_RECORDS_PER_FILE
 def ingest_history(chunks: DataFrame, out: str, fmt: str = "parquet",
                    records_per_file: int = DEFAULT_RECORDS_PER_FILE,
                    resume: bool = False) -> dict[str, str]:
-    """Parse history chunks into <out>/history and <out>/quarantine.
+    """Parse history chunks into <out>/history and <out>/history_quarantine.
 
     The parse runs once: its result is kept (memory, then disk) for both
     writes, and a lost executor's share is recomputed from the chunks."""
     spark = chunks.sparkSession
-    hist_path, bad_path = f"{out}/history", f"{out}/quarantine"
+    hist_path, bad_path = f"{out}/history", f"{out}/history_quarantine"
     todo_hist = not (resume and lake.path_exists(spark, hist_path))
     todo_bad = not (resume and lake.path_exists(spark, bad_path))
     parsed = history_dump.parse_chunks(chunks).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,10 +44,10 @@ def ingest_history(chunks: DataFrame, out: str, fmt: str = "parquet",
 def ingest_pagelinks(lines: DataFrame, out: str, lossless: bool = False, fmt: str = "parquet",
                      records_per_file: int = DEFAULT_RECORDS_PER_FILE,
                      resume: bool = False) -> dict[str, str]:
-    """Parse link-dump lines into <out>/pagelinks and <out>/quarantine (the
+    """Parse link-dump lines into <out>/pagelinks and <out>/pagelinks_quarantine (the
     statements with invalid bytes or a malformed body)."""
     spark = lines.sparkSession
-    links_path, bad_path = f"{out}/pagelinks", f"{out}/quarantine"
+    links_path, bad_path = f"{out}/pagelinks", f"{out}/pagelinks_quarantine"
     if not (resume and lake.path_exists(spark, bad_path)):
         lake.write_table(pagelinks_dump.invalid_link_statements(lines), bad_path, "parquet", None,
                          records_per_file)

@@ -92,3 +92,17 @@ def first_statements(lines: DataFrame, n: int) -> DataFrame:
         .where(F.col("text").startswith(PAGELINKS_INSERT_PREFIX))
     first = stmts.select("line_no").orderBy("line_no").limit(n)
     return lines.join(F.broadcast(first), "line_no", "left_semi")
+
+
+def read_pagelinks_sql_files(spark, path: str) -> DataFrame:
+    """Raw SQL link-dump files -> line rows (line_no, dump_file, line bytes).
+
+    Lines are split on LF only, so a trailing CR stays on its line, and the
+    text value is cast to binary, which keeps its bytes exactly (invalid
+    UTF-8 included) for drop_invalid_utf8. line_no increases in file order
+    within each file."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("_metadata.file_name").alias("dump_file"),
+        F.col("value").cast("binary").alias("line"))
