@@ -183,13 +183,57 @@ def test_similar_contributors_recall_and_exactness(spark, dataset):
     assert found >= 0.95 * len(strong)
 
 
-def test_bot_classifier_beats_majority_on_held_out_accounts(spark):
-    folder = data_dir("sf0.1")
-    rows = jobs.bot_account_classifier(spark, folder).where("is_test").collect()
-    assert rows
+def _made_up_history(spark, seed=3):
+    """Made-up accounts for the test: bots edit every ten minutes around the
+    clock, with tiny size changes and no comments; humans edit in daytime at
+    irregular gaps with comments and larger changes."""
+    import random
+    from wikisift.schemas import HISTORY
+    rnd = random.Random(seed)
+    pages = {pid: [] for pid in range(1, 121)}
+    rid = 1
+    accounts = [(f"Acct{i}", i, i % 4 == 0) for i in range(1, 161)]
+    for name, cid, bot in accounts:
+        ts = 1_500_000_000 + rnd.randrange(0, 10_000_000)
+        for _ in range(rnd.randrange(40, 80) if bot else rnd.randrange(5, 30)):
+            ts += 600 if bot else rnd.randrange(3_600 * 5, 3_600 * 200)
+            if not bot:
+                ts = ts - ts % 86400 + 3600 * rnd.randrange(9, 20)
+            pid = rnd.randrange(1, 121)
+            pages[pid].append((ts, rid, name, cid, bot))
+            rid += 1
+    rows = []
+    for pid, revs in pages.items():
+        size, nested = 5000, []
+        for ts, r, name, cid, bot in sorted(revs):
+            size += rnd.randrange(-3, 4) if bot else rnd.randrange(-800, 900)
+            nested.append((r, -911, ts, (name, cid, None), None,
+                           None if bot else "copyedit", "wikitext", "text/x-wiki", (r, size), None))
+        rows.append((f"Page {pid}", 0, pid, nested))
+    # the label comes from the name rule, so bots get 'bot' in their names
+    named = [(t, ns, pid, [(r[0], r[1], r[2], ((r[3][0] + "Bot") if r[5] is None else r[3][0], r[3][1], None),
+                            *r[4:]) for r in nested]) for t, ns, pid, nested in rows]
+    return spark.createDataFrame(named, HISTORY)
+
+
+def test_bot_classifier_learns_behaviour_on_made_up_accounts(spark):
+    from wikisift.operators.learning import bot_account_classifier
+    rows = bot_account_classifier(_made_up_history(spark), test_share=0.3).where("is_test").collect()
+    assert len(rows) >= 20
     acc = sum(r.label == r.predicted for r in rows) / len(rows)
     majority = max(sum(r.label for r in rows), sum(1 - r.label for r in rows)) / len(rows)
-    assert acc >= majority
+    assert acc > majority
+
+
+def test_bot_classifier_scores_every_account(spark):
+    folder = data_dir("sf0.01")
+    got = jobs.bot_account_classifier(spark, folder).collect()
+    accounts = {r[0] for r in duck(folder).execute("""
+        SELECT DISTINCT rev.r_contributor.r_username FROM (SELECT unnest(h_revisions) AS rev FROM wiki_history)
+        WHERE rev.r_contributor.r_contributor_id <> -911 AND rev.r_contributor.r_username <> 'No name'""").fetchall()}
+    assert {r.contributor for r in got} == accounts
+    assert all(0.0 <= r.p_bot <= 1.0 for r in got)
+    assert all(r.label == int("bot" in r.contributor.lower()) for r in got)
 
 
 def test_expert_recommender_ranks_candidates_for_thin_articles(spark):

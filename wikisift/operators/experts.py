@@ -86,12 +86,28 @@ def count_by_contributor(revisions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("quantite"))
 
 
+def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """df with a 1-based position in the total order `order`, computed
+    without gathering the rows in one task: rows are range-partitioned by
+    the order, numbered within their partition, and shifted by the number of
+    rows in earlier partitions (a table of one row per partition)."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    return local.join(F.broadcast(offsets), "_part") \
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_part", "_local", "_offset")
+
+
 def rank_contributors(counts: DataFrame) -> DataFrame:
     """(rank, contributeur, quantite) by quantite descending, then name
-    ascending in code-point order; ranks are not shared."""
-    w = Window.orderBy(F.desc("quantite"), F.asc("contributeur"))
-    return counts.select(F.row_number().over(w).cast("int").alias("rank"),
-                         "contributeur", "quantite")
+    ascending in code-point order; ranks are not shared. The numbering is
+    distributed (see global_row_number)."""
+    ranked = global_row_number(counts, [F.desc("quantite"), F.asc("contributeur")])
+    return ranked.select("rank", "contributeur", "quantite")
 
 
 def top_contributors(counts: DataFrame, k: int = 3) -> DataFrame:
@@ -107,10 +123,7 @@ def find_experts(history: DataFrame, links: DataFrame, title: str, k: int = 3) -
 
 
 def subject_ranking(history: DataFrame, links: DataFrame, title: str) -> DataFrame:
-    """(rank, contributeur, quantite): the full ranking behind find_experts.
-
-    The ranking window has no partition key: it runs after aggregation, on
-    one row per contributor of a single neighbourhood."""
+    """(rank, contributeur, quantite): the full ranking behind find_experts."""
     return rank_contributors(count_by_contributor(neighbourhood_revisions(history, links, title)))
 
 

@@ -4,58 +4,66 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import MISSING_ID, MISSING_NAME, is_human
-from wikisift.operators.activity import distinct_revisions, revision_leaves
+from wikisift.functions.timefmt import utc_date
+from wikisift.operators.activity import revision_leaves
+from wikisift.operators.quality import revision_size_delta
 from wikisift.operators.experts import neighbourhood_pairs
 from wikisift.operators.revisions import article_pages
 
 ACCOUNT_FEATURES = [
     "log_revisions", "log_pages", "revisions_per_page", "article_share",
-    "log_median_gap", "night_share", "active_hour_spread", "comment_share",
-    "log_mean_abs_delta",
+    "log_edits_per_active_day", "log_span_days", "log_mean_gap", "night_share", "active_hour_spread",
+    "comment_share", "log_mean_abs_delta",
 ]
 
 
 def account_features(history: DataFrame) -> DataFrame:
     """One row per registered account (id not -911, a name): behaviour
     features that do not look at the name, and label = 1 when the name rule
-    marks it a bot ('bot' in the lower-cased name)."""
+    marks it a bot ('bot' in the lower-cased name).
+
+    Every feature is an aggregate that combines map-side (counts, sums,
+    sketches of distinct days and hours), so an account holding a third of
+    all edits never gathers its rows in one task. Size changes come from
+    revision_size_delta, computed inside each page row."""
     z = F.arrays_zip(
         F.col("h_revisions.r_id").alias("r_id"),
         F.col("h_revisions.r_timestamp").alias("ts"),
         F.col("h_revisions.r_contributor").alias("c"),
-        F.col("h_revisions.r_comment").alias("comment"),
-        F.col("h_revisions.r_text.r_text_bytes").alias("b"))
-    revs = history.select("h_namespace", "h_id", F.posexplode(z).alias("pos", "z")).select(
-        "h_namespace", "h_id", "pos", F.col("z.r_id").alias("r_id"), F.col("z.ts").alias("ts"),
+        F.col("h_revisions.r_comment").alias("comment"))
+    revs = history.select("h_namespace", "h_id", F.explode(z).alias("z")).select(
+        "h_namespace", "h_id", F.col("z.r_id").alias("r_id"), F.col("z.ts").alias("ts"),
         F.col("z.c.r_username").alias("name"), F.col("z.c.r_contributor_id").alias("cid"),
-        F.col("z.comment").alias("comment"), F.col("z.b").alias("b"))
-    revs = revs.dropDuplicates(["h_id", "r_id"])
-    page_w = Window.partitionBy("h_id").orderBy("pos")
-    revs = revs.withColumn("delta", F.when((F.col("b") != MISSING_ID) & (F.lag("b").over(page_w) != MISSING_ID),
-                                           F.abs(F.col("b") - F.lag("b").over(page_w))))
+        F.col("z.comment").alias("comment")).dropDuplicates(["h_id", "r_id"])
     acct = revs.where((F.col("cid") != MISSING_ID) & (F.col("name") != MISSING_NAME))
-    user_w = Window.partitionBy("name").orderBy("ts")
-    acct = acct.withColumn("gap", F.col("ts") - F.lag("ts").over(user_w))
     hour = F.floor(F.pmod(F.col("ts"), F.lit(86400)) / 3600)
     agg = acct.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("h_id").alias("pages"),
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("h_id").alias("pages"),
         F.avg((F.col("h_namespace") == 0).cast("double")).alias("article_share"),
-        F.percentile_approx("gap", 0.5, 1000).alias("median_gap"),
-        F.avg(((hour < 6)).cast("double")).alias("night_share"),
-        F.count_distinct(hour).alias("hours"),
-        F.avg(F.col("comment").isNotNull().cast("double")).alias("comment_share"),
-        F.avg("delta").alias("mean_abs_delta"))
-    return agg.select(
+        F.approx_count_distinct(utc_date("ts")).alias("days"),
+        ((F.max("ts") - F.min("ts")) / 86400.0).alias("span_days"),
+        F.avg((hour < 6).cast("double")).alias("night_share"),
+        F.approx_count_distinct(hour).alias("hours"),
+        F.avg(F.col("comment").isNotNull().cast("double")).alias("comment_share"))
+    deltas = revision_size_delta(history).groupBy(F.col("contributor").alias("name")) \
+        .agg(F.avg(F.abs("delta")).alias("mean_abs_delta"))
+    both = agg.join(deltas, "name", "left")
+    return both.select(
         F.col("name").alias("contributor"),
         F.log1p("n").alias("log_revisions"), F.log1p("pages").alias("log_pages"),
         (F.col("n") / F.col("pages")).alias("revisions_per_page"), "article_share",
-        F.log1p(F.coalesce(F.col("median_gap").cast("double"), F.lit(0.0))).alias("log_median_gap"),
+        F.log1p(F.col("n") / F.col("days")).alias("log_edits_per_active_day"),
+        F.log1p("span_days").alias("log_span_days"),
+        F.log1p(F.when(F.col("n") > 1, F.col("span_days") * 86400.0 / (F.col("n") - 1))
+                .otherwise(F.lit(0.0))).alias("log_mean_gap"),
         "night_share", (F.col("hours") / 24.0).alias("active_hour_spread"), "comment_share",
         F.log1p(F.coalesce("mean_abs_delta", F.lit(0.0))).alias("log_mean_abs_delta"),
         F.lower("name").contains("bot").cast("double").alias("label"))
@@ -65,18 +73,24 @@ def bot_account_classifier(history: DataFrame, test_share: float = 0.25, seed: i
     """(contributor, label, p_bot, predicted, is_test): a logistic regression
     on behaviour features, trained on accounts the name rule labels, with a
     held-out share of accounts (chosen by a hash of the name) for measuring
-    accuracy. Accounts predicted as bots despite a human-looking name are
-    the ones the name rule misses."""
+    accuracy. The regularisation strength is chosen by 3-fold
+    cross-validation on the training accounts only. Accounts predicted as
+    bots despite a human-looking name are the ones the name rule misses."""
     feats = account_features(history).na.fill(0.0, ACCOUNT_FEATURES)
     feats = feats.withColumn("is_test", F.pmod(F.xxhash64("contributor", F.lit(seed)), F.lit(1000))
                              < F.lit(int(test_share * 1000)))
     train = feats.where(~F.col("is_test"))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=ACCOUNT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        lr,
     ])
-    model = pipe.fit(train)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0]).build()
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
+                        numFolds=3, seed=seed, parallelism=4)
+    model = cv.fit(train).bestModel
     scored = model.transform(feats)
     return scored.select("contributor", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("p_bot"),
