@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tests.reference_parsers import (default_title, flat_rows, lossless_title, parse_page_chunk,
+from tests.plain_parsers import (default_title, flat_rows, lossless_title, parse_page_chunk,
                                      split_tuples, statements)
 from wikisift.plans import jobs
 from wikisift.sources import history_dump, pagelinks_dump

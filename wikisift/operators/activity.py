@@ -185,7 +185,7 @@ def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
         .where(F.col("n_shared") >= min_shared)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL stating the results
 # DuckDB statements stating what the activity profiles return.
 
 _PAGE_REVISIONS_CTE_SQL = """

@@ -244,7 +244,7 @@ def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
     return top_k_per_key(counts, "page_id", k)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL stating the results
 # DuckDB statements stating what the expert search returns. The subject is
 # the title asked most often in expert_requests (ties: smallest title).
 

@@ -152,7 +152,7 @@ def links_by_namespace_pair(links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_distinct"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL stating the results
 # DuckDB statements stating what the link operators return.
 
 ARTICLE_LINKS_SQL = """

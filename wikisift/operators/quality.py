@@ -99,7 +99,7 @@ def identity_reverts(history: DataFrame) -> DataFrame:
     return rows.select("h_id", "f.*").dropDuplicates(["h_id", "r_id"])
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL stating the results
 # DuckDB statements stating what the chain checks return; positions come
 # from the stored list order.
 

@@ -146,7 +146,7 @@ def inspect_history(history: DataFrame, n: int = 10) -> DataFrame:
                           total.alias("n_pages"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------ SQL stating the results
 # DuckDB statements over tables registered under their own names; they state
 # what the operators above return and serve as checks of them.
 
