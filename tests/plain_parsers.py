@@ -73,6 +73,15 @@ def parse_page_chunk(xml: str):
     return None, (title, ns, pid, revs)
 
 
+def redirect_target(xml: str):
+    """Target title of a good page chunk's <redirect/>, or None."""
+    reason, _ = parse_page_chunk(xml)
+    if reason:
+        return None
+    r = ET.fromstring(xml).find("redirect")
+    return None if r is None else r.get("title")
+
+
 FLAT_KEYS = ["r_id", "r_parent_id", "r_timestamp", "r_username", "r_contributor_id",
              "r_contributor_ip", "r_minor", "r_comment", "r_model", "r_format", "r_text_id",
              "r_text_bytes", "r_sha1"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir
-from tests.plain_parsers import (default_title, flat_rows, lossless_title, parse_page_chunk,
+from tests.conftest import assert_same_rows, data_dir, duck
+from tests.plain_parsers import (default_title, flat_rows, lossless_title, parse_page_chunk, redirect_target,
                                      split_tuples, statements)
 from wikisift.plans import jobs
 from wikisift.sources import history_dump, pagelinks_dump
@@ -147,3 +147,22 @@ def test_statement_with_broken_body_yields_no_rows(spark):
     assert sorted(tuple(r) for r in got) == [(1, 0, "A (b),(c)", 0), (2, 0, "B", 0), (7, 0, "C", 0)]
     bad = pagelinks_dump.invalid_link_statements(df).collect()
     assert [(r.line_no, r.well_formed) for r in bad] == [(2, False)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_redirect_pages_match_python_parser(spark, dataset):
+    folder = data_dir(dataset)
+    good, _ = expected_history(folder)
+    titles = {p[0] for _, p in good if p[1] == 0}
+    titles |= {r[0] for r in duck(folder).execute(
+        "SELECT DISTINCT h_title FROM wiki_history WHERE h_namespace = 0").fetchall()}
+    want = {}
+    for r in _chunks(folder):
+        if "<page" not in r["xml"]:
+            continue
+        target = redirect_target(r["xml"])
+        if target is not None:
+            _, (title, ns, pid, _) = parse_page_chunk(r["xml"])
+            want[pid] = (pid, title, ns, target, target in titles)
+    got = jobs.redirect_pages(spark, folder).collect()
+    assert_same_rows(got, list(want.values()))

@@ -218,6 +218,21 @@ def fill_revision_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_dump.dump_revision_defaults(catalog.history_xml(spark, data_dir))
 
 
+def redirect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redirect pages of the history dump with their target title, and
+    whether that target is an article of the dump or of the master history
+    (a redirect whose target is missing is broken)."""
+    redirects = history_dump.redirect_pages(catalog.history_xml(spark, data_dir))
+    dump_titles = history_dump.read_history_dump(catalog.history_xml(spark, data_dir)) \
+        .where(F.col("h_namespace") == 0).select("h_title")
+    master_titles = revisions.article_pages(_hist(spark, data_dir)).select("h_title")
+    titles = dump_titles.unionByName(master_titles).distinct()
+    return redirects.join(titles.withColumn("found", F.lit(True)),
+                          redirects["target_title"] == titles["h_title"], "left") \
+        .select(redirects["h_id"], redirects["h_title"], "h_namespace", "target_title",
+                F.coalesce(F.col("found"), F.lit(False)).alias("target_exists"))
+
+
 def invalid_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_dump.bad_history_chunks(catalog.history_xml(spark, data_dir))
 

@@ -54,7 +54,7 @@ FLAT_HISTORY_COLUMNS = [
 
 # A raw <page> element as read by from_xml; "_" prefixes an attribute.
 RAW_PAGE_DDL = (
-    "title STRING, ns BIGINT, id BIGINT, "
+    "title STRING, ns BIGINT, id BIGINT, redirect STRUCT<_title: STRING>, "
     "revision ARRAY<STRUCT<id: BIGINT, parentid: BIGINT, timestamp: STRING, "
     "contributor: STRUCT<username: STRING, id: BIGINT, ip: STRING, _deleted: STRING>, "
     "minor: STRING, comment: STRING, model: STRING, format: STRING, "
