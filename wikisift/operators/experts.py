@@ -129,11 +129,19 @@ def subject_ranking(history: DataFrame, links: DataFrame, title: str) -> DataFra
 
 # ---------------------------------------------------------------- many subjects
 
-def page_contributor_counts(history: DataFrame) -> DataFrame:
+def page_contributor_counts(history: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """(page_id, contributor, n): human revisions per article id and name,
     over every stored row (a repeated row counts again). Pre-aggregated so
-    later joins carry one row per (page, name), not one per revision."""
-    revs = human_revisions(article_pages(history))
+    later joins carry one row per (page, name), not one per revision.
+
+    pages, when given, is a (page_id) frame: only those articles are
+    unnested (a semi-join on the narrow id set, broadcast by adaptive
+    execution when it measures it small)."""
+    arts = article_pages(history)
+    if pages is not None:
+        ids = pages.select("page_id").distinct()
+        arts = arts.join(ids, arts["h_id"] == ids["page_id"], "left_semi")
+    revs = human_revisions(arts)
     return revs.groupBy("page_id", "contributor").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -172,14 +180,17 @@ def top_k_per_key(counts: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def experts_for_subjects(history: DataFrame, links: DataFrame, subjects: DataFrame,
-                         k: int = 3) -> DataFrame:
+                         k: int = 3, only_neighbourhood_pages: bool = True) -> DataFrame:
     """(subject_key, rank, contributeur, quantite) for many subjects at once.
 
     subjects: (subject_key, subject_title) with titles already normalised.
-    Equivalent to running find_experts once per subject."""
+    Equivalent to running find_experts once per subject. With
+    only_neighbourhood_pages, revision lists are unnested only for pages in
+    some neighbourhood (worth it when the subjects cover a small part of the
+    wiki; turn it off when every article is a subject)."""
     resolved = resolve_subjects(history, subjects)
     pairs = neighbourhood_pairs(history, links, resolved)
-    per_page = page_contributor_counts(history)
+    per_page = page_contributor_counts(history, pairs if only_neighbourhood_pages else None)
     joined = pairs.join(per_page, "page_id")
     counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
         .agg(F.sum("n").cast("bigint").alias("quantite"))
@@ -193,7 +204,7 @@ def experts_all_articles(history: DataFrame, links: DataFrame, k: int = 3) -> Da
         F.col("h_title").alias("subject_key"), F.col("h_title").alias("subject_title")).distinct()
     resolved_ids = article_pages(history).groupBy(F.col("h_title").alias("subject_key")) \
         .agg(F.min("h_id").alias("subject_id"))
-    top = experts_for_subjects(history, links, subjects, k)
+    top = experts_for_subjects(history, links, subjects, k, only_neighbourhood_pages=False)
     return top.join(resolved_ids, "subject_key").select("subject_id", "rank", "contributeur", "quantite")
 
 
