@@ -23,11 +23,23 @@ def test_history_and_links_survive_round_trip(spark, tmp_path, fmt):
     back = lake.scan_history(spark, root, "full", fmt)
     assert_same_rows(flat_history(back).collect(), flat_history(hist).collect())
     assert_same_rows(lake.scan_pagelinks(spark, root, "full", fmt).collect(), links.collect())
-    files = [p for p in (tmp_path / "lake" / "full" / "history").iterdir()
-             if p.name.startswith("part-")]
+    files = [p for p in (tmp_path / "lake" / "full" / "history").rglob("part-*")]
     assert len(files) >= hist.count() // 50
 
 
+def test_namespace_partitions_are_pruned(spark, tmp_path):
+    folder = data_dir("odd")
+    hist = spark.read.parquet(f"{folder}/wiki_history.parquet")
+    root = str(tmp_path / "lake")
+    lake.write_history(hist, lake.table_path(root, "full", "history"))
+    back = lake.scan_history(spark, root, "full")
+    assert back.columns == ["h_title", "h_namespace", "h_id", "h_revisions"]
+    articles = back.where("h_namespace = 0")
+    plan = articles._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(h_namespace" in plan and "(h_namespace#" in plan
+    assert_same_rows(flat_history(articles).collect(), flat_history(hist.where("h_namespace = 0")).collect())
+
+
 def test_write_refuses_existing_table_and_unknown_tier(spark, tmp_path):
     links = spark.read.parquet(f"{data_dir('sf0.001')}/wiki_links.parquet")
     path = str(tmp_path / "t")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wikisift.schemas import HISTORY, HISTORY_AVRO, PAGELINKS, PAGELINKS_AVRO, same_shape
 
@@ -63,8 +63,11 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def _writer(df: DataFrame, fmt: str, avro_schema: str | None, records_per_file: int):
+def _writer(df: DataFrame, fmt: str, avro_schema: str | None, records_per_file: int,
+            partition_by: str | None = None):
     w = df.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file)
+    if partition_by:
+        w = w.partitionBy(partition_by)
     if fmt == AVRO_FORMAT:
         return w.format(_avro_format(df.sparkSession)).option("avroSchema", avro_schema)
     return w.format(fmt)
@@ -79,26 +82,34 @@ def _avro_format(spark: SparkSession) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", avro_schema: str | None = None,
-                records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> str:
+                records_per_file: int = DEFAULT_RECORDS_PER_FILE, partition_by: str | None = None) -> str:
     """Write df as a new table at path, at most records_per_file rows per
-    file. An existing path is an error. The data is committed into a
-    staging folder beside the target and renamed into place at the end."""
+    file, optionally in one folder per value of partition_by. An existing
+    path is an error. The data is committed into a staging folder beside the
+    target and renamed into place at the end."""
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to overwrite existing table {path}")
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    _writer(df, fmt, avro_schema, records_per_file).save(staging)
+    _writer(df, fmt, avro_schema, records_per_file, partition_by).save(staging)
     _rename(spark, staging, path)
     return path
 
 
 def write_history(history: DataFrame, path: str, fmt: str = "parquet",
-                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> str:
-    """Write master history rows under the fixed nested schema."""
+                  records_per_file: int = DEFAULT_RECORDS_PER_FILE,
+                  partition_by_namespace: bool = True) -> str:
+    """Write master history rows under the fixed nested schema.
+
+    By default a Parquet table is partitioned by h_namespace: article
+    queries (namespace 0) then read only the article folder, the other
+    namespaces' files are pruned before any is opened. Avro tables keep the
+    namespace inside the records, as their fixed Avro schema has it."""
     conformed = history.select("h_title", "h_namespace", "h_id", "h_revisions")
     if not same_shape(conformed.schema, HISTORY):
         raise ValueError(f"history rows do not match the fixed schema: {conformed.schema.simpleString()}")
-    return write_table(conformed, path, fmt, HISTORY_AVRO, records_per_file)
+    partition = "h_namespace" if partition_by_namespace and fmt != AVRO_FORMAT else None
+    return write_table(conformed, path, fmt, HISTORY_AVRO, records_per_file, partition)
 
 
 def write_pagelinks(links: DataFrame, path: str, fmt: str = "parquet",
@@ -130,8 +141,15 @@ def validated(df: DataFrame, expected, what: str) -> DataFrame:
 
 def scan_history_path(spark: SparkSession, path: str, fmt: str = "parquet",
                       glob: str | None = None) -> DataFrame:
-    """Read a stored history table and check its nested schema."""
-    return validated(_read(spark, path, fmt, HISTORY_AVRO, glob), HISTORY, "history")
+    """Read a stored history table and check its nested schema. A table
+    partitioned by namespace gets its columns back in the fixed order (the
+    partition value is read as a number, hence the cast)."""
+    df = _read(spark, path, fmt, HISTORY_AVRO, glob)
+    if df.columns == ["h_title", "h_id", "h_revisions", "h_namespace"] \
+            and isinstance(df.schema["h_namespace"].dataType, (T.IntegerType, T.LongType)):
+        df = df.select("h_title", F.col("h_namespace").cast("bigint").alias("h_namespace"),
+                       "h_id", "h_revisions")
+    return validated(df, HISTORY, "history")
 
 
 def scan_pagelinks_path(spark: SparkSession, path: str, fmt: str = "parquet",

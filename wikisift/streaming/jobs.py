@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from wikisift.functions.contributors import is_human
 from wikisift.functions.timefmt import epoch_seconds, utc_hour_start
 from wikisift.operators.revisions import flat_history
+from wikisift.schemas import HISTORY
 from wikisift.sources import history_dump, lake, pagelinks_dump
 
 
@@ -101,8 +102,12 @@ def read_batches(spark: SparkSession, root: str, schema_source: DataFrame | None
 
 
 def streamed_flat_history(spark: SparkSession, hist_root: str) -> DataFrame:
-    """Flat rows of a streamed history table (one row per revision)."""
-    return flat_history(spark.read.parquet(hist_root).drop("batch_id"))
+    """Flat rows of a streamed history table (one row per revision). The
+    batch and namespace folders become columns on read; the namespace gets
+    its fixed type back and the schema is checked."""
+    df = spark.read.parquet(hist_root).drop("batch_id")
+    df = df.select("h_title", F.col("h_namespace").cast("bigint").alias("h_namespace"), "h_id", "h_revisions")
+    return flat_history(lake.validated(df, HISTORY, "history"))
 
 
 def _good_revisions(chunks: DataFrame) -> DataFrame:
