@@ -31,6 +31,7 @@ CASES = {
     "top_contributors": (jobs.top_contributors, experts.TOP_CONTRIBUTORS_SQL),
     "experts_all_articles": (jobs.experts_all_articles, experts.EXPERTS_ALL_ARTICLES_SQL),
     "find_experts_batch": (jobs.find_experts_batch, experts.FIND_EXPERTS_BATCH_SQL),
+    "recent_experts_batch": (jobs.recent_experts_batch, experts.RECENT_EXPERTS_BATCH_SQL),
     "experts_per_article": (jobs.experts_per_article, experts.EXPERTS_PER_ARTICLE_SQL),
     "normalize_subject": (jobs.normalize_subject_requests, experts.NORMALIZE_SUBJECT_SQL),
     "resolve_expert_requests": (jobs.resolve_expert_requests, experts.RESOLVE_EXPERT_REQUESTS_SQL),

@@ -36,3 +36,10 @@ def utc_hour_start(epoch: Column | str) -> Column:
     """Start of the UTC hour holding an epoch-seconds value, as a timestamp."""
     c = F.col(epoch) if isinstance(epoch, str) else epoch
     return F.timestamp_seconds(c - F.pmod(c, F.lit(3600)))
+
+
+def month_index(epoch: Column | str) -> Column:
+    """Whole calendar months since year 0 of an epoch-seconds value, in UTC
+    (year * 12 + month - 1), so that month windows are integer ranges."""
+    d = utc_date(epoch)
+    return (F.year(d) * F.lit(12) + F.month(d) - F.lit(1)).cast("int")

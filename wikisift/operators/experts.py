@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import is_human
+from wikisift.functions.timefmt import month_index
 from wikisift.functions.titles import normalize_subject
 from wikisift.operators.links import (
     article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links)
@@ -226,6 +227,56 @@ def find_experts_batch(history: DataFrame, links: DataFrame, requests: DataFrame
         .select("request_id", "rank", "contributeur", "quantite")
 
 
+def page_month_contributor_counts(history: DataFrame, pages: DataFrame) -> DataFrame:
+    """(page_id, contributor, month, n): human revisions per article, name and
+    UTC calendar month (month_index), for the articles in pages (page_id).
+    A repeated page row counts again; a revision without a timestamp has a
+    null month. Pre-aggregated so that a hub page carries one row per
+    (name, month), not one per revision."""
+    arts = article_pages(history)
+    ids = pages.select("page_id").distinct()
+    arts = arts.join(ids, arts["h_id"] == ids["page_id"], "left_semi")
+    revs = arts.select(
+        F.col("h_id").alias("page_id"),
+        F.explode(F.arrays_zip(F.col("h_revisions.r_timestamp").alias("ts"),
+                               F.col("h_revisions.r_contributor").alias("c"))).alias("z"))
+    human = revs.where(is_human("z.c.r_username", "z.c.r_contributor_id"))
+    return human.groupBy("page_id", F.col("z.c.r_username").alias("contributor"),
+                         month_index("z.ts").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
+def recent_experts_batch(history: DataFrame, links: DataFrame, requests: DataFrame,
+                         months: int = 12, k: int = 3) -> DataFrame:
+    """(request_id, rank, contributeur, quantite): the expert search for every
+    request, counting only human revisions made in the `months` whole UTC
+    calendar months before the month of the request. It names who has been
+    active on the subject lately rather than over all history; a request
+    with no revision in its window gets no rows.
+
+    Requests on the same subject in the same month share one search: the
+    subject key is (subject, request month), so a title asked a thousand
+    times in a month costs one neighbourhood. Revision counts are
+    pre-aggregated per (page, name, month) before they meet the
+    neighbourhood pairs, and the month window is a range condition on that
+    join."""
+    reqs = requests.select("request_id", normalize_subject("title").alias("subject"),
+                           month_index(F.unix_seconds("requested_at")).alias("req_month"))
+    subjects = reqs.select(F.struct("subject", "req_month").alias("subject_key"),
+                           F.col("subject").alias("subject_title")).distinct()
+    pairs = neighbourhood_pairs(history, links, resolve_subjects(history, subjects))
+    per_month = page_month_contributor_counts(history, pairs)
+    req_month = F.col("subject_key.req_month")
+    joined = pairs.join(per_month, "page_id").where(
+        (F.col("month") >= req_month - F.lit(months)) & (F.col("month") < req_month))
+    counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
+        .agg(F.sum("n").cast("bigint").alias("quantite"))
+    top = top_k_per_key(counts, "subject_key", k)
+    return reqs.join(top, (reqs["subject"] == top["subject_key.subject"])
+                     & (reqs["req_month"] == top["subject_key.req_month"])) \
+        .select("request_id", "rank", "contributeur", "quantite")
+
+
 def resolve_expert_requests(history: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, subject, page_id): the subject article of every request,
     page_id null when the title matches no article."""
@@ -361,3 +412,38 @@ RESOLVE_EXPERT_REQUESTS_SQL = """
 WITH ids AS (SELECT h_title, min(h_id) AS page_id FROM wiki_history WHERE h_namespace = 0 GROUP BY 1)
 SELECT r.request_id, replace(r.title, '_', ' ') AS subject, i.page_id
 FROM expert_requests r LEFT JOIN ids i ON i.h_title = replace(r.title, '_', ' ')"""
+
+# Recent experts: per request, revisions of the whole months before the
+# request's month only; months are counted from UTC dates.
+RECENT_EXPERTS_BATCH_SQL = f"""WITH
+reqs AS (SELECT request_id, replace(title, '_', ' ') AS subject,
+                (SELECT year(d) * 12 + month(d) - 1 FROM (SELECT DATE '1970-01-01'
+                   + CAST(floor(epoch(requested_at) / 86400) AS INTEGER) AS d)) AS req_month
+         FROM expert_requests),
+subjects AS (SELECT DISTINCT subject || '|' || req_month AS subject_key, subject AS subject_title,
+                    req_month FROM reqs),
+alinks AS (SELECT DISTINCT pl_from, pl_title FROM wiki_links WHERE pl_namespace = 0 AND pl_from_namespace = 0),
+arts AS (SELECT DISTINCT h_id, h_title FROM wiki_history WHERE h_namespace = 0),
+title_ids AS (SELECT h_title, min(h_id) AS pid FROM arts GROUP BY h_title),
+revs AS (SELECT h_id AS page_id, rev.r_contributor.r_username AS contributor,
+                rev.r_contributor.r_contributor_id AS contributor_id,
+                DATE '1970-01-01' + CAST(floor(rev.r_timestamp / 86400) AS INTEGER) AS d
+         FROM (SELECT h_id, unnest(h_revisions) AS rev FROM wiki_history WHERE h_namespace = 0)),
+page_counts AS (SELECT page_id, contributor, year(d) * 12 + month(d) - 1 AS month, count(*) AS n
+                FROM revs WHERE {HUMAN_RULE_SQL} GROUP BY 1, 2, 3),
+resolved AS (SELECT s.subject_key, s.req_month, t.pid, t.h_title AS ptitle FROM subjects s
+             JOIN title_ids t ON s.subject_title = t.h_title),
+pairs AS (
+  SELECT subject_key, req_month, pid AS page_id FROM resolved
+  UNION SELECT r.subject_key, r.req_month, l.pl_from FROM resolved r JOIN alinks l ON l.pl_title = r.ptitle
+        WHERE l.pl_from IN (SELECT h_id FROM arts)
+  UNION SELECT r.subject_key, r.req_month, a.h_id FROM resolved r JOIN alinks l ON l.pl_from = r.pid
+        JOIN arts a ON a.h_title = l.pl_title),
+totals AS (SELECT p.subject_key, c.contributor AS contributeur, sum(c.n) AS quantite
+           FROM pairs p JOIN page_counts c ON c.page_id = p.page_id
+           WHERE c.month >= p.req_month - 12 AND c.month < p.req_month GROUP BY 1, 2),
+ranked AS (SELECT subject_key, CAST(row_number() OVER (PARTITION BY subject_key
+                  ORDER BY quantite DESC, contributeur) AS INTEGER) AS rank,
+                  contributeur, CAST(quantite AS BIGINT) AS quantite FROM totals)
+SELECT q.request_id, r.rank, r.contributeur, r.quantite
+FROM reqs q JOIN ranked r ON r.subject_key = q.subject || '|' || q.req_month WHERE r.rank <= 3"""

@@ -10,6 +10,8 @@ in the expert_requests table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wikisift import catalog
@@ -23,6 +25,8 @@ from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
 from wikisift.streaming import jobs as streaming
 
+log = logging.getLogger(__name__)
+
 DEFAULT_HISTORY_TIER_PAGES = 100
 DEFAULT_LINKS_TIER_STATEMENTS = 10
 
@@ -282,12 +286,12 @@ def subject_neighbourhood(spark: SparkSession, data_dir: str, title: str | None
 
 def find_experts(spark: SparkSession, data_dir: str, title: str | None = None, k: int = 3) -> DataFrame:
     """Top-k human contributors over the subject and its one-hop neighbours.
-    Prints the subject's page id and title, as the search always has."""
+    Logs the subject's page id and title; the command line prints them."""
     title = _title(spark, data_dir, title)
     hist, lnk = _hist(spark, data_dir), _links(spark, data_dir)
     subject = experts.find_subject(hist, title).first()
     if subject is not None:
-        print(f"Page Id: {subject['pid']}, Title: {subject['ptitle']}")
+        log.info("Page Id: %s, Title: %s", subject["pid"], subject["ptitle"])
     return experts.find_experts(hist, lnk, title, k)
 
 
@@ -309,6 +313,12 @@ def find_experts_batch(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
                                       catalog.expert_requests(spark, data_dir), k)
 
 
+def recent_experts_batch(spark: SparkSession, data_dir: str, months: int = 12,
+                         k: int = 3) -> DataFrame:
+    return experts.recent_experts_batch(_hist(spark, data_dir), _links(spark, data_dir),
+                                        catalog.expert_requests(spark, data_dir), months, k)
+
+
 def experts_all_articles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return experts.experts_all_articles(_hist(spark, data_dir), _links(spark, data_dir), k)
 
