@@ -247,3 +247,53 @@ def test_expert_recommender_ranks_candidates_for_thin_articles(spark):
         assert [r.rank for r in sorted(recs, key=lambda r: r.rank)] == list(range(1, len(recs) + 1))
         scores = [r.score for r in sorted(recs, key=lambda r: r.rank)]
         assert scores == sorted(scores, reverse=True)
+
+
+def _planted_similarity_history(spark, seed=11):
+    """Made-up accounts for the test: pairs of accounts with planted article
+    sets of known overlap, a hub article that every account edits, a name
+    with 'bot' in it and an anonymous sentinel id, which must be ignored."""
+    import random
+    from wikisift.schemas import HISTORY
+    rnd = random.Random(seed)
+    sets = {}
+    page = 2
+    for g in range(40):
+        n_shared, n_own = rnd.randrange(4, 12), rnd.randrange(0, 4)
+        shared = list(range(page, page + n_shared))
+        page += n_shared
+        own_a = list(range(page, page + n_own))
+        page += n_own
+        own_b = list(range(page, page + n_own))
+        page += n_own
+        sets[f"Pair{g}a"] = set(shared + own_a + [1])
+        sets[f"Pair{g}b"] = set(shared + own_b + [1])
+    for i in range(60):
+        sets[f"Loner{i}"] = {1, *rnd.sample(range(2, page), 5)}
+    sets["Helperbot"] = set(sets["Pair0a"])
+    edits = defaultdict(list)
+    rid = 1
+    for name, pages in sets.items():
+        for pid in pages:
+            edits[pid].append((rid, name, -911 if name == "Loner0" else rid))
+            rid += 1
+    rows = [(f"Page {pid}", 0, pid,
+             [(r, -911, 1_500_000_000 + r, (name, cid, None), None, None, "wikitext",
+               "text/x-wiki", (r, 100), None) for r, name, cid in revs])
+            for pid, revs in edits.items()]
+    humans = {n: s for n, s in sets.items() if n not in ("Helperbot", "Loner0")}
+    return spark.createDataFrame(rows, HISTORY), humans
+
+
+def test_similar_contributors_finds_planted_pairs(spark):
+    from wikisift.operators.sketches import similar_contributors
+    history, sets = _planted_similarity_history(spark)
+    names = sorted(n for n, s in sets.items() if len(s) >= 5)
+    truth = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+             for i, a in enumerate(names) for b in names[i + 1:]}
+    got = {(r.name_a, r.name_b): r.jaccard for r in similar_contributors(history).collect()}
+    for pair, j in got.items():
+        assert j >= 0.4 and abs(j - truth[pair]) < 1e-12
+    strong = [p for p, j in truth.items() if j >= 0.6]
+    assert len(strong) >= 20
+    assert sum(1 for p in strong if p in got) >= 0.95 * len(strong)

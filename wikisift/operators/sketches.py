@@ -42,7 +42,7 @@ def approx_revision_size_quantiles(history: DataFrame, accuracy: int = 10_000) -
 
 
 def similar_contributors(history: DataFrame, min_pages: int = 5, min_jaccard: float = 0.4,
-                         bands: int = 25, rows_per_band: int = 3) -> DataFrame:
+                         bands: int = 40, rows_per_band: int = 4) -> DataFrame:
     """(name_a, name_b, jaccard): pairs of human names whose sets of edited
     articles have Jaccard similarity >= min_jaccard, for names with at least
     min_pages articles.
@@ -50,31 +50,35 @@ def similar_contributors(history: DataFrame, min_pages: int = 5, min_jaccard: fl
     MinHash with locality-sensitive banding: each name gets bands x rows
     min-hashes of its article set (one aggregation), names that agree on all
     rows of some band become candidates, and each candidate's Jaccard is then
-    computed exactly from the article sets. A pair with Jaccard 0.6 is a
-    candidate with probability 1 - (1 - 0.6^3)^25 > 0.99."""
+    computed exactly from the article sets. Two names collide in a band with
+    probability J^rows, so a pair with Jaccard 0.6 is a candidate with
+    probability 1 - (1 - 0.6^4)^40 > 0.99, while names that only share a hub
+    page (J near 0.1) collide with probability about 0.004: four rows per
+    band keep a hub's many editors from turning into a quadratic candidate
+    list. Candidates whose set sizes alone bound their Jaccard below
+    min_jaccard (min/max size) are dropped before the exact check."""
     pairs = editor_pages(history)
     sizes = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
     members = pairs.join(sizes, "name", "left_semi")
     n_hash = bands * rows_per_band
     hashes = [F.min(F.xxhash64(F.lit(i), F.col("page_id"))).alias(f"h{i}") for i in range(n_hash)]
-    sig = members.groupBy("name").agg(*hashes)
+    sig = members.groupBy("name").agg(*hashes).join(sizes, "name")
     band_keys = F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)]).alias("key"))
         for b in range(bands)])
-    buckets = sig.select("name", F.explode(band_keys).alias("bk")).select("name", "bk.band", "bk.key")
-    left = buckets.select(F.col("name").alias("name_a"), "band", "key")
-    right = buckets.select(F.col("name").alias("name_b"), "band", "key")
-    cand = left.join(right, ["band", "key"]).where(F.col("name_a") < F.col("name_b")) \
-        .select("name_a", "name_b").distinct()
+    buckets = sig.select("name", "n", F.explode(band_keys).alias("bk")).select("name", "n", "bk.band", "bk.key")
+    left = buckets.select(F.col("name").alias("name_a"), F.col("n").alias("na"), "band", "key")
+    right = buckets.select(F.col("name").alias("name_b"), F.col("n").alias("nb"), "band", "key")
+    size_bound = F.least("na", "nb") >= F.lit(min_jaccard) * F.greatest("na", "nb")
+    cand = left.join(right, ["band", "key"]).where((F.col("name_a") < F.col("name_b")) & size_bound) \
+        .select("name_a", "name_b", "na", "nb").distinct()
     # exact intersection sizes of the candidate pairs
     ma = members.select(F.col("name").alias("name_a"), "page_id")
     mb = members.select(F.col("name").alias("name_b"), "page_id")
     inter = cand.join(ma, "name_a").join(mb, ["name_b", "page_id"]) \
-        .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("i"))
-    sa = sizes.select(F.col("name").alias("name_a"), F.col("n").alias("na"))
-    sb = sizes.select(F.col("name").alias("name_b"), F.col("n").alias("nb"))
-    scored = inter.join(sa, "name_a").join(sb, "name_b").select(
+        .groupBy("name_a", "name_b", "na", "nb").agg(F.count(F.lit(1)).alias("i"))
+    scored = inter.select(
         "name_a", "name_b",
         (F.col("i") / (F.col("na") + F.col("nb") - F.col("i"))).cast("double").alias("jaccard"))
     return scored.where(F.col("jaccard") >= min_jaccard)
