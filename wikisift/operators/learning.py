@@ -15,7 +15,7 @@ from wikisift.functions.contributors import MISSING_ID, MISSING_NAME, is_human
 from wikisift.functions.timefmt import utc_date
 from wikisift.operators.activity import revision_leaves
 from wikisift.operators.quality import revision_size_delta
-from wikisift.operators.experts import neighbourhood_pairs
+from wikisift.operators.experts import global_row_number, neighbourhood_pairs
 from wikisift.operators.revisions import article_pages
 
 ACCOUNT_FEATURES = [
@@ -98,11 +98,13 @@ def bot_account_classifier(history: DataFrame, test_share: float = 0.25, seed: i
 
 
 def _dense_ids(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """(col, id_col): consecutive int ids for the distinct values of col.
-    Ids are assigned per partition in one distributed pass (zipWithIndex),
-    never by collecting the values to the driver."""
+    """(col, id_col): consecutive int ids, from 0, for the distinct values of
+    col in value order. Numbered by range partitioning plus per-partition
+    offsets (global_row_number), never by collecting the values to the
+    driver or into one task."""
     distinct = df.select(col).distinct()
-    return distinct.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1]))).toDF([col, id_col])
+    return global_row_number(distinct, [F.col(col)], "_pos") \
+        .select(col, (F.col("_pos") - F.lit(1)).alias(id_col))
 
 
 def expert_recommender(history: DataFrame, links: DataFrame, k: int = 3, rank: int = 16,
