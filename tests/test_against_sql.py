@@ -32,6 +32,8 @@ CASES = {
     "experts_all_articles": (jobs.experts_all_articles, experts.EXPERTS_ALL_ARTICLES_SQL),
     "find_experts_batch": (jobs.find_experts_batch, experts.FIND_EXPERTS_BATCH_SQL),
     "recent_experts_batch": (jobs.recent_experts_batch, experts.RECENT_EXPERTS_BATCH_SQL),
+    "resolve_requests_leniently": (jobs.resolve_requests_leniently, experts.RESOLVE_REQUESTS_LENIENTLY_SQL),
+    "find_experts_batch_lenient": (jobs.find_experts_batch_lenient, experts.FIND_EXPERTS_BATCH_LENIENT_SQL),
     "experts_per_article": (jobs.experts_per_article, experts.EXPERTS_PER_ARTICLE_SQL),
     "normalize_subject": (jobs.normalize_subject_requests, experts.NORMALIZE_SUBJECT_SQL),
     "resolve_expert_requests": (jobs.resolve_expert_requests, experts.RESOLVE_EXPERT_REQUESTS_SQL),
@@ -69,3 +71,32 @@ def test_job_matches_sql(spark, name, dataset):
     got = job(spark, folder).collect()
     want = duck(folder).execute(sql).fetchall()
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+def test_lenient_resolution_rules(spark):
+    """Made-up titles and requests for the test: exact match beats the
+    first-letter rule, which beats case folding; ties go to the smallest
+    title; other namespaces and unknown titles stay unresolved."""
+    from datetime import datetime, timezone
+
+    from wikisift.operators.experts import resolve_requests_leniently
+    from wikisift.schemas import HISTORY
+    pages = [("Mama", 0, 1), ("MAMA", 0, 2), ("Mama X", 0, 3), ("MAMA X", 0, 4),
+             ("Élan", 0, 5), ("Talk", 1, 6), ("Mama", 0, 7)]
+    history = spark.createDataFrame([(t, ns, i, []) for t, ns, i in pages], HISTORY)
+    when = datetime(2020, 1, 1, tzinfo=timezone.utc)
+    typed = ["Mama", "mama", "mAMA", "mama_x", "élan", "talk", "nothing", "MAMA"]
+    requests = spark.createDataFrame([(i, t, when) for i, t in enumerate(typed)],
+                                     "request_id long, title string, requested_at timestamp")
+    got = {r.request_id: (r.page_id, r.page_title, r.matched_by)
+           for r in resolve_requests_leniently(history, requests).collect()}
+    assert got == {
+        0: (1, "Mama", "exact"),
+        1: (1, "Mama", "first_letter"),
+        2: (2, "MAMA", "first_letter"),
+        3: (4, "MAMA X", "case_folded"),
+        4: (5, "Élan", "first_letter"),
+        5: (None, None, None),
+        6: (None, None, None),
+        7: (2, "MAMA", "exact"),
+    }

@@ -31,3 +31,10 @@ def normalize_link_title(raw: Column | str, lossless: bool = False) -> Column:
     no_dquote = F.replace(spaced, F.lit('\\"'), F.lit(""))
     squote = F.replace(no_dquote, F.lit("\\'"), F.lit("'"))
     return F.regexp_replace(squote, r"\\\\\z", r"\\")
+
+
+def upper_first(title: Column | str) -> Column:
+    """The title with its first character upper-cased, as the wiki software
+    stores titles by default; the rest is kept as typed."""
+    c = F.col(title) if isinstance(title, str) else title
+    return F.concat(F.upper(c.substr(F.lit(1), F.lit(1))), c.substr(F.lit(2), F.length(c)))

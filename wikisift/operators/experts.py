@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import is_human
 from wikisift.functions.timefmt import month_index
-from wikisift.functions.titles import normalize_subject
+from wikisift.functions.titles import normalize_subject, upper_first
 from wikisift.operators.links import (
     article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links)
 from wikisift.operators.revisions import (
@@ -286,6 +286,59 @@ def resolve_expert_requests(history: DataFrame, requests: DataFrame) -> DataFram
         .select("request_id", "subject", "page_id")
 
 
+# Rules tried, in order, when a typed title is matched to an article.
+MATCH_RULES = ("exact", "first_letter", "case_folded")
+
+
+def resolve_subjects_leniently(history: DataFrame, subjects: DataFrame) -> DataFrame:
+    """(subject, page_id, page_title, matched_by) for each distinct subject
+    title that names an article under some rule: the title exactly, else
+    with its first letter upper-cased (how the wiki stores titles), else
+    equal when both are lower-cased. Among several articles under the same
+    rule the smallest title in code-point order wins; page_id is that
+    title's smallest id. Subjects matching nothing drop out.
+
+    One equi-join on the lower-cased title: each subject meets only the
+    few articles that differ from it in case, never all titles."""
+    ids = article_pages(history).groupBy("h_title").agg(F.min("h_id").alias("pid")) \
+        .withColumn("fold", F.lower("h_title"))
+    subs = subjects.select("subject").distinct().withColumn("fold", F.lower("subject"))
+    rule = (F.when(F.col("h_title") == F.col("subject"), F.lit(0))
+            .when(F.col("h_title") == upper_first("subject"), F.lit(1))
+            .otherwise(F.lit(2)))
+    cand = subs.join(ids, "fold").select("subject", "h_title", "pid", rule.alias("rule"))
+    w = Window.partitionBy("subject").orderBy("rule", "h_title")
+    names = F.array(*[F.lit(r) for r in MATCH_RULES])
+    return cand.withColumn("k", F.row_number().over(w)).where(F.col("k") == 1).select(
+        "subject", F.col("pid").alias("page_id"), F.col("h_title").alias("page_title"),
+        F.element_at(names, F.col("rule") + 1).alias("matched_by"))
+
+
+def resolve_requests_leniently(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, subject, page_id, page_title, matched_by) for every
+    request; the last three are null when no rule finds an article. Each
+    distinct subject is resolved once and fanned back out to its requests."""
+    reqs = normalized_requests(requests)
+    found = resolve_subjects_leniently(history, reqs)
+    return reqs.join(found, "subject", "left") \
+        .select("request_id", "subject", "page_id", "page_title", "matched_by")
+
+
+def find_experts_batch_lenient(history: DataFrame, links: DataFrame, requests: DataFrame,
+                               k: int = 3) -> DataFrame:
+    """(request_id, rank, contributeur, quantite): the batch expert search
+    with subjects resolved by resolve_subjects_leniently, so a request typed
+    in lower case still finds its article. Requests that name an article
+    exactly get the same answer as find_experts_batch."""
+    reqs = normalized_requests(requests)
+    found = resolve_subjects_leniently(history, reqs)
+    subjects = found.select(F.col("subject").alias("subject_key"),
+                            F.col("page_title").alias("subject_title"))
+    top = experts_for_subjects(history, links, subjects, k)
+    return reqs.join(top, reqs["subject"] == top["subject_key"]) \
+        .select("request_id", "rank", "contributeur", "quantite")
+
+
 def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
     """(page_id, rank, contributeur, quantite): top-k human contributors of
     every article on that page alone. A page stored twice counts once.
@@ -447,3 +500,29 @@ ranked AS (SELECT subject_key, CAST(row_number() OVER (PARTITION BY subject_key
                   contributeur, CAST(quantite AS BIGINT) AS quantite FROM totals)
 SELECT q.request_id, r.rank, r.contributeur, r.quantite
 FROM reqs q JOIN ranked r ON r.subject_key = q.subject || '|' || q.req_month WHERE r.rank <= 3"""
+
+# Lenient request resolution: exact title, else first letter upper-cased,
+# else equal after lower-casing; smallest title wins within a rule.
+LENIENT_CTES_SQL = """
+reqs AS (SELECT request_id, replace(title, '_', ' ') AS subject FROM expert_requests),
+lenient_ids AS (SELECT h_title, min(h_id) AS pid FROM wiki_history WHERE h_namespace = 0 GROUP BY h_title),
+lenient_cand AS (
+  SELECT s.subject, i.h_title, i.pid,
+         CASE WHEN i.h_title = s.subject THEN 0
+              WHEN i.h_title = upper(left(s.subject, 1)) || substr(s.subject, 2) THEN 1
+              ELSE 2 END AS rule
+  FROM (SELECT DISTINCT subject FROM reqs) s JOIN lenient_ids i ON lower(i.h_title) = lower(s.subject)),
+best AS (SELECT subject, h_title, pid, rule FROM (
+           SELECT *, row_number() OVER (PARTITION BY subject ORDER BY rule, h_title) AS k FROM lenient_cand)
+         WHERE k = 1)"""
+
+RESOLVE_REQUESTS_LENIENTLY_SQL = f"""WITH {LENIENT_CTES_SQL}
+SELECT q.request_id, q.subject, b.pid AS page_id, b.h_title AS page_title,
+       CASE b.rule WHEN 0 THEN 'exact' WHEN 1 THEN 'first_letter' WHEN 2 THEN 'case_folded' END AS matched_by
+FROM reqs q LEFT JOIN best b ON b.subject = q.subject"""
+
+FIND_EXPERTS_BATCH_LENIENT_SQL = f"""WITH {LENIENT_CTES_SQL},
+subjects AS (SELECT subject AS subject_key, h_title AS subject_title FROM best),
+{MANY_SUBJECTS_CTES_SQL}
+SELECT q.request_id, r.rank, r.contributeur, r.quantite
+FROM reqs q JOIN ranked r ON r.subject_key = q.subject WHERE r.rank <= 3"""

@@ -319,6 +319,15 @@ def recent_experts_batch(spark: SparkSession, data_dir: str, months: int = 12,
                                         catalog.expert_requests(spark, data_dir), months, k)
 
 
+def resolve_requests_leniently(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experts.resolve_requests_leniently(_hist(spark, data_dir), catalog.expert_requests(spark, data_dir))
+
+
+def find_experts_batch_lenient(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return experts.find_experts_batch_lenient(_hist(spark, data_dir), _links(spark, data_dir),
+                                              catalog.expert_requests(spark, data_dir), k)
+
+
 def experts_all_articles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return experts.experts_all_articles(_hist(spark, data_dir), _links(spark, data_dir), k)
 
