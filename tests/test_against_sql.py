@@ -75,17 +75,20 @@ def test_job_matches_sql(spark, name, dataset):
 
 def test_lenient_resolution_rules(spark):
     """Made-up titles and requests for the test: exact match beats the
-    first-letter rule, which beats case folding; ties go to the smallest
-    title; other namespaces and unknown titles stay unresolved."""
+    first-letter rule, which beats case folding, which beats a talk-page
+    title's article; ties go to the smallest title; other namespaces, unknown
+    titles and prefixes that no talk page uses stay unresolved."""
     from datetime import datetime, timezone
 
     from wikisift.operators.experts import resolve_requests_leniently
     from wikisift.schemas import HISTORY
     pages = [("Mama", 0, 1), ("MAMA", 0, 2), ("Mama X", 0, 3), ("MAMA X", 0, 4),
-             ("Élan", 0, 5), ("Talk", 1, 6), ("Mama", 0, 7)]
+             ("Élan", 0, 5), ("Talk", 1, 6), ("Mama", 0, 7), ("Discussion:Élan", 1, 8),
+             ("Discussion:Zed", 0, 9)]
     history = spark.createDataFrame([(t, ns, i, []) for t, ns, i in pages], HISTORY)
     when = datetime(2020, 1, 1, tzinfo=timezone.utc)
-    typed = ["Mama", "mama", "mAMA", "mama_x", "élan", "talk", "nothing", "MAMA"]
+    typed = ["Mama", "mama", "mAMA", "mama_x", "élan", "talk", "nothing", "MAMA",
+             "Discussion:mama", "Discussion:Mama_X", "Other:Mama", "discussion:zed", "Discussion:Zed"]
     requests = spark.createDataFrame([(i, t, when) for i, t in enumerate(typed)],
                                      "request_id long, title string, requested_at timestamp")
     got = {r.request_id: (r.page_id, r.page_title, r.matched_by)
@@ -99,4 +102,9 @@ def test_lenient_resolution_rules(spark):
         5: (None, None, None),
         6: (None, None, None),
         7: (2, "MAMA", "exact"),
+        8: (1, "Mama", "talk_article"),
+        9: (3, "Mama X", "talk_article"),
+        10: (None, None, None),
+        11: (9, "Discussion:Zed", "case_folded"),
+        12: (9, "Discussion:Zed", "exact"),
     }

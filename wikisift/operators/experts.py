@@ -287,26 +287,44 @@ def resolve_expert_requests(history: DataFrame, requests: DataFrame) -> DataFram
 
 
 # Rules tried, in order, when a typed title is matched to an article.
-MATCH_RULES = ("exact", "first_letter", "case_folded")
+MATCH_RULES = ("exact", "first_letter", "case_folded", "talk_article")
+TALK_NAMESPACE = 1
 
 
 def resolve_subjects_leniently(history: DataFrame, subjects: DataFrame) -> DataFrame:
     """(subject, page_id, page_title, matched_by) for each distinct subject
     title that names an article under some rule: the title exactly, else
     with its first letter upper-cased (how the wiki stores titles), else
-    equal when both are lower-cased. Among several articles under the same
-    rule the smallest title in code-point order wins; page_id is that
-    title's smallest id. Subjects matching nothing drop out.
-
-    One equi-join on the lower-cased title: each subject meets only the
-    few articles that differ from it in case, never all titles."""
-    ids = article_pages(history).groupBy("h_title").agg(F.min("h_id").alias("pid")) \
-        .withColumn("fold", F.lower("h_title"))
-    subs = subjects.select("subject").distinct().withColumn("fold", F.lower("subject"))
+    equal when both are lower-cased, else, for a talk-page title
+    '<prefix>:<rest>', the article rest (exactly or with its first letter
+    upper-cased) that the talk page discusses. Talk prefixes are learnt
+    from the talk-namespace titles of the history, so no wiki language is
+    assumed. Among several articles under the same rule the smallest title
+    in code-point order wins; page_id is that title's smallest id. Subjects
+    matching nothing drop out.
+
+    Equi-joins only: on the lower-cased title, and on the article title a
+    talk subject points to; each subject meets a handful of articles,
+    never all titles."""
+    arts = article_pages(history)
+    ids = arts.groupBy("h_title").agg(F.min("h_id").alias("pid"))
+    subs = subjects.select("subject").distinct()
+    folded = ids.withColumn("fold", F.lower("h_title"))
     rule = (F.when(F.col("h_title") == F.col("subject"), F.lit(0))
             .when(F.col("h_title") == upper_first("subject"), F.lit(1))
             .otherwise(F.lit(2)))
-    cand = subs.join(ids, "fold").select("subject", "h_title", "pid", rule.alias("rule"))
+    by_case = subs.withColumn("fold", F.lower("subject")).join(folded, "fold") \
+        .select("subject", "h_title", "pid", rule.alias("rule"))
+    talk_prefixes = history.where((F.col("h_namespace") == TALK_NAMESPACE) & F.col("h_title").contains(":")) \
+        .select(F.substring_index("h_title", ":", 1).alias("prefix")).distinct()
+    talk = subs.where(F.col("subject").contains(":")) \
+        .withColumn("prefix", F.substring_index("subject", ":", 1)) \
+        .join(talk_prefixes, "prefix", "left_semi") \
+        .withColumn("rest", F.col("subject").substr(F.length("prefix") + F.lit(2), F.length("subject")))
+    wanted = talk.select("subject", F.explode(F.array_distinct(
+        F.array(F.col("rest"), upper_first("rest")))).alias("h_title"))
+    by_talk = wanted.join(ids, "h_title").select("subject", "h_title", "pid", F.lit(3).alias("rule"))
+    cand = by_case.unionByName(by_talk)
     w = Window.partitionBy("subject").orderBy("rule", "h_title")
     names = F.array(*[F.lit(r) for r in MATCH_RULES])
     return cand.withColumn("k", F.row_number().over(w)).where(F.col("k") == 1).select(
@@ -502,23 +520,35 @@ SELECT q.request_id, r.rank, r.contributeur, r.quantite
 FROM reqs q JOIN ranked r ON r.subject_key = q.subject || '|' || q.req_month WHERE r.rank <= 3"""
 
 # Lenient request resolution: exact title, else first letter upper-cased,
-# else equal after lower-casing; smallest title wins within a rule.
+# else equal after lower-casing, else the article a talk-page title points
+# to; smallest title wins within a rule.
 LENIENT_CTES_SQL = """
 reqs AS (SELECT request_id, replace(title, '_', ' ') AS subject FROM expert_requests),
 lenient_ids AS (SELECT h_title, min(h_id) AS pid FROM wiki_history WHERE h_namespace = 0 GROUP BY h_title),
+lenient_subs AS (SELECT DISTINCT subject FROM reqs),
+talk_prefixes AS (SELECT DISTINCT split_part(h_title, ':', 1) AS prefix FROM wiki_history
+                  WHERE h_namespace = 1 AND h_title LIKE '%:%'),
+talk_rest AS (SELECT subject, substr(subject, length(split_part(subject, ':', 1)) + 2) AS rest
+              FROM lenient_subs WHERE subject LIKE '%:%'
+                AND split_part(subject, ':', 1) IN (SELECT prefix FROM talk_prefixes)),
 lenient_cand AS (
   SELECT s.subject, i.h_title, i.pid,
          CASE WHEN i.h_title = s.subject THEN 0
               WHEN i.h_title = upper(left(s.subject, 1)) || substr(s.subject, 2) THEN 1
               ELSE 2 END AS rule
-  FROM (SELECT DISTINCT subject FROM reqs) s JOIN lenient_ids i ON lower(i.h_title) = lower(s.subject)),
+  FROM lenient_subs s JOIN lenient_ids i ON lower(i.h_title) = lower(s.subject)
+  UNION ALL
+  SELECT t.subject, i.h_title, i.pid, 3 AS rule
+  FROM talk_rest t JOIN lenient_ids i
+    ON i.h_title = t.rest OR i.h_title = upper(left(t.rest, 1)) || substr(t.rest, 2)),
 best AS (SELECT subject, h_title, pid, rule FROM (
            SELECT *, row_number() OVER (PARTITION BY subject ORDER BY rule, h_title) AS k FROM lenient_cand)
          WHERE k = 1)"""
 
 RESOLVE_REQUESTS_LENIENTLY_SQL = f"""WITH {LENIENT_CTES_SQL}
 SELECT q.request_id, q.subject, b.pid AS page_id, b.h_title AS page_title,
-       CASE b.rule WHEN 0 THEN 'exact' WHEN 1 THEN 'first_letter' WHEN 2 THEN 'case_folded' END AS matched_by
+       CASE b.rule WHEN 0 THEN 'exact' WHEN 1 THEN 'first_letter' WHEN 2 THEN 'case_folded'
+                   WHEN 3 THEN 'talk_article' END AS matched_by
 FROM reqs q LEFT JOIN best b ON b.subject = q.subject"""
 
 FIND_EXPERTS_BATCH_LENIENT_SQL = f"""WITH {LENIENT_CTES_SQL},
