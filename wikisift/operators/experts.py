@@ -257,9 +257,12 @@ def recent_experts_batch(history: DataFrame, links: DataFrame, requests: DataFra
     Requests on the same subject in the same month share one search: the
     subject key is (subject, request month), so a title asked a thousand
     times in a month costs one neighbourhood. Revision counts are
-    pre-aggregated per (page, name, month) before they meet the
-    neighbourhood pairs, and the month window is a range condition on that
-    join."""
+    pre-aggregated per (page, name, month), and each neighbourhood pair is
+    expanded into the months of its window so that the join key is
+    (page, month): only rows inside a window are produced, and a hub
+    page's counts are spread over its months."""
+    if months < 1:
+        raise ValueError("months must be at least 1")
     reqs = requests.select("request_id", normalize_subject("title").alias("subject"),
                            month_index(F.unix_seconds("requested_at")).alias("req_month"))
     subjects = reqs.select(F.struct("subject", "req_month").alias("subject_key"),
@@ -267,8 +270,9 @@ def recent_experts_batch(history: DataFrame, links: DataFrame, requests: DataFra
     pairs = neighbourhood_pairs(history, links, resolve_subjects(history, subjects))
     per_month = page_month_contributor_counts(history, pairs)
     req_month = F.col("subject_key.req_month")
-    joined = pairs.join(per_month, "page_id").where(
-        (F.col("month") >= req_month - F.lit(months)) & (F.col("month") < req_month))
+    windows = pairs.select("subject_key", "page_id", F.explode(
+        F.sequence(req_month - F.lit(months), req_month - F.lit(1))).alias("month"))
+    joined = windows.join(per_month, ["page_id", "month"])
     counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
         .agg(F.sum("n").cast("bigint").alias("quantite"))
     top = top_k_per_key(counts, "subject_key", k)
