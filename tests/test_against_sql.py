@@ -35,6 +35,7 @@ CASES = {
     "resolve_requests_leniently": (jobs.resolve_requests_leniently, experts.RESOLVE_REQUESTS_LENIENTLY_SQL),
     "find_experts_batch_lenient": (jobs.find_experts_batch_lenient, experts.FIND_EXPERTS_BATCH_LENIENT_SQL),
     "experts_per_article": (jobs.experts_per_article, experts.EXPERTS_PER_ARTICLE_SQL),
+    "expert_leaderboard": (jobs.expert_leaderboard, experts.EXPERT_LEADERBOARD_SQL),
     "normalize_subject": (jobs.normalize_subject_requests, experts.NORMALIZE_SUBJECT_SQL),
     "resolve_expert_requests": (jobs.resolve_expert_requests, experts.RESOLVE_EXPERT_REQUESTS_SQL),
     "article_links": (jobs.article_links, links.ARTICLE_LINKS_SQL),

@@ -381,6 +381,19 @@ def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
     return top_k_per_key(counts, "page_id", k)
 
 
+def expert_leaderboard(history: DataFrame, k: int = 3) -> DataFrame:
+    """(contributeur, n_articles_first, n_articles_top): for every human name
+    that is among the top k contributors of some article (by revisions on
+    that page alone, as experts_per_article ranks them), on how many
+    articles it ranks first and on how many it is in the top k. The
+    per-page ranking is a window limit; the counts per name combine
+    map-side."""
+    top = experts_per_article(history, k)
+    return top.groupBy("contributeur").agg(
+        F.count(F.when(F.col("rank") == 1, F.lit(1))).alias("n_articles_first"),
+        F.count(F.lit(1)).alias("n_articles_top"))
+
+
 # ------------------------------------------------ SQL stating the results
 # DuckDB statements stating what the expert search returns. The subject is
 # the title asked most often in expert_requests (ties: smallest title).
@@ -560,3 +573,7 @@ subjects AS (SELECT subject AS subject_key, h_title AS subject_title FROM best),
 {MANY_SUBJECTS_CTES_SQL}
 SELECT q.request_id, r.rank, r.contributeur, r.quantite
 FROM reqs q JOIN ranked r ON r.subject_key = q.subject WHERE r.rank <= 3"""
+
+EXPERT_LEADERBOARD_SQL = f"""WITH top AS ({EXPERTS_PER_ARTICLE_SQL})
+SELECT contributeur, count(*) FILTER (WHERE rank = 1) AS n_articles_first, count(*) AS n_articles_top
+FROM top GROUP BY contributeur"""

@@ -336,6 +336,10 @@ def experts_per_article(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return experts.experts_per_article(_hist(spark, data_dir), k)
 
 
+def expert_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return experts.expert_leaderboard(_hist(spark, data_dir), k)
+
+
 def resolve_expert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return experts.resolve_expert_requests(_hist(spark, data_dir), catalog.expert_requests(spark, data_dir))
 
