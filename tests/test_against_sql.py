@@ -109,3 +109,38 @@ def test_lenient_resolution_rules(spark):
         11: (9, "Discussion:Zed", "case_folded"),
         12: (9, "Discussion:Zed", "exact"),
     }
+
+
+def test_recent_experts_window_edges(spark):
+    """Made-up revisions for the test, placed on the edges of the month
+    window: the request's own month is left out, the month twelve months
+    before it is counted, the thirteenth is not; bots never count."""
+    from datetime import datetime, timezone
+
+    from wikisift.operators.experts import recent_experts_batch
+    from wikisift.schemas import HISTORY, PAGELINKS
+
+    def ts(*parts):
+        return int(datetime(*parts, tzinfo=timezone.utc).timestamp())
+
+    edits = {1: [("Alice", ts(2020, 5, 31, 23, 59, 59))] * 2
+             + [("Carol", ts(2019, 5, 31, 23, 59, 59))] * 5
+             + [("Dave", ts(2020, 6, 1))] * 5
+             + [("Helperbot", ts(2020, 3, 1))] * 9,
+             2: [("Bob", ts(2019, 6, 1))]}
+    rid = iter(range(1, 100))
+    rows = [(title, 0, pid, [(next(rid), -911, t, (name, 7, None), None, None, "wikitext",
+                              "text/x-wiki", (1, 10), None) for name, t in edits[pid]])
+            for title, pid in [("Subject", 1), ("Neighbour", 2)]]
+    history = spark.createDataFrame(rows, HISTORY)
+    links = spark.createDataFrame([(1, 0, "Neighbour", 0)], PAGELINKS)
+    requests = spark.createDataFrame(
+        [(1, "Subject", datetime(2020, 6, 15, tzinfo=timezone.utc)),
+         (2, "Subject", datetime(2020, 6, 20, tzinfo=timezone.utc)),
+         (3, "Subject", datetime(2019, 6, 10, tzinfo=timezone.utc)),
+         (4, "Unknown", datetime(2020, 6, 15, tzinfo=timezone.utc))],
+        "request_id long, title string, requested_at timestamp")
+    got = sorted(tuple(r) for r in recent_experts_batch(history, links, requests).collect())
+    assert got == [(1, 1, "Alice", 2), (1, 2, "Bob", 1),
+                   (2, 1, "Alice", 2), (2, 2, "Bob", 1),
+                   (3, 1, "Carol", 5)]
