@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, data_dir
 from wikisift.__main__ import main
+from wikisift.operators import experts
 from wikisift.operators.revisions import flat_history
 from wikisift.sources import history_dump, lake, pagelinks_dump
 
@@ -44,5 +45,14 @@ def test_command_line_flow(spark, tmp_path, capsys):
     title = hist.where("h_namespace = 0").orderBy("h_id").first()["h_title"]
     assert main(["find-experts", title.replace(" ", "_"), root]) == 0
     assert main(["inspect", root]) == 0
+    requests = f"{folder}/expert_requests.parquet"
+    links = lake.scan_pagelinks(spark, root, "full")
+    reqs = spark.read.parquet(requests)
+    for flags, want in [([], experts.find_experts_batch(hist, links, reqs)),
+                        (["--lenient"], experts.find_experts_batch_lenient(hist, links, reqs)),
+                        (["--recent-months", "6"], experts.recent_experts_batch(hist, links, reqs, 6))]:
+        out_dir = str(tmp_path / f"batch{len(flags)}")
+        assert main(["experts-batch", requests, root, out_dir, *flags]) == 0
+        assert_same_rows(spark.read.parquet(out_dir).collect(), want.collect())
     out = capsys.readouterr().out
     assert "Page Id:" in out and "contributeur" in out

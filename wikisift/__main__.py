@@ -3,6 +3,7 @@
   python -m wikisift ingest-history DUMP.xml LAKE [--tier test --pages N]
   python -m wikisift ingest-links DUMP.sql LAKE [--tier test --statements N] [--lossless]
   python -m wikisift find-experts TITLE LAKE [--tier full] [-k 3]
+  python -m wikisift experts-batch REQUESTS LAKE OUT [--lenient | --recent-months N] [-k 3]
   python -m wikisift inspect LAKE [--tier full] [-n 10]
 
 LAKE is the lake root: tables live in LAKE/<tier>/history and
@@ -50,6 +51,17 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("-k", type=int, default=3)
     e.add_argument("--format", **fmt)
 
+    b = sub.add_parser("experts-batch", help="expert search for every request of a table")
+    b.add_argument("requests", help="Parquet table of request_id, title, requested_at")
+    b.add_argument("lake")
+    b.add_argument("out", help="new folder for the Parquet result")
+    b.add_argument("--tier", choices=lake.TIERS, default="full")
+    b.add_argument("-k", type=int, default=3)
+    b.add_argument("--format", **fmt)
+    how = b.add_mutually_exclusive_group()
+    how.add_argument("--lenient", action="store_true", help="also match titles typed in another case")
+    how.add_argument("--recent-months", type=int, help="count only the whole months before each request")
+
     i = sub.add_parser("inspect", help="first pages and page count of a history table")
     i.add_argument("lake")
     i.add_argument("--tier", choices=lake.TIERS, default="full")
@@ -90,6 +102,18 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         print(f"Page Id: {subject['pid']}, Title: {subject['ptitle']}")
         experts.find_experts(hist, links, args.title, args.k).show(truncate=False)
+    elif args.command == "experts-batch":
+        hist = lake.scan_history(spark, args.lake, args.tier, args.format)
+        links = lake.scan_pagelinks(spark, args.lake, args.tier, args.format)
+        requests = spark.read.parquet(args.requests)
+        if args.lenient:
+            result = experts.find_experts_batch_lenient(hist, links, requests, args.k)
+        elif args.recent_months is not None:
+            result = experts.recent_experts_batch(hist, links, requests, args.recent_months, args.k)
+        else:
+            result = experts.find_experts_batch(hist, links, requests, args.k)
+        result.write.mode("errorifexists").parquet(args.out)
+        print(f"wrote {args.out}")
     elif args.command == "inspect":
         hist = lake.scan_history(spark, args.lake, args.tier, args.format)
         revisions.inspect_history(hist, args.n).show(truncate=False)
