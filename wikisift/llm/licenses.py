@@ -13,7 +13,7 @@ from wikisift.llm.common import written
 #: Statements by which files name their licence.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge",
+    "MIT": "Released under the MIT License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
