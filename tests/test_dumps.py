@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tests.plain_parsers import (default_title, flat_rows, lossless_title, parse_page_chunk, redirect_target,
+from tests.plain_parsers import (flat_rows, lossless_title, parse_page_chunk, redirect_target,
                                      split_tuples, statements)
 from wikisift.plans import jobs
 from wikisift.sources import history_dump, pagelinks_dump
@@ -71,6 +71,12 @@ def test_history_parse_does_not_depend_on_partitioning(spark):
     assert sorted(map(str, one)) == sorted(map(str, many))
 
 
+def stored_title(raw):
+    """The tables' titles hold no backslash before their last character, so the
+    stored form is the real title without its double quotes."""
+    return lossless_title(raw).replace('"', "")
+
+
 def expected_links(folder, lossless=False):
     rows, bad = [], []
     for line_no, n_bad, body in statements(_lines(folder)):
@@ -78,7 +84,7 @@ def expected_links(folder, lossless=False):
         if n_bad or tuples is None:
             bad.append((line_no, n_bad, tuples is not None, len(tuples) if tuples else None))
         for k, (a, b, raw, d) in enumerate(tuples or []):
-            title = lossless_title(raw) if lossless else default_title(raw)
+            title = lossless_title(raw) if lossless else stored_title(raw)
             rows.append((line_no, k + 1, a, b, raw, d, title))
     return rows, bad
 
@@ -100,7 +106,7 @@ def test_tuples_and_titles_match_python_parser(spark, dataset):
     got = jobs.explode_insert_tuples(spark, folder).collect()
     assert_same_rows(got, [(ln, k, a, b, raw, d) for ln, k, a, b, raw, d, _ in rows])
     titles = jobs.normalize_link_title(spark, folder).collect()
-    want = [(ln, k, default_title(raw), lossless_title(raw)) for ln, k, _, _, raw, _, _ in rows]
+    want = [(ln, k, stored_title(raw), lossless_title(raw)) for ln, k, _, _, raw, _, _ in rows]
     assert_same_rows(titles, want)
     assert_same_rows(jobs.invalid_link_statements(spark, folder).collect(), bad)
 
@@ -127,13 +133,23 @@ def test_utf8_cleaning_edge_bytes(spark):
 
 def test_link_title_cases(spark):
     # made-up raw titles: escapes, commas, parentheses and a tuple separator inside quotes
-    raws = ["A_B", "a,b,_c", "L\\'eau", 'Le_\\"Chien\\"', "fin\\\\", "a\\\\b", "f(x),(y)"]
-    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    cases = [("A_B", "A B", "A B"), ("a,b,_c", "a,b, c", "a,b, c"), ("L\\'eau", "L'eau", "L'eau"),
+             ('Le_\\"Chien\\"', "Le Chien", 'Le "Chien"'), ("fin\\\\", "fin\\", "fin\\"),
+             ("a\\\\b", "a\\\\b", "a\\b"), ("f(x),(y)", "f(x),(y)", "f(x),(y)")]
+    df = spark.createDataFrame([(raw,) for raw, _, _ in cases], "raw string")
     from wikisift.functions.titles import normalize_link_title
-    got = df.select(normalize_link_title("raw"), normalize_link_title("raw", lossless=True)).collect()
-    assert [tuple(r) for r in got] == [(default_title(r), lossless_title(r)) for r in raws]
-    assert got[3][0] == "Le Chien" and got[3][1] == 'Le "Chien"'
-    assert got[5][0] == "a\\\\b" and got[5][1] == "a\\b"
+    got = df.select("raw", normalize_link_title("raw"), normalize_link_title("raw", lossless=True)).collect()
+    assert [tuple(r) for r in got] == cases
+
+
+def test_oversized_number_makes_a_statement_malformed(spark):
+    # made-up statements: the second holds a number beyond 64 bits
+    insert = "INSERT INTO `pagelinks` VALUES "
+    lines = spark.createDataFrame([(1, bytearray((insert + "(1,0,'A',0);").encode())),
+                                   (2, bytearray((insert + "(1,0,'A',0),(99999999999999999999,0,'B',0);").encode()))],
+                                  "line_no long, line binary")
+    assert [r.line_no for r in pagelinks_dump.explode_insert_tuples(lines).collect()] == [1]
+    assert [r.line_no for r in pagelinks_dump.invalid_link_statements(lines).collect()] == [2]
 
 
 def test_statement_with_broken_body_yields_no_rows(spark):

@@ -65,7 +65,7 @@ def history_test_tier(chunks: DataFrame, n: int) -> DataFrame:
     on partitioning."""
     parsed = history_dump.parse_chunks(chunks)
     first = parsed.where(F.col("reason").isNull()).select("chunk_no").orderBy("chunk_no").limit(n)
-    chosen = chunks.join(F.broadcast(first), "chunk_no", "left_semi")
+    chosen = chunks.join(first, "chunk_no", "left_semi")
     return history_dump.read_history_dump(chosen)
 
 

@@ -10,8 +10,6 @@ in the expert_requests table.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wikisift import catalog
@@ -25,8 +23,6 @@ from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
 from wikisift.streaming import jobs as streaming
 
-log = logging.getLogger(__name__)
-
 DEFAULT_HISTORY_TIER_PAGES = 100
 DEFAULT_LINKS_TIER_STATEMENTS = 10
 
@@ -286,12 +282,12 @@ def subject_neighbourhood(spark: SparkSession, data_dir: str, title: str | None
 
 def find_experts(spark: SparkSession, data_dir: str, title: str | None = None, k: int = 3) -> DataFrame:
     """Top-k human contributors over the subject and its one-hop neighbours.
-    Logs the subject's page id and title; the command line prints them."""
+    Prints the subject's page id and title."""
     title = _title(spark, data_dir, title)
     hist, lnk = _hist(spark, data_dir), _links(spark, data_dir)
     subject = experts.find_subject(hist, title).first()
     if subject is not None:
-        log.info("Page Id: %s, Title: %s", subject["pid"], subject["ptitle"])
+        print(f"Page Id: {subject['pid']}, Title: {subject['ptitle']}")
     return experts.find_experts(hist, lnk, title, k)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wikisift.schemas import HISTORY, HISTORY_AVRO, PAGELINKS, PAGELINKS_AVRO, same_shape
@@ -86,11 +87,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", avro_schema: str
     """Write df as a new table at path, at most records_per_file rows per
     file, optionally in one folder per value of partition_by. An existing
     path is an error. The data is committed into a staging folder beside the
-    target and renamed into place at the end."""
+    target and renamed into place at the end. Spark's readers skip the staging
+    folder's name, so one that a stopped job leaves is never read as data."""
     spark = df.sparkSession
     if path_exists(spark, path):
         raise FileExistsError(f"refusing to overwrite existing table {path}")
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    staging = f"{path.rstrip('/').rpartition('/')[0]}/_staging-{uuid.uuid4().hex[:12]}"
     _writer(df, fmt, avro_schema, records_per_file, partition_by).save(staging)
     _rename(spark, staging, path)
     return path
@@ -127,7 +129,12 @@ def _read(spark: SparkSession, path: str, fmt: str, avro_schema: str, glob: str
         reader = reader.option("pathGlobFilter", glob)
     if fmt == AVRO_FORMAT:
         return reader.format(_avro_format(spark)).option("avroSchema", avro_schema).load(path)
-    return reader.format(fmt).load(path)
+    try:
+        return reader.format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], HISTORY if avro_schema is HISTORY_AVRO else PAGELINKS)  # no data files
 
 
 def validated(df: DataFrame, expected, what: str) -> DataFrame:

@@ -18,14 +18,9 @@ PAGELINKS_INSERT_PREFIX = "INSERT INTO `pagelinks` VALUES "
 
 # (pl_from,pl_namespace,'title',pl_from_namespace); inside the quotes a quote
 # or backslash is always escaped with a backslash.
-TUPLE_PATTERN = r"\((-?\d+),(-?\d+),'((?:[^'\\]++|\\.)*+)',(-?\d+)\)"
-
-
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """(line_no, text, n_bad_bytes): each line decoded with invalid UTF-8
-    bytes deleted; a trailing CR is kept here."""
-    return lines.select("line_no", drop_invalid_utf8("line").alias("text"),
-                        bad_utf8_byte_count("line").alias("n_bad_bytes"))
+# Numbers that do not fit 64 bits make a tuple malformed.
+_NUMBER = r"(-?(?:\d{1,18}|[0-8]\d{18}|9[01]\d{17}))"
+TUPLE_PATTERN = rf"\({_NUMBER},{_NUMBER},'((?:[^'\\]++|\\.)*+)',{_NUMBER}\)"
 
 
 def pagelinks_statements(lines: DataFrame) -> DataFrame:
@@ -35,7 +30,7 @@ def pagelinks_statements(lines: DataFrame) -> DataFrame:
     stmts = lines.select("line_no", bad_utf8_byte_count("line").alias("n_bad_bytes"),
                          text.alias("text")) \
         .where(F.col("text").startswith(PAGELINKS_INSERT_PREFIX))
-    body = F.regexp_replace(F.substring(F.col("text"), len(PAGELINKS_INSERT_PREFIX) + 1, 1 << 30),
+    body = F.regexp_replace(F.expr(f"substring(text, {len(PAGELINKS_INSERT_PREFIX) + 1})"),
                             ";\\z", "")
     with_body = stmts.select("line_no", "n_bad_bytes", body.alias("body"),
                              F.col("text").endswith(";").alias("terminated"))
@@ -91,7 +86,7 @@ def first_statements(lines: DataFrame, n: int) -> DataFrame:
     stmts = lines.select("line_no", strip_trailing_cr(drop_invalid_utf8("line")).alias("text")) \
         .where(F.col("text").startswith(PAGELINKS_INSERT_PREFIX))
     first = stmts.select("line_no").orderBy("line_no").limit(n)
-    return lines.join(F.broadcast(first), "line_no", "left_semi")
+    return lines.join(first, "line_no", "left_semi")
 
 
 def read_pagelinks_sql_files(spark, path: str) -> DataFrame:

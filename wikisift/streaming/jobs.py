@@ -92,15 +92,6 @@ def stream_pagelinks_ingest(spark: SparkSession, source: str, out: str,
     return {"pagelinks": links, "quarantine": bad}
 
 
-def read_batches(spark: SparkSession, root: str, schema_source: DataFrame | None = None) -> DataFrame:
-    """All batch folders of a streamed table as one DataFrame (batch_id kept)."""
-    if not lake.path_exists(spark, root):
-        if schema_source is None:
-            raise FileNotFoundError(root)
-        return schema_source.limit(0).withColumn("batch_id", F.lit(0).cast("bigint"))
-    return spark.read.parquet(root)
-
-
 def streamed_flat_history(spark: SparkSession, hist_root: str) -> DataFrame:
     """Flat rows of a streamed history table (one row per revision). The
     batch and namespace folders become columns on read; the namespace gets
@@ -115,7 +106,7 @@ def _good_revisions(chunks: DataFrame) -> DataFrame:
 
 
 def _latest_per_key(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").cast("long").desc())
     return updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*keys, value)
 
 
