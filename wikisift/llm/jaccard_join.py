@@ -22,7 +22,6 @@ from wikisift.llm.shingles import shingle_sets
 from wikisift.operators.components import component_labels
 
 _BITS = 51  # of a segment's signature; 12 more number the documents of a slice
-_SKETCH = 16  # longs in a set's sketch
 
 
 def _max_difference(n, m, percent: int):
@@ -40,22 +39,31 @@ def _text(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
 
 
-def shingle_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, sketch): equal shingle sets have equal set_id.
+def _sketch(tokens: np.ndarray) -> bytes:
+    """A bit for every remainder of shingles, flipped by each of them; the number
+    of bits is the power of two above the set's size, 64 at least."""
+    bits = max(64, 1 << len(tokens).bit_length())
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _sketch_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """Bits in which two sketches differ: never more than the shingles in which
+    their sets do. The longer one is folded to the length of the other."""
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(x.reshape(-1, size), 0) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
 
-    Each shingle flips one bit of its set's sketch, so two sketches differ in at
-    most as many bits as their sets differ in shingles."""
+def shingle_counts(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, set_id, sketch): equal shingle sets have equal set_id."""
     def count(batches):
         for ids, data, starts, _ in text_slices(batches):
             sets = shingle_sets(data, starts)
-            odd = [np.bincount((s & np.uint64(64 * _SKETCH - 1)).astype(np.int64), minlength=64 * _SKETCH) & 1
-                   for s in sets]
-            bits = np.packbits(np.array(odd, np.uint8)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(_names(sets)),
-                 pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, _SKETCH, np.int32), pa.array(bits))],
-                ["doc_id", "n_shingles", "set_id", "sketch"])
-    return _text(docs).mapInArrow(count, "doc_id long, n_shingles long, set_id long, sketch array<long>")
+                 pa.array([_sketch(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set_id", "sketch"])
+    return _text(docs).mapInArrow(count, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def common_shingles(docs: DataFrame, n_docs: int, share: float) -> np.ndarray:
@@ -181,20 +189,21 @@ def shared_segments(docs: DataFrame, common: np.ndarray, percent: int) -> DataFr
         .dropDuplicates(["group_id"])
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The rows (a, b) of pairs whose whole shingle sets are similar enough.
-    sets: (set_id, doc_id, n_shingles, sketch) with one document for each set.
-    Sizes and sketches rule out most others before any text is fetched."""
-    size = sets.select("set_id", "n_shingles", "sketch")
-    apart = sum((F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(_SKETCH)), F.lit(0))
-    pairs = pairs.distinct() \
-        .join(size.toDF("a", "n_a", "s_a"), "a").join(size.toDF("b", "n_b", "s_b"), "b") \
+    sets: (set_id, n_shingles, sketch), texts: (set_id, text). Sizes, then
+    sketches rule out nearly all others before any text moves."""
+    size, sketch = sets.select("set_id", "n_shingles"), sets.select("set_id", "sketch")
+    pairs = pairs.distinct().join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b") \
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) \
-        .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
-    pairs = written(pairs, "similar-pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = written(_text(docs).join(sets.join(asked, "set_id").select("set_id", "doc_id"), "doc_id")
-                    .select("set_id", "text").dropDuplicates(["set_id"]), "similar-texts")
+        .join(sketch.toDF("a", "s_a"), "a").join(sketch.toDF("b", "s_b"), "b")
+
+    def near(batches):
+        for batch in batches:
+            n, m = batch["n_a"].to_numpy(), batch["n_b"].to_numpy()
+            apart = [_sketch_difference(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8))
+                     for a, b in zip(batch["s_a"].to_pylist(), batch["s_b"].to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) <= _max_difference(n, m, percent)))
 
     def compare(batches):
         for batch in batches:
@@ -208,27 +217,33 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: i
                 alike.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
+    pairs = written(pairs.select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(near, "a long, b long"), "near-pairs")
     return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b") \
         .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def _across_labels(percent: int):
-    """All pairs of an entry's members that are not yet in one component and
-    that sizes and sketches do not rule out."""
+    """For members of an entry, the others that are not yet in one component with
+    them and that sizes and sketches do not rule out. Each pair stands once, at
+    the member of the smaller component."""
     def pairs(batches):
         for rows in batches:
-            found = [np.zeros((0, 2), np.int64)]
+            found = []
             for label, member, n, sketch in zip(rows["label"], rows["member"], rows["n"], rows["sketch"]):
-                order = np.argsort(label)
-                label, member, n, sketch = label[order], member[order], n[order], np.stack(sketch).view(np.uint64)[order]
-                for i, end in enumerate(np.searchsorted(label, label, "right")):
+                _, where, many = np.unique(label, return_inverse=True, return_counts=True)
+                order = np.lexsort((label, many[where]))
+                label, member, n = label[order], member[order], n[order]
+                size = min(map(len, sketch))
+                bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketch[i], np.uint64).reshape(-1, size // 8), 0)
+                                 for i in order])
+                ends = np.append(np.flatnonzero(np.diff(label)) + 1, len(label))
+                for i, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0))):
                     most = _max_difference(n[i], n[end:], percent)
-                    near = np.bitwise_count(sketch[end:] ^ sketch[i]).sum(1, dtype=np.int64) <= most
-                    near &= np.abs(n[end:] - n[i]) <= most
-                    other = member[end:][near]
-                    found.append(np.stack([np.full(len(other), member[i]), other], 1))
-            found = np.sort(np.concatenate(found), 1)
-            yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]}).drop_duplicates()
+                    near = np.abs(n[end:] - n[i]) <= most
+                    near &= np.bitwise_count(bits[end:] ^ bits[i]).sum(1, dtype=np.int64) <= most
+                    if near.any():
+                        found.append((member[i], member[end:][near]))
+            yield pd.DataFrame({"member": [f[0] for f in found], "others": [f[1] for f in found]})
     return pairs
 
 
@@ -239,9 +254,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, common_share: floa
     sets of five-word shingles; component_id is the smallest doc_id that links
     reach. Null and wordless texts have no shingles and are linked with nothing.
 
-    Sets that share an index entry are first compared with the smallest of them
-    only. That joins nearly all of a large group of copies with one comparison
-    each. Members of an entry that are still in different components are then
+    Sets that share an index entry are first compared with three of them only,
+    which joins nearly all of a large group of copies. Members of an entry that are still in different components are then
     compared pairwise, so no link between components is lost."""
     sets = written(shingle_counts(docs), "shingle-counts")
     common = common_shingles(docs, sets.count(), common_share)
@@ -249,8 +263,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, common_share: floa
                    .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                         F.first("sketch").alias("sketch")), "shingle-sets")
     groups = written(shared_segments(docs, common, percent), "shared-segments")
-    stars = groups.select(F.col("members")[0].alias("a"), F.explode(F.slice("members", 2, F.size("members"))).alias("b"))
-    links = written(similar_pairs(stars, each, docs, percent), "links")
+    asked = groups.select(F.explode("members").alias("set_id")).distinct()
+    texts = written(_text(docs).join(each.join(asked, "set_id").select("set_id", "doc_id"), "doc_id")
+                    .select("set_id", "text").dropDuplicates(["set_id"]), "compared-texts")
+    size = F.size("members")
+    centres = F.array_distinct(F.array(F.lit(1), F.floor((size + 1) / 2).cast("int"), size))
+    stars = groups.select("members", F.explode(F.transform(centres, lambda i: F.element_at("members", i))).alias("centre")) \
+        .select("centre", F.explode("members").alias("member")).where("centre <> member") \
+        .select(F.least("centre", "member").alias("a"), F.greatest("centre", "member").alias("b")).distinct()
+    links = written(similar_pairs(stars, each, texts, percent), "links")
     labels = component_labels(links)
 
     members = groups.where(F.size("members") > 2).select("group_id", F.explode("members").alias("member"))
@@ -261,9 +282,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, common_share: floa
     rest = members.join(open_groups, "group_id").join(each, members["member"] == each["set_id"]) \
         .groupBy("group_id").agg(*(F.collect_list(c).alias(name) for name, c in
                                    (("label", "label"), ("member", "member"), ("n", "n_shingles"), ("sketch", "sketch")))) \
-        .mapInPandas(_across_labels(percent), "a long, b long")
-    rest = rest.join(stars.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    labels = component_labels(links.unionByName(similar_pairs(rest, each, docs, percent)))
+        .mapInPandas(_across_labels(percent), "member long, others array<long>") \
+        .groupBy("member").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")) \
+        .select("member", F.explode("others").alias("other")) \
+        .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
+    labels = component_labels(links.unionByName(similar_pairs(rest, each, texts, percent)))
 
     named = each.join(labels, each["set_id"] == labels["id"], "left") \
         .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
