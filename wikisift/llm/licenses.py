@@ -30,7 +30,8 @@ _LICENSE_FILE = "(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 
 def templates(spark: SparkSession) -> DataFrame:
     """(license, text): the built-in templates."""
-    return spark.createDataFrame(list(TEMPLATES.items()), "license string, text string")
+    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in TEMPLATES.items()))
+    return spark.range(1).select(F.inline(rows))
 
 
 def _tokens(text: str) -> Column:
