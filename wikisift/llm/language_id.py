@@ -45,6 +45,7 @@ def language_profiles(labelled: DataFrame, size: int = 500, texts: int = 2000) -
     """The profile of every value of lang, learnt from at most about `texts`
     texts of each (those whose hashed doc_id is lowest)."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    # one row for each language, small enough to go to every task
     totals = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
 
@@ -63,7 +64,7 @@ def language_profiles(labelled: DataFrame, size: int = 500, texts: int = 2000) -
                     [pa.array([lang] * len(first), pa.string()), pa.array(grams[order][first].view(np.int64)),
                      pa.array(np.add.reduceat(n[order], first))], ["lang", "gram", "n"])
 
-    counts = labelled.join(totals, "lang").where(chance * F.col("n") < texts).select("lang", "text") \
+    counts = labelled.join(F.broadcast(totals), "lang").where(chance * F.col("n") < texts).select("lang", "text") \
         .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("lang", "rank").toPandas()
