@@ -16,7 +16,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     that later steps neither recompute it nor depend on any one executor."""
     spark = df.sparkSession
     path = fresh_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -123,5 +123,8 @@ def main_text(pages: DataFrame, run: int = RUN) -> DataFrame:
         return F.when(b["sure"] | F.col("covered").isNull(), b["text"]).otherwise(F.array_join(unique, " "))
 
     text = F.array_join(F.filter(F.transform("blocks", kept), lambda t: t != ""), "\n")
-    return parsed.join(covered, "page_id", "left").select("page_id", "url", text.alias("text")) \
+    judged = parsed.where(F.size(doubtful) > 0).join(covered, "page_id", "left")
+    settled = parsed.where(F.size(doubtful) == 0)  # markup decided on all blocks: no need to move them
+    return judged.select("page_id", "url", text.alias("text")) \
+        .unionByName(settled.select("page_id", "url", F.array_join("blocks.text", "\n").alias("text"))) \
         .withColumn("n_chars", F.length("text").cast("long"))
