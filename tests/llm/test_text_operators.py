@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wikisift.llm import (decontamination, fingerprints, jaccard_join, language_id, licenses, main_text, mixing,
                           personal_data, sharding, substring_dedup)
+from wikisift.llm.common import likely_among
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"  # shard clashes
 
@@ -66,6 +67,23 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_of_a_repeated_id(spark):
+    """Each row counts with its own text, also where two texts share an id."""
+    rng = random.Random(9)
+    first, second = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(100)) for _ in range(2))
+    rows = [(1, first), (1, second), (1, second), (2, first + " more"), (3, second + " more"), (4, "something else")]
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 96, 1), (1, 96, 1), (1, 96, 1), (2, 97, 1), (3, 97, 1), (4, 1, 4)]
+
+
+def test_likely_rows_hold_all_wanted_ones(spark):
+    rows, keys = spark.range(2000).withColumnRenamed("id", "k"), spark.range(0, 4000, 40).withColumnRenamed("id", "k")
+    for bits in (64, 1 << 26):
+        got = {r.k for r in likely_among(rows, keys, "k", bits).collect()}
+        assert got >= set(range(0, 2000, 40))
+    assert len(got) < 60 and likely_among(rows, keys.limit(0), "k").count() == 0
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]

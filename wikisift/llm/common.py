@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wikisift.config import fresh_path
 
@@ -26,6 +26,22 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def likely_among(df: DataFrame, keys: DataFrame, by: str, bits: int = 1 << 26) -> DataFrame:
+    """The rows of df whose column `by` is among those of keys, and perhaps some
+    others, without a shuffle of df.
+
+    Every executor gets the keys as a map of hash values, one row for 64 bits, so
+    at most bits / 64 rows however many keys there are. No wanted row is ever
+    lost; with more keys than bits, most other rows pass too."""
+    place = F.pmod(F.xxhash64(by), F.lit(bits))
+    bit = F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+    marks = keys.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")) \
+        .agg(F.bit_or(bit).alias("_marks"))
+    return df.withColumn("_place", place).join(
+        F.broadcast(marks), (F.shiftright("_place", 6) == F.col("_word")) & (F.col("_marks").bitwiseAND(bit) != 0),
+        "left_semi").drop("_place")
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 4096
                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]]:
     """Cut batches of (long id, string or binary text, ...) into runs of whole

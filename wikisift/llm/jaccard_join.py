@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wikisift.llm.common import mixed, partitions, text_slices, written
+from wikisift.llm.common import likely_among, mixed, partitions, text_slices, written
 from wikisift.llm.shingles import shingle_sets
 from wikisift.operators.components import component_labels
 
@@ -56,14 +56,16 @@ def _sketch_difference(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def shingle_counts(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, sketch): equal shingle sets have equal set_id."""
+    """(doc_id, text_hash, n_shingles, set_id, sketch): equal shingle sets have equal set_id."""
     def count(batches):
-        for ids, data, starts, _ in text_slices(batches):
+        for ids, data, starts, rows in text_slices(batches):
             sets = shingle_sets(data, starts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array([len(s) for s in sets], pa.int64()), pa.array(_names(sets)),
-                 pa.array([_sketch(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "set_id", "sketch"])
-    return _text(docs).mapInArrow(count, "doc_id long, n_shingles long, set_id long, sketch binary")
+                [pa.array(ids), rows.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(_names(sets)),
+                 pa.array([_sketch(s) for s in sets], pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "sketch"])
+    return _text(docs).withColumn("text_hash", F.xxhash64("text")) \
+        .mapInArrow(count, "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary")
 
 
 def common_shingles(docs: DataFrame, n_docs: int, share: float) -> np.ndarray:
@@ -182,17 +184,24 @@ def shared_segments(docs: DataFrame, common: np.ndarray, percent: int) -> DataFr
         several = np.flatnonzero(sizes > 1)
         several = several[np.unique(names[several], return_index=True)[1]]
         return pd.DataFrame({"group_id": names[several],
-                             "members": [sets[new[i]:new[i] + sizes[i]] for i in several]})
+                             "members": pd.Series([sets[new[i]:new[i] + sizes[i]] for i in several], dtype=object)})
 
     return _text(docs).mapInArrow(index, "bucket long, entries binary, sets binary") \
         .groupBy("bucket").applyInPandas(meet, "group_id long, members array<long>") \
         .dropDuplicates(["group_id"])
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def set_texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set_id, text) for each row (set_id, doc_id, text_hash) of sets: the text of
+    that document. Of the others, few are moved."""
+    return likely_among(_text(docs), sets, "doc_id").withColumn("text_hash", F.xxhash64("text")) \
+        .dropDuplicates(["doc_id", "text_hash"]).join(sets, ["doc_id", "text_hash"]).select("set_id", "text")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The rows (a, b) of pairs whose whole shingle sets are similar enough.
-    sets: (set_id, n_shingles, sketch), texts: (set_id, text). Sizes, then
-    sketches rule out nearly all others before any text moves."""
+    sets: (set_id, doc_id, text_hash, n_shingles, sketch). Sizes, then sketches
+    rule out nearly all others before any text moves."""
     size, sketch = sets.select("set_id", "n_shingles"), sets.select("set_id", "sketch")
     pairs = pairs.distinct().join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b") \
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) \
@@ -218,6 +227,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent:
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     pairs = written(pairs.select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(near, "a long, b long"), "near-pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    asked = written(sets.select("set_id", "doc_id", "text_hash").join(asked, "set_id"), "compared-sets")
+    texts = written(set_texts(docs, asked), "compared-texts")
     return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b") \
         .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
@@ -243,7 +255,8 @@ def _across_labels(percent: int):
                     near &= np.bitwise_count(bits[end:] ^ bits[i]).sum(1, dtype=np.int64) <= most
                     if near.any():
                         found.append((member[i], member[end:][near]))
-            yield pd.DataFrame({"member": [f[0] for f in found], "others": [f[1] for f in found]})
+            yield pd.DataFrame({"member": pd.Series([f[0] for f in found], dtype="int64"),
+                                "others": pd.Series([f[1] for f in found], dtype=object)})
     return pairs
 
 
@@ -255,23 +268,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, common_share: floa
     reach. Null and wordless texts have no shingles and are linked with nothing.
 
     Sets that share an index entry are first compared with three of them only,
-    which joins nearly all of a large group of copies. Members of an entry that are still in different components are then
-    compared pairwise, so no link between components is lost."""
+    which joins nearly all of a large group of copies. Members of an entry that
+    are still in different components are then compared pairwise, so no link
+    between components is lost."""
     sets = written(shingle_counts(docs), "shingle-counts")
     common = common_shingles(docs, sets.count(), common_share)
     each = written(sets.where("n_shingles > 0").groupBy("set_id")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                        F.first("sketch").alias("sketch")), "shingle-sets")
+                   .agg(F.min(F.struct("doc_id", "text_hash")).alias("least"), F.first("n_shingles").alias("n_shingles"),
+                        F.first("sketch").alias("sketch")).select("set_id", "least.*", "n_shingles", "sketch"), "shingle-sets")
     groups = written(shared_segments(docs, common, percent), "shared-segments")
-    asked = groups.select(F.explode("members").alias("set_id")).distinct()
-    texts = written(_text(docs).join(each.join(asked, "set_id").select("set_id", "doc_id"), "doc_id")
-                    .select("set_id", "text").dropDuplicates(["set_id"]), "compared-texts")
     size = F.size("members")
     centres = F.array_distinct(F.array(F.lit(1), F.floor((size + 1) / 2).cast("int"), size))
     stars = groups.select("members", F.explode(F.transform(centres, lambda i: F.element_at("members", i))).alias("centre")) \
         .select("centre", F.explode("members").alias("member")).where("centre <> member") \
         .select(F.least("centre", "member").alias("a"), F.greatest("centre", "member").alias("b")).distinct()
-    links = written(similar_pairs(stars, each, texts, percent), "links")
+    links = written(similar_pairs(stars, each, docs, percent), "links")
     labels = component_labels(links)
 
     members = groups.where(F.size("members") > 2).select("group_id", F.explode("members").alias("member"))
@@ -286,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, common_share: floa
         .groupBy("member").agg(F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")) \
         .select("member", F.explode("others").alias("other")) \
         .select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b"))
-    labels = component_labels(links.unionByName(similar_pairs(rest, each, texts, percent)))
+    labels = component_labels(links.unionByName(similar_pairs(rest, each, docs, percent)))
 
     named = each.join(labels, each["set_id"] == labels["id"], "left") \
         .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
