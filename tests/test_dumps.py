@@ -54,6 +54,15 @@ def test_bad_chunks_match_python_parser(spark, dataset):
     assert_same_rows(got, bad)
 
 
+def test_what_may_stand_around_a_page(spark):
+    page = "<page><title>{}</title><ns>0</ns><id>1</id></page>"  # made up
+    chunks = [page.format("A"), page.format("A") + " <!-- end --> \n", page.format("A") + "</page>", page.format(""),
+              page.format("A") + "tail", page.format("A") * 2, page.format("A")[:-1]]
+    rows = spark.createDataFrame([(i, "f", c) for i, c in enumerate(chunks)], "chunk_no long, dump_file string, xml string")
+    got = {r.chunk_no: r.reason for r in history_dump.parse_chunks(rows).collect()}
+    assert got == {0: None, 1: None, 2: "malformed", 3: "missing_field", 4: "malformed", 5: "malformed", 6: "malformed"}
+
+
 def test_history_test_tier_takes_first_good_chunks(spark):
     folder = data_dir("sf0.01")
     good, _ = expected_history(folder)

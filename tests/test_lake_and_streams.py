@@ -69,6 +69,30 @@ def test_ingest_resume_keeps_completed_tables(spark, tmp_path):
     assert spark.read.parquet(again["history"]).count() == n
 
 
+def test_a_table_is_never_taken_for_that_of_another_dump(spark, tmp_path):
+    small, other = data_dir("sf0.001"), data_dir("odd")
+    out = str(tmp_path / "ingest")
+    links = jobs.ingest_pagelinks_dump(spark, small, out).count()
+    assert jobs.ingest_pagelinks_dump(spark, small, out, resume=True).count() == links
+    for again in (False, True):
+        with pytest.raises(FileExistsError):
+            jobs.ingest_pagelinks_dump(spark, other, out, resume=again)
+    merged = str(tmp_path / "merged")
+    jobs.upsert_pagelinks_snapshot(spark, small, merged)
+    with pytest.raises(FileExistsError):
+        jobs.upsert_pagelinks_snapshot(spark, other, merged)
+
+
+def test_scans_read_the_test_tier(spark, tmp_path):
+    root = str(tmp_path)
+    with pytest.raises(Exception):
+        jobs.scan_history(spark, root, "test").count()
+    built = jobs.build_history_test_tier(spark, data_dir("sf0.001"), 3, root)
+    assert_same_rows(jobs.scan_history(spark, root, "test").collect(), built.collect())
+    built = jobs.build_links_test_tier(spark, data_dir("sf0.001"), 1, root)
+    assert_same_rows(jobs.scan_pagelinks(spark, root, "test").collect(), built.collect())
+
+
 def test_history_merge_replaces_pages_by_id_and_is_idempotent(spark):
     folder = data_dir("sf0.01")
     master = spark.read.parquet(f"{folder}/wiki_history.parquet")

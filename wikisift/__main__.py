@@ -44,6 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     ln.add_argument("--lossless", action="store_true")
     ln.add_argument("--format", **fmt)
 
+    for ingest_command in (h, ln):
+        ingest_command.add_argument("--resume", action="store_true",
+                                    help="go on with a stopped ingest of the same files into the full tier")
+
     e = sub.add_parser("find-experts", help="top human contributors around a subject")
     e.add_argument("title")
     e.add_argument("lake")
@@ -81,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"wrote {path}")
         else:
             paths = ingest.ingest_history(chunks, f"{args.lake.rstrip('/')}/full", args.format,
-                                          args.records_per_file, resume=True)
+                                          args.records_per_file, args.resume)
             print(f"wrote {paths['history']} (bad chunks in {paths['quarantine']})")
     elif args.command == "ingest-links":
         lines = pagelinks_dump.read_pagelinks_sql_files(spark, args.dump)
@@ -91,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"wrote {path}")
         else:
             paths = ingest.ingest_pagelinks(lines, f"{args.lake.rstrip('/')}/full", args.lossless,
-                                            args.format, args.records_per_file, resume=True)
+                                            args.format, args.records_per_file, args.resume)
             print(f"wrote {paths['pagelinks']} (bad statements in {paths['quarantine']})")
     elif args.command == "find-experts":
         hist = lake.scan_history(spark, args.lake, args.tier, args.format)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import contributor_kind, is_human, is_human_name
 from wikisift.functions.timefmt import month_of
-from wikisift.operators.revisions import article_pages
+from wikisift.operators.revisions import article_pages, with_revision_fields
 
 
 def revision_leaves(history: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def page_activity_summary(history: DataFrame) -> DataFrame:
     and last edit time, and the size after the latest revision (largest
     timestamp, then largest r_id). Array functions on the page row; the
     narrow result is folded per h_id."""
+    history = with_revision_fields(history, "r_id", "r_timestamp", "r_contributor", "r_text")
     revs = F.col("h_revisions")
     human = F.filter(revs, lambda r: is_human(r["r_contributor"]["r_username"],
                                               r["r_contributor"]["r_contributor_id"]))
@@ -80,6 +81,7 @@ def page_activity_summary(history: DataFrame) -> DataFrame:
 def latest_revision_per_page(history: DataFrame) -> DataFrame:
     """(h_id, r_id, r_timestamp, contributor, r_text_bytes) of each page's
     revision with the largest timestamp, then largest r_id."""
+    history = with_revision_fields(history, "r_id", "r_timestamp", "r_contributor", "r_text")
     latest = F.array_max(F.transform("h_revisions", lambda r: F.struct(
         r["r_timestamp"].alias("ts"), r["r_id"].alias("id"),
         r["r_contributor"]["r_username"].alias("u"), r["r_text"]["r_text_bytes"].alias("b"))))

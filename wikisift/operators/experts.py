@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from wikisift.config import ensure_checkpoint_dir
 from wikisift.functions.contributors import is_human
 from wikisift.functions.timefmt import month_index
 from wikisift.functions.titles import normalize_subject, upper_first
@@ -91,10 +92,13 @@ def global_row_number(df: DataFrame, order: list, name: str = "rank") -> DataFra
     """df with a 1-based position in the total order `order`, computed
     without gathering the rows in one task: rows are range-partitioned by
     the order, numbered within their partition, and shifted by the number of
-    rows in earlier partitions (a table of one row per partition)."""
+    rows in earlier partitions (a table of one row per partition). Both come
+    from one checkpointed copy: ranges are drawn from a sample, so a second
+    shuffle could cut them elsewhere."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))

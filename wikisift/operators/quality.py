@@ -10,15 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from wikisift.operators.revisions import with_revision_fields
+
 
 def _previous(revs: Column, i: Column) -> Column:
     """Revision stored just before 0-based position i (caller ensures i > 0)."""
     return F.get(revs, i - 1)
 
 
-def _findings(history: DataFrame, build) -> DataFrame:
-    """Explode the per-page array of findings built by build(revs) and fold copies."""
-    rows = history.select("h_id", F.explode(build(F.col("h_revisions"))).alias("f"))
+def _findings(history: DataFrame, build, *fields: str) -> DataFrame:
+    """Explode the per-page array of findings built by build(revs), which reads
+    these fields of the revisions, and fold copies."""
+    rows = with_revision_fields(history, *fields).select("h_id", F.explode(build(F.col("h_revisions"))).alias("f"))
     return rows.select("h_id", "f.*").dropDuplicates(["h_id", "r_id"])
 
 
@@ -33,7 +36,7 @@ def revision_size_delta(history: DataFrame) -> DataFrame:
             return F.struct(r["r_id"].alias("r_id"), r["r_contributor"]["r_username"].alias("contributor"),
                             delta.cast("bigint").alias("delta"))
         return F.transform(revs, one)
-    return _findings(history, build)
+    return _findings(history, build, "r_id", "r_contributor", "r_text")
 
 
 def broken_parent_chains(history: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def broken_parent_chains(history: DataFrame) -> DataFrame:
         tagged = F.transform(revs, one)
         return F.filter(tagged, lambda t: t["expected_parent"].isNotNull()
                         & ~t["r_parent_id"].eqNullSafe(t["expected_parent"]))
-    return _findings(history, build)
+    return _findings(history, build, "r_id", "r_parent_id")
 
 
 def out_of_order_revisions(history: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def out_of_order_revisions(history: DataFrame) -> DataFrame:
     page. Revisions are unnested with their position, partitioned by page
     once, copies folded inside that partitioning, and the window reuses it."""
     from pyspark.sql import Window
-    exploded = history.select("h_id", F.posexplode("h_revisions").alias("pos", "r")).select(
+    exploded = with_revision_fields(history, "r_id", "r_timestamp").select("h_id", F.posexplode("h_revisions").alias("pos", "r")).select(
         "h_id", "pos", F.col("r.r_id").alias("r_id"), F.col("r.r_timestamp").alias("r_timestamp"))
     one_copy = exploded.repartition("h_id").dropDuplicates(["h_id", "pos"])
     w = Window.partitionBy("h_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +84,7 @@ def identity_reverts(history: DataFrame) -> DataFrame:
             r["r_sha1"].alias("s"), i.alias("pos"), r["r_id"].alias("r_id"),
             r["r_contributor"]["r_username"].alias("contributor"))),
         lambda t: t["s"].isNotNull())
-    sorted_rows = history.select("h_id", F.array_sort(keyed).alias("ordered"))
+    sorted_rows = with_revision_fields(history, "r_id", "r_contributor", "r_sha1").select("h_id", F.array_sort(keyed).alias("ordered"))
     ordered = F.col("ordered")
 
     def one(t, k):

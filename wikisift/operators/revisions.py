@@ -37,24 +37,11 @@ def flat_history(history: DataFrame) -> DataFrame:
     ).select(*FLAT_HISTORY_COLUMNS)
 
 
-def nest_flat_history(flat: DataFrame) -> DataFrame:
-    """Inverse of flat_history for one copy of each page: rebuild the nested
-    row from flat rows, revisions in r_pos order. Groups by page, so the rows
-    of one page meet in one task (a page is one row of the table anyway)."""
-    rev = F.struct(
-        F.col("r_pos"),
-        F.struct(
-            F.col("r_id"), F.col("r_parent_id"), F.col("r_timestamp"),
-            F.struct(F.col("r_username"), F.col("r_contributor_id"),
-                     F.col("r_contributor_ip")).alias("r_contributor"),
-            F.col("r_minor"), F.col("r_comment"), F.col("r_model"), F.col("r_format"),
-            F.struct(F.col("r_text_id"), F.col("r_text_bytes")).alias("r_text"),
-            F.col("r_sha1")).alias("rev"))
-    grouped = flat.groupBy("h_id", "h_title", "h_namespace").agg(
-        F.array_sort(F.collect_list(F.when(F.col("r_pos") > 0, rev))).alias("revs"))
-    return grouped.select(
-        "h_title", "h_namespace", "h_id",
-        F.transform("revs", lambda x: x["rev"]).alias("h_revisions"))
+def with_revision_fields(history: DataFrame, *fields: str) -> DataFrame:
+    """history with only these fields in its revisions, so that a scan leaves
+    the others (comments, hashes) unread even where whole revisions are used."""
+    return history.withColumn("h_revisions", F.arrays_zip(
+        *[F.col(f"h_revisions.{f}").alias(f) for f in fields]))
 
 
 def article_pages(history: DataFrame) -> DataFrame:
@@ -101,13 +88,6 @@ def human_revisions(pages: DataFrame) -> DataFrame:
         "page_id", "page_title", "contributor")
 
 
-def one_copy_per_page(history: DataFrame) -> DataFrame:
-    """One stored row per h_id. Rows equal in h_id are identical copies, so
-    any of them will do. Shuffles whole page rows: prefer reducing each row
-    to narrow per-page values first and de-duplicating those."""
-    return history.dropDuplicates(["h_id"])
-
-
 def revision_count(history: DataFrame) -> DataFrame:
     """(h_id, n_revisions): size of each page's revision list, all
     contributors included, one row per distinct h_id. The size is taken per

@@ -5,7 +5,8 @@ a quarantine of the inputs that could not be read, keyed by their chunk or
 line number. Both are written through lake.write_table, so each appears
 whole or not at all. Run again with resume=True after a stop: tables that
 were completed are kept as they are and only the missing ones are written,
-so nothing is lost or written twice.
+so nothing is lost or written twice. The tables of other dump files are never
+taken for those of this one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def ingest_history(chunks: DataFrame, out: str, fmt: str = "parquet",
     writes, and a lost executor's share is recomputed from the chunks."""
     spark = chunks.sparkSession
     hist_path, bad_path = f"{out}/history", f"{out}/history_quarantine"
+    lake.claim(chunks, out, "history", resume)
     todo_hist = not (resume and lake.path_exists(spark, hist_path))
     todo_bad = not (resume and lake.path_exists(spark, bad_path))
     parsed = history_dump.parse_chunks(chunks).persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,6 +50,7 @@ def ingest_pagelinks(lines: DataFrame, out: str, lossless: bool = False, fmt: st
     statements with invalid bytes or a malformed body)."""
     spark = lines.sparkSession
     links_path, bad_path = f"{out}/pagelinks", f"{out}/pagelinks_quarantine"
+    lake.claim(lines, out, "pagelinks", resume)
     if not (resume and lake.path_exists(spark, bad_path)):
         lake.write_table(pagelinks_dump.invalid_link_statements(lines), bad_path, "parquet", None,
                          records_per_file)

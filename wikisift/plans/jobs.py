@@ -51,23 +51,24 @@ def _links(spark, data_dir):
 # ------------------------------------------------------------------ ingest
 
 def ingest_history_dump(spark: SparkSession, data_dir: str, out: str | None = None,
-                        records_per_file: int = lake.DEFAULT_RECORDS_PER_FILE) -> DataFrame:
+                        records_per_file: int = lake.DEFAULT_RECORDS_PER_FILE, resume: bool = False) -> DataFrame:
     """Parse history_xml into a nested master history table (and a quarantine
-    of bad chunks); return its rows flat, one per revision."""
+    of bad chunks); return its rows flat, one per revision. An existing table
+    in out is an error; resume goes on with a stopped ingest of the same files."""
     out = out or fresh_path(spark, "ingest-history")
     paths = ingest.ingest_history(catalog.history_xml(spark, data_dir), out,
-                                  records_per_file=records_per_file, resume=True)
+                                  records_per_file=records_per_file, resume=resume)
     return revisions.flat_history(lake.scan_history_path(spark, paths["history"]))
 
 
 def ingest_pagelinks_dump(spark: SparkSession, data_dir: str, out: str | None = None,
                           lossless: bool = False,
-                          records_per_file: int = lake.DEFAULT_RECORDS_PER_FILE) -> DataFrame:
+                          records_per_file: int = lake.DEFAULT_RECORDS_PER_FILE, resume: bool = False) -> DataFrame:
     """Parse links_sql into the master link table (and a quarantine of bad
-    statements); return the stored links."""
+    statements); return the stored links. For resume see ingest_history_dump."""
     out = out or fresh_path(spark, "ingest-pagelinks")
     paths = ingest.ingest_pagelinks(catalog.links_sql(spark, data_dir), out, lossless=lossless,
-                                    records_per_file=records_per_file, resume=True)
+                                    records_per_file=records_per_file, resume=resume)
     return lake.scan_pagelinks_path(spark, paths["pagelinks"])
 
 
@@ -95,23 +96,23 @@ def build_links_test_tier(spark: SparkSession, data_dir: str, n: int = DEFAULT_L
 
 def upsert_history_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the dump's pages into the master history by page id, write the
-    merged table to a new folder, and return its rows flat."""
+    merged table to a new folder (an existing one is an error), and return its
+    rows flat."""
     out = out or fresh_path(spark, "history-merged")
     dump = history_dump.read_history_dump(catalog.history_xml(spark, data_dir))
     merged = snapshots.merge_history(_hist(spark, data_dir), dump)
-    if not lake.path_exists(spark, out):
-        lake.write_history(merged, out)
+    lake.write_history(merged, out)
     return revisions.flat_history(lake.scan_history_path(spark, out))
 
 
 def upsert_pagelinks_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Replace the master links of every source page found in the link dump,
-    write the merged table to a new folder and return it."""
+    write the merged table to a new folder (an existing one is an error) and
+    return it."""
     out = out or fresh_path(spark, "pagelinks-merged")
     dump = pagelinks_dump.read_pagelinks_dump(catalog.links_sql(spark, data_dir))
     merged = snapshots.merge_pagelinks(_links(spark, data_dir), dump)
-    if not lake.path_exists(spark, out):
-        lake.write_pagelinks(merged, out)
+    lake.write_pagelinks(merged, out)
     return lake.scan_pagelinks_path(spark, out)
 
 
@@ -150,14 +151,17 @@ def stream_contributor_counts(spark: SparkSession, data_dir: str, out: str | Non
 # ------------------------------------------------------------- scans, views
 
 def scan_history(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
-    """The stored history table, schema-checked, rows flat."""
-    lake.check_tier(tier)
+    """The stored history table, schema-checked, rows flat. The test tier is
+    the one that build_history_test_tier writes with data_dir as its root."""
+    if lake.check_tier(tier) == "test":
+        return revisions.flat_history(lake.scan_history(spark, data_dir, tier))
     return revisions.flat_history(lake.validated(_hist(spark, data_dir), HISTORY, "history"))
 
 
 def scan_pagelinks(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
-    """The stored link table, schema-checked."""
-    lake.check_tier(tier)
+    """The stored link table, schema-checked; for the test tier see scan_history."""
+    if lake.check_tier(tier) == "test":
+        return lake.scan_pagelinks(spark, data_dir, tier)
     return lake.validated(_links(spark, data_dir), PAGELINKS, "pagelinks")
 
 

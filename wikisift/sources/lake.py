@@ -11,6 +11,7 @@ and a stopped job leaves no half-written table behind.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -64,6 +65,28 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def claim(source: DataFrame, out: str, table: str, resume: bool) -> None:
+    """Reserve <out>/<table> for rows of the files behind source, known by their
+    names, sizes and times. A reserved table is an error, unless resume is set
+    and the files are the same. Readers skip the mark, an empty file."""
+    spark = source.sparkSession
+    fs, folder, jvm = _fs(spark, out)
+    files = []
+    for name in sorted(source.inputFiles()):
+        own, path, _ = _fs(spark, name)
+        status = own.getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    mark = f"_{table}-source-{hashlib.sha256(repr(files).encode()).hexdigest()[:16]}"
+    found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    marks = [name for name in found if name.startswith(f"_{table}-source-")]
+    if marks and not resume or table in found and not marks:
+        raise FileExistsError(f"{out}/{table} exists or was begun; resume goes on with an ingest of the same files")
+    if marks and marks != [mark]:
+        raise FileExistsError(f"{out}/{table} holds rows of other files")
+    if not marks:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{out}/{mark}")).close()
+
+
 def _writer(df: DataFrame, fmt: str, avro_schema: str | None, records_per_file: int,
             partition_by: str | None = None):
     w = df.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file)
