@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.functions.contributors import contributor_kind, is_human, is_human_name
 from wikisift.functions.timefmt import month_of
-from wikisift.operators.revisions import article_pages, with_revision_fields
+from wikisift.operators.hubs import join_in_cells
+from wikisift.operators.revisions import article_pages, page_copies, with_revision_fields
 
 
 def revision_leaves(history: DataFrame) -> DataFrame:
@@ -32,22 +33,16 @@ def revision_leaves(history: DataFrame) -> DataFrame:
         F.col("z.r_text_bytes").alias("r_text_bytes"))
 
 
-def distinct_revisions(history: DataFrame) -> DataFrame:
-    """revision_leaves with each (h_id, r_id) once (copies of a page fold)."""
-    return revision_leaves(history).dropDuplicates(["h_id", "r_id"])
-
-
 def contributor_summary(history: DataFrame) -> DataFrame:
     """(contributor, n_revisions, n_pages, first_ts, last_ts, is_human) per
     name, all namespaces, each (h_id, r_id) once.
 
-    Revisions are first folded per (name, page) — partitioned by both, so a
-    name holding a third of all edits still spreads over many tasks — then
-    rolled up per name with map-side partial sums."""
-    revs = distinct_revisions(history)
-    per_page = revs.groupBy("r_username", "h_id").agg(
+    Revisions are first counted per (page, name), which the page's own task
+    does before anything moves, then divided by the page's copies and rolled
+    up per name with map-side partial sums."""
+    per_page = revision_leaves(history).groupBy("h_id", "r_username").agg(
         F.count(F.lit(1)).alias("n"), F.min("r_timestamp").alias("lo"),
-        F.max("r_timestamp").alias("hi"))
+        F.max("r_timestamp").alias("hi")).join(page_copies(history), "h_id").withColumn("n", F.expr("n div copies"))
     return per_page.groupBy(F.col("r_username").alias("contributor")).agg(
         F.sum("n").cast("bigint").alias("n_revisions"),
         F.count(F.lit(1)).alias("n_pages"),
@@ -93,12 +88,13 @@ def latest_revision_per_page(history: DataFrame) -> DataFrame:
 
 def monthly_edit_counts(history: DataFrame) -> DataFrame:
     """(month, kind, n_revisions): revisions per UTC month and kind of
-    contributor (human, bot, anonymous, other), each (h_id, r_id) once."""
-    revs = distinct_revisions(history)
-    return revs.groupBy(
-        month_of("r_timestamp").alias("month"),
+    contributor (human, bot, anonymous, other), each (h_id, r_id) once.
+    Counted per page first, then divided by the page's copies."""
+    per_page = revision_leaves(history).groupBy(
+        "h_id", month_of("r_timestamp").alias("month"),
         contributor_kind("r_username", "r_contributor_id", "r_contributor_ip").alias("kind"),
-    ).agg(F.count(F.lit(1)).alias("n_revisions"))
+    ).agg(F.count(F.lit(1)).alias("n")).join(page_copies(history), "h_id")
+    return per_page.groupBy("month", "kind").agg(F.sum(F.expr("n div copies")).alias("n_revisions"))
 
 
 def newcomers_by_month(history: DataFrame) -> DataFrame:
@@ -133,19 +129,13 @@ def editor_pages(history: DataFrame) -> DataFrame:
     return revs.select(F.col("r_username").alias("name"), F.col("h_id").alias("page_id")).distinct()
 
 
-def _salted_pairs(entries: DataFrame, salts: int = 8) -> DataFrame:
-    """(name_a, name_b) for every two names listed under the same page_id,
-    name_a < name_b, once per shared page. Both sides are spread over
-    salts x salts buckets per page, so the pairs of one page are produced by
-    up to salts^2 tasks rather than one."""
-    bucket = F.pmod(F.xxhash64("name"), F.lit(salts))
-    every = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    left = entries.select(F.col("name").alias("name_a"), "page_id", bucket.alias("sa"), every.alias("sb"))
-    right = entries.select(F.col("name").alias("name_b"), F.col("page_id").alias("p2"),
-                           every.alias("sa2"), bucket.alias("sb2"))
-    joined = left.join(right, (left["page_id"] == right["p2"]) & (left["sa"] == right["sa2"])
-                       & (left["sb"] == right["sb2"]))
-    return joined.where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "page_id")
+def _names_that_meet(entries: DataFrame) -> DataFrame:
+    """(name_a, name_b, page_id) for every two names listed under the same
+    page_id, name_a < name_b. The pairs of a hub page are made by many tasks."""
+    left = entries.select(F.col("name").alias("name_a"), "page_id")
+    right = entries.select(F.col("name").alias("name_b"), "page_id")
+    return join_in_cells(left, right, ["page_id"], "name_a", "name_b") \
+        .where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b", "page_id")
 
 
 def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
@@ -163,14 +153,14 @@ def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
     |suf(a) & pages(b)|, where the suffixes hold min_shared - 1 pages each."""
     pairs = editor_pages(history)
     if min_shared <= 1:
-        return _salted_pairs(pairs).groupBy("name_a", "name_b") \
+        return _names_that_meet(pairs).groupBy("name_a", "name_b") \
             .agg(F.count(F.lit(1)).alias("n_shared"))
     popularity = pairs.groupBy("page_id").agg(F.count(F.lit(1)).alias("editors"))
     w = Window.partitionBy("name").orderBy(F.desc("editors"), F.desc("page_id"))
     suffix = pairs.join(popularity, "page_id").withColumn("k", F.row_number().over(w)) \
         .where(F.col("k") <= min_shared - 1).select("name", "page_id")
     prefix = pairs.join(suffix, ["name", "page_id"], "left_anti")
-    in_prefixes = _salted_pairs(prefix).groupBy("name_a", "name_b") \
+    in_prefixes = _names_that_meet(prefix).groupBy("name_a", "name_b") \
         .agg(F.count(F.lit(1)).alias("n_pre"))
     cand = in_prefixes.select("name_a", "name_b")
     pre_a = prefix.select(F.col("name").alias("name_a"), "page_id")

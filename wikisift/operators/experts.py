@@ -7,13 +7,13 @@ Two plan shapes share the same semantics:
   is broadcast; the link table is filtered to the subject's title and id
   and the neighbourhood's pages are picked before any revision is
   exploded, so only a handful of page rows are ever unnested.
-* many subjects at once (experts_for_subjects): every subject's
+* many subjects at once (experts_for_requests): every subject's
   neighbourhood is a set of (subject, page) pairs built from the link
   table; per-page contributor counts are pre-aggregated once and joined to
   the pairs, then summed per (subject, contributor). A hub page sits in
-  many neighbourhoods: its pairs are split across tasks by adaptive skew
-  handling, and the top-k per subject is a window limit that prunes before
-  its shuffle.
+  many neighbourhoods and has many editors: that product is split over
+  tasks (see hubs), and the top-k per subject is a window limit that
+  prunes before its shuffle.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from wikisift.config import ensure_checkpoint_dir
 from wikisift.functions.contributors import is_human
 from wikisift.functions.timefmt import month_index
 from wikisift.functions.titles import normalize_subject, upper_first
+from wikisift.operators.hubs import join_in_cells
 from wikisift.operators.links import (
-    article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links)
+    article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links,
+    title_to_page)
 from wikisift.operators.revisions import (
-    ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions)
+    ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions, page_copies)
 
 
 def find_subject(history: DataFrame, title: str) -> DataFrame:
@@ -134,19 +136,18 @@ def subject_ranking(history: DataFrame, links: DataFrame, title: str) -> DataFra
 
 # ---------------------------------------------------------------- many subjects
 
-def page_contributor_counts(history: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """(page_id, contributor, n): human revisions per article id and name,
-    over every stored row (a repeated row counts again). Pre-aggregated so
-    later joins carry one row per (page, name), not one per revision.
+def page_contributor_counts(stored: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """(page_id, contributor, n): human revisions per page and name, over every
+    stored row given (a repeated row counts again). Pre-aggregated so later
+    joins carry one row per (page, name), not one per revision.
 
-    pages, when given, is a (page_id) frame: only those articles are
-    unnested (a semi-join on the narrow id set, broadcast by adaptive
-    execution when it measures it small)."""
-    arts = article_pages(history)
+    pages, when given, is a (page_id) frame: only those pages are unnested (a
+    semi-join on the narrow id set, broadcast by adaptive execution when it
+    measures it small)."""
     if pages is not None:
         ids = pages.select("page_id").distinct()
-        arts = arts.join(ids, arts["h_id"] == ids["page_id"], "left_semi")
-    revs = human_revisions(arts)
+        stored = stored.join(ids, stored["h_id"] == ids["page_id"], "left_semi")
+    revs = human_revisions(stored)
     return revs.groupBy("page_id", "contributor").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -184,19 +185,11 @@ def top_k_per_key(counts: DataFrame, key: str, k: int) -> DataFrame:
         .where(F.col("rank") <= k).select(key, "rank", "contributeur", "quantite")
 
 
-def experts_for_subjects(history: DataFrame, links: DataFrame, subjects: DataFrame,
-                         k: int = 3, only_neighbourhood_pages: bool = True) -> DataFrame:
-    """(subject_key, rank, contributeur, quantite) for many subjects at once.
-
-    subjects: (subject_key, subject_title) with titles already normalised.
-    Equivalent to running find_experts once per subject. With
-    only_neighbourhood_pages, revision lists are unnested only for pages in
-    some neighbourhood (worth it when the subjects cover a small part of the
-    wiki; turn it off when every article is a subject)."""
-    resolved = resolve_subjects(history, subjects)
-    pairs = neighbourhood_pairs(history, links, resolved)
-    per_page = page_contributor_counts(history, pairs if only_neighbourhood_pages else None)
-    joined = pairs.join(per_page, "page_id")
+def experts_on_pages(pairs: DataFrame, per_page: DataFrame, k: int) -> DataFrame:
+    """(subject_key, rank, contributeur, quantite): the first k names of each
+    subject by their revisions on all of its pages.
+    pairs: (subject_key, page_id); per_page: (page_id, contributor, n)."""
+    joined = join_in_cells(pairs, per_page, ["page_id"], "subject_key", "contributor")
     counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
         .agg(F.sum("n").cast("bigint").alias("quantite"))
     return top_k_per_key(counts, "subject_key", k)
@@ -205,12 +198,24 @@ def experts_for_subjects(history: DataFrame, links: DataFrame, subjects: DataFra
 def experts_all_articles(history: DataFrame, links: DataFrame, k: int = 3) -> DataFrame:
     """(subject_id, rank, contributeur, quantite): every distinct article
     title as subject, subject_id its smallest h_id."""
-    subjects = article_pages(history).select(
-        F.col("h_title").alias("subject_key"), F.col("h_title").alias("subject_title")).distinct()
-    resolved_ids = article_pages(history).groupBy(F.col("h_title").alias("subject_key")) \
-        .agg(F.min("h_id").alias("subject_id"))
-    top = experts_for_subjects(history, links, subjects, k, only_neighbourhood_pages=False)
-    return top.join(resolved_ids, "subject_key").select("subject_id", "rank", "contributeur", "quantite")
+    subjects = title_to_page(history).select(
+        F.col("page_id").alias("subject_key"), F.col("page_id").alias("pid"), F.col("h_title").alias("ptitle"))
+    top = experts_on_pages(neighbourhood_pairs(history, links, subjects),
+                           page_contributor_counts(article_pages(history)), k)
+    return top.withColumnRenamed("subject_key", "subject_id")
+
+
+def experts_for_requests(history: DataFrame, links: DataFrame, asked: DataFrame, k: int = 3) -> DataFrame:
+    """(request_id, rank, page_id, contributeur, quantite) for each row
+    (request_id, page_id, page_title) of asked: what find_experts gives for that
+    article. Each article is searched once, however many requests lead to it, and
+    revision lists are unnested only for pages in some neighbourhood."""
+    subjects = asked.select(F.col("page_id").alias("subject_key"), F.col("page_id").alias("pid"),
+                            F.col("page_title").alias("ptitle")).distinct()
+    pairs = neighbourhood_pairs(history, links, subjects)
+    top = experts_on_pages(pairs, page_contributor_counts(article_pages(history), pairs), k)
+    return asked.join(top, asked["page_id"] == top["subject_key"]) \
+        .select("request_id", "rank", "page_id", "contributeur", "quantite")
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:
@@ -223,12 +228,9 @@ def find_experts_batch(history: DataFrame, links: DataFrame, requests: DataFrame
     """(request_id, rank, contributeur, quantite): the expert search for every
     request. Each distinct subject is searched once, then fanned back out to
     its requests, so a hub asked a thousand times costs one search."""
-    reqs = normalized_requests(requests)
-    subjects = reqs.select(F.col("subject").alias("subject_key"),
-                           F.col("subject").alias("subject_title")).distinct()
-    top = experts_for_subjects(history, links, subjects, k)
-    return reqs.join(top, reqs["subject"] == top["subject_key"]) \
-        .select("request_id", "rank", "contributeur", "quantite")
+    ids = title_to_page(history).withColumnRenamed("h_title", "page_title")
+    asked = normalized_requests(requests).join(ids, F.col("subject") == F.col("page_title"))
+    return experts_for_requests(history, links, asked, k).drop("page_id")
 
 
 def page_month_contributor_counts(history: DataFrame, pages: DataFrame) -> DataFrame:
@@ -276,7 +278,7 @@ def recent_experts_batch(history: DataFrame, links: DataFrame, requests: DataFra
     req_month = F.col("subject_key.req_month")
     windows = pairs.select("subject_key", "page_id", F.explode(
         F.sequence(req_month - F.lit(months), req_month - F.lit(1))).alias("month"))
-    joined = windows.join(per_month, ["page_id", "month"])
+    joined = join_in_cells(windows, per_month, ["page_id", "month"], "subject_key", "contributor")
     counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
         .agg(F.sum("n").cast("bigint").alias("quantite"))
     top = top_k_per_key(counts, "subject_key", k)
@@ -357,12 +359,8 @@ def find_experts_batch_lenient(history: DataFrame, links: DataFrame, requests: D
     in lower case still finds its article. Requests that name an article
     exactly get the same answer as find_experts_batch."""
     reqs = normalized_requests(requests)
-    found = resolve_subjects_leniently(history, reqs)
-    subjects = found.select(F.col("subject").alias("subject_key"),
-                            F.col("page_title").alias("subject_title"))
-    top = experts_for_subjects(history, links, subjects, k)
-    return reqs.join(top, reqs["subject"] == top["subject_key"]) \
-        .select("request_id", "rank", "contributeur", "quantite")
+    asked = reqs.join(resolve_subjects_leniently(history, reqs), "subject")
+    return experts_for_requests(history, links, asked, k).drop("page_id")
 
 
 def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
@@ -378,8 +376,7 @@ def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
         .where(is_human("c.r_username", "c.r_contributor_id"))
     totals = human.groupBy("h_id", F.col("c.r_username").alias("contributeur")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    copies = arts.groupBy("h_id").agg(F.count(F.lit(1)).alias("copies"))
-    counts = totals.join(copies, "h_id").select(
+    counts = totals.join(page_copies(arts), "h_id").select(
         F.col("h_id").alias("page_id"), "contributeur",
         (F.col("n") / F.col("copies")).cast("bigint").alias("quantite"))
     return top_k_per_key(counts, "page_id", k)

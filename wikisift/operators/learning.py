@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from wikisift.functions.contributors import MISSING_ID, MISSING_NAME, is_human
 from wikisift.functions.timefmt import utc_date
 from wikisift.operators.activity import revision_leaves
-from wikisift.operators.quality import revision_size_delta
 from wikisift.operators.experts import global_row_number, neighbourhood_pairs
+from wikisift.operators.hubs import join_in_cells
 from wikisift.operators.revisions import article_pages
 
 ACCOUNT_FEATURES = [
@@ -32,17 +32,19 @@ def account_features(history: DataFrame) -> DataFrame:
 
     Every feature is an aggregate that combines map-side (counts, sums,
     sketches of distinct days and hours), so an account holding a third of
-    all edits never gathers its rows in one task. Size changes come from
-    revision_size_delta, computed inside each page row."""
+    all edits never gathers its rows in one task. Copies of a page are folded
+    while its revisions are still one row; of comments, only whether there is
+    one leaves the scan, of text sizes only their changes."""
+    sizes = F.col("h_revisions.r_text.r_text_bytes")
+    delta = F.transform(sizes, lambda size, i: F.when(
+        (i > 0) & (size != -911) & (F.get(sizes, i - 1) != -911), F.abs(size - F.get(sizes, i - 1))))
     z = F.arrays_zip(
-        F.col("h_revisions.r_id").alias("r_id"),
-        F.col("h_revisions.r_timestamp").alias("ts"),
-        F.col("h_revisions.r_contributor").alias("c"),
-        F.col("h_revisions.r_comment").alias("comment"))
-    revs = history.select("h_namespace", "h_id", F.explode(z).alias("z")).select(
-        "h_namespace", "h_id", F.col("z.r_id").alias("r_id"), F.col("z.ts").alias("ts"),
-        F.col("z.c.r_username").alias("name"), F.col("z.c.r_contributor_id").alias("cid"),
-        F.col("z.comment").alias("comment")).dropDuplicates(["h_id", "r_id"])
+        F.col("h_revisions.r_timestamp").alias("ts"), F.col("h_revisions.r_contributor").alias("c"),
+        F.transform("h_revisions.r_comment", lambda c: c.isNotNull()).alias("comment"), delta.alias("delta"))
+    revs = history.select("h_namespace", "h_id", z.alias("z")).dropDuplicates(["h_id"]) \
+        .select("h_namespace", "h_id", F.explode("z").alias("z")).select(
+        "h_namespace", "h_id", "z.ts", F.col("z.c.r_username").alias("name"),
+        F.col("z.c.r_contributor_id").alias("cid"), "z.comment", "z.delta")
     acct = revs.where((F.col("cid") != MISSING_ID) & (F.col("name") != MISSING_NAME))
     hour = F.floor(F.pmod(F.col("ts"), F.lit(86400)) / 3600)
     agg = acct.groupBy("name").agg(
@@ -52,11 +54,8 @@ def account_features(history: DataFrame) -> DataFrame:
         ((F.max("ts") - F.min("ts")) / 86400.0).alias("span_days"),
         F.avg((hour < 6).cast("double")).alias("night_share"),
         F.approx_count_distinct(hour).alias("hours"),
-        F.avg(F.col("comment").isNotNull().cast("double")).alias("comment_share"))
-    deltas = revision_size_delta(history).groupBy(F.col("contributor").alias("name")) \
-        .agg(F.avg(F.abs("delta")).alias("mean_abs_delta"))
-    both = agg.join(deltas, "name", "left")
-    return both.select(
+        F.avg(F.col("comment").cast("double")).alias("comment_share"), F.avg("delta").alias("mean_abs_delta"))
+    return agg.select(
         F.col("name").alias("contributor"),
         F.log1p("n").alias("log_revisions"), F.log1p("pages").alias("log_pages"),
         (F.col("n") / F.col("pages")).alias("revisions_per_page"), "article_share",
@@ -73,21 +72,27 @@ def bot_account_classifier(history: DataFrame, test_share: float = 0.25, seed: i
     """(contributor, label, p_bot, predicted, is_test): a logistic regression
     on behaviour features, trained on accounts the name rule labels, with a
     held-out share of accounts (chosen by a hash of the name) for measuring
-    accuracy. The regularisation strength is chosen by 3-fold
-    cross-validation on the training accounts only. Accounts predicted as
+    it. Bots are few, so both labels weigh the same in training, and the
+    regularisation strength is the one with the largest area under the
+    precision-recall curve in 3-fold cross-validation on the training
+    accounts. p_bot is therefore a ranking, not a frequency. Accounts predicted as
     bots despite a human-looking name are the ones the name rule misses."""
     feats = account_features(history).na.fill(0.0, ACCOUNT_FEATURES)
     feats = feats.withColumn("is_test", F.pmod(F.xxhash64("contributor", F.lit(seed)), F.lit(1000))
                              < F.lit(int(test_share * 1000)))
     train = feats.where(~F.col("is_test"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
+    sums = train.agg(F.count(F.lit(1)), F.sum("label")).first()
+    bots = min(max(sums[1] or 0.0, 1.0), max(sums[0] - 1.0, 1.0))
+    train = train.withColumn("weight", F.when(F.col("label") == 1, sums[0] / (2 * bots))
+                             .otherwise(sums[0] / (2 * max(sums[0] - bots, 1.0))))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=ACCOUNT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         lr,
     ])
     grid = ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1, 1.0]).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=3, seed=seed, parallelism=4)
     model = cv.fit(train).bestModel
@@ -141,13 +146,16 @@ def expert_recommender(history: DataFrame, links: DataFrame, k: int = 3, rank: i
     resolved = thin.join(titles, thin["pid"] == titles["h_id"]).select("subject_key", "pid", "ptitle")
     nb = neighbourhood_pairs(history, links, resolved)
     # article factors: its own, else the mean over its linked neighbours
+    own = ifac.select(F.col("page_id").alias("subject_key"), F.col("itf").alias("own"))
     nb_fac = nb.join(ifac, "page_id").select("subject_key", "itf")
-    mean_fac = nb_fac.select("subject_key", F.posexplode("itf").alias("d", "v")) \
+    subject_fac = nb_fac.select("subject_key", F.posexplode("itf").alias("d", "v")) \
         .groupBy("subject_key", "d").agg(F.avg("v").alias("v")) \
         .groupBy("subject_key").agg(F.array_sort(F.collect_list(F.struct("d", "v"))).alias("dv")) \
-        .select("subject_key", F.transform("dv", lambda x: x["v"]).alias("sf"))
-    cands = nb.join(counts.select("page_id", "name"), "page_id").select("subject_key", "name").distinct()
-    scored = cands.join(mean_fac, "subject_key").join(ufac, "name").select(
+        .join(own, "subject_key", "left") \
+        .select("subject_key", F.coalesce("own", F.transform("dv", lambda x: x["v"].cast("float"))).alias("sf"))
+    cands = join_in_cells(nb, counts.select("page_id", "name"), ["page_id"], "subject_key", "name") \
+        .select("subject_key", "name").distinct()
+    scored = cands.join(subject_fac, "subject_key").join(ufac, "name").select(
         "subject_key", "name",
         F.aggregate(F.zip_with("sf", "uf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
         .alias("score"))

@@ -100,10 +100,14 @@ def wanted_pages(history: DataFrame, links: DataFrame) -> DataFrame:
 
 def orphan_articles(history: DataFrame, links: DataFrame) -> DataFrame:
     """(h_id, h_title) of articles no other page reaches by an article link.
-    A self-link does not count; a source missing from the history does."""
-    reached = article_links(links).select("pl_from", "pl_title").distinct()
+    A self-link does not count; a source missing from the history does.
+
+    Some source differs from the article exactly if the smallest or the largest
+    one does, so a hub title meets the pages as one row."""
+    reached = article_links(links).groupBy("pl_title").agg(F.min("pl_from").alias("low"), F.max("pl_from").alias("high"))
     pages = article_pages(history).select("h_id", "h_title").distinct()
-    cond = (pages["h_title"] == reached["pl_title"]) & (pages["h_id"] != reached["pl_from"])
+    cond = (pages["h_title"] == reached["pl_title"]) \
+        & ((pages["h_id"] != reached["low"]) | (pages["h_id"] != reached["high"]))
     return pages.join(reached, cond, "left_anti")
 
 

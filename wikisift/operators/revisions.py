@@ -44,6 +44,12 @@ def with_revision_fields(history: DataFrame, *fields: str) -> DataFrame:
         *[F.col(f"h_revisions.{f}").alias(f) for f in fields]))
 
 
+def page_copies(history: DataFrame) -> DataFrame:
+    """(h_id, copies): how often each page is stored. Copies are identical, so
+    sums over all rows of a page are this many times those of one."""
+    return history.groupBy("h_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
 def article_pages(history: DataFrame) -> DataFrame:
     """Stored page rows of namespace 0 (articles), repeats kept.
 

@@ -1,22 +1,23 @@
-"""Approximate answers with bounded memory: distinct counts, heavy hitters,
-quantiles and set similarity."""
+"""Distinct counts, heavy hitters, quantiles and set similarity in bounded memory.
+Where the exact answer costs no more than a sketch, it is given."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
 from wikisift.functions.contributors import is_human
-from wikisift.operators.activity import distinct_revisions, editor_pages, revision_leaves
+from wikisift.operators.activity import editor_pages, revision_leaves
 from wikisift.operators.revisions import article_pages
 
 
-def approx_distinct_editors(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(page_id, n_editors_est): HyperLogLog++ estimate of distinct human
-    names per article. Each task keeps one small sketch per page; repeated
-    rows cannot change a distinct count."""
-    revs = revision_leaves(article_pages(history)).where(is_human("r_username", "r_contributor_id"))
-    return revs.groupBy(F.col("h_id").alias("page_id")).agg(
-        F.approx_count_distinct("r_username", rsd).cast("double").alias("n_editors_est"))
+def approx_distinct_editors(history: DataFrame) -> DataFrame:
+    """(page_id, n_editors_est): the number of distinct human names per article,
+    for articles with any. A page's revisions all stand in its row, so names are
+    counted there exactly and only the numbers move, to fold copies."""
+    human = F.filter("h_revisions.r_contributor", lambda c: is_human(c["r_username"], c["r_contributor_id"]))
+    names = F.array_distinct(F.transform(human, lambda c: c["r_username"]))
+    return article_pages(history).select(F.col("h_id").alias("page_id"), F.size(names).cast("double").alias("n_editors_est")) \
+        .where("n_editors_est > 0").dropDuplicates(["page_id"])
 
 
 def approx_top_contributors(history: DataFrame, k: int = 20) -> DataFrame:
@@ -33,8 +34,10 @@ def approx_top_contributors(history: DataFrame, k: int = 20) -> DataFrame:
 def approx_revision_size_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """(h_namespace, p50, p90, p99) of revision sizes (-911 excluded), each
     (h_id, r_id) once. percentile_approx keeps a bounded summary per group
-    with rank error at most n/accuracy and returns sizes present in the data."""
-    revs = distinct_revisions(history).where(F.col("r_text_bytes") != -911)
+    with rank error at most n/accuracy and returns sizes present in the data.
+    Copies are folded on the pages' lists of sizes."""
+    sizes = history.select("h_namespace", "h_id", F.col("h_revisions.r_text.r_text_bytes").alias("sizes")).dropDuplicates(["h_id"])
+    revs = sizes.select("h_namespace", F.explode("sizes").alias("r_text_bytes")).where(F.col("r_text_bytes") != -911)
     q = F.percentile_approx("r_text_bytes", [0.5, 0.9, 0.99], accuracy)
     return revs.groupBy("h_namespace").agg(q.alias("q")).select(
         "h_namespace", F.col("q")[0].cast("bigint").alias("p50"),
