@@ -11,7 +11,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["wiki_history", "wiki_links", "history_xml", "links_sql", "expert_requests"]
+TABLES = ["wiki_history", "wiki_links", "history_xml", "links_sql", "expert_requests", "wiki_redirects",
+          "subject_requests"]
 
 
 def data_root() -> str:

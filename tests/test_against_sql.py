@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from wikisift.operators import activity, experts, links, quality, revisions
+from wikisift.operators import activity, experts, links, quality, redirects, revisions
 from wikisift.plans import jobs
 
 CASES = {
@@ -59,6 +59,12 @@ CASES = {
     "broken_parent_chains": (jobs.broken_parent_chains, quality.BROKEN_PARENT_CHAINS_SQL),
     "out_of_order_revisions": (jobs.out_of_order_revisions, quality.OUT_OF_ORDER_REVISIONS_SQL),
     "identity_reverts": (jobs.identity_reverts, quality.IDENTITY_REVERTS_SQL),
+    "namespace_subject_search": (jobs.namespace_subject_search, experts.EXPERTS_IN_ANY_NAMESPACE_SQL),
+    "subject_redirects": (jobs.subject_redirects, redirects.SUBJECT_REDIRECTS_SQL),
+    "redirect_free_links": (jobs.redirect_free_links, redirects.REDIRECT_FREE_LINKS_SQL),
+    "edit_sessions": (jobs.edit_sessions, activity.EDIT_SESSIONS_SQL),
+    "mutual_reverts": (jobs.mutual_reverts, quality.MUTUAL_REVERTS_SQL),
+    "related_articles": (jobs.related_articles, links.RELATED_ARTICLES_SQL),
 }
 
 ORDERED = {"preview_pages", "inspect_history", "find_experts", "top_contributors"}

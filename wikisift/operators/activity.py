@@ -105,6 +105,33 @@ def newcomers_by_month(history: DataFrame) -> DataFrame:
     return first.groupBy(month_of("ts").alias("month")).agg(F.count(F.lit(1)).alias("n_newcomers"))
 
 
+def edit_sessions(history: DataFrame, gap: int = 3600) -> DataFrame:
+    """(contributor, session_start, session_end, n_revisions, n_pages): each human
+    name's revisions over all pages in order of time, cut where more than gap
+    seconds pass between two.
+
+    Gaps are found within each name's days, and carried on from day to day in a
+    table of one row per name and day, so a name with a third of all edits is
+    spread over many tasks and a session may last any time."""
+    revs = revision_leaves(history).where(is_human("r_username", "r_contributor_id")) \
+        .groupBy("h_id", F.col("r_username").alias("contributor"), F.col("r_timestamp").alias("ts")) \
+        .agg(F.count(F.lit(1)).alias("n")).join(page_copies(history), "h_id") \
+        .select("contributor", "h_id", "ts", F.expr("n div copies").alias("n"), F.floor(F.col("ts") / 86400).alias("day"))
+    within = Window.partitionBy("contributor", "day").orderBy("ts")
+    revs = revs.withColumn("since", F.col("ts") - F.lag("ts").over(within)) \
+        .withColumn("start", F.max(F.when(F.col("since") > gap, F.col("ts"))).over(within))
+    days = revs.groupBy("contributor", "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.max("start").alias("latest"))
+    by_day = Window.partitionBy("contributor").orderBy("day")
+    before = F.lag("last").over(by_day)
+    opens = F.when(before.isNull() | (F.col("first") - before > gap), F.col("first"))
+    days = days.withColumn("opens", opens).select("contributor", "day", F.coalesce("opens", F.max(
+        F.greatest("opens", "latest")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))).alias("carried"))
+    return revs.join(days, ["contributor", "day"]).withColumn("session_start", F.coalesce("start", "carried")) \
+        .groupBy("contributor", "session_start", "h_id").agg(F.max("ts").alias("ts"), F.sum("n").alias("n")) \
+        .groupBy("contributor", "session_start").agg(
+            F.max("ts").alias("session_end"), F.sum("n").alias("n_revisions"), F.count(F.lit(1)).alias("n_pages"))
+
+
 def pages_by_namespace(history: DataFrame) -> DataFrame:
     """(h_namespace, n_pages, n_rows, n_revisions) per namespace; revisions
     are summed over distinct pages. Folded per page first (narrow rows)."""
@@ -243,6 +270,13 @@ DUPLICATE_PAGE_RECORDS_SQL = """
 SELECT h_id, min(h_title) AS h_title, count(*) AS n_rows FROM wiki_history
 GROUP BY h_id HAVING count(*) > 1"""
 
+EDIT_SESSIONS_SQL = f"""WITH {_PAGE_REVISIONS_CTE_SQL},
+timed AS (SELECT contributor, h_id, ts, r_id, ts - lag(ts) OVER (PARTITION BY contributor ORDER BY ts, h_id, r_id) AS since
+          FROM revs WHERE {_HUMAN_SQL}),
+numbered AS (SELECT *, count(*) FILTER (WHERE since > 3600) OVER (PARTITION BY contributor ORDER BY ts, h_id, r_id) AS nth FROM timed)
+SELECT contributor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_revisions, count(DISTINCT h_id) AS n_pages
+FROM numbered GROUP BY contributor, nth"""
+
 CO_EDITOR_PAIRS_SQL = f"""WITH
 revs AS (SELECT h_id AS page_id, rev.r_contributor.r_username AS contributor,
                 rev.r_contributor.r_contributor_id AS contributor_id

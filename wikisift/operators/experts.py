@@ -233,6 +233,42 @@ def find_experts_batch(history: DataFrame, links: DataFrame, requests: DataFrame
     return experts_for_requests(history, links, asked, k).drop("page_id")
 
 
+def experts_in_any_namespace(history: DataFrame, links: DataFrame, requests: DataFrame, k: int = 3) -> DataFrame:
+    """(request_id, rank, contributeur, quantite): the expert search for subjects of
+    any namespace, such as user and project pages: over the page itself and the
+    articles that link to it or that it links to. Links name a page outside the
+    article namespace without the prefix up to its first colon."""
+    pages = history.groupBy("h_title").agg(F.min_by(F.struct("h_id", "h_namespace"), "h_id").alias("p"))
+    asked = normalized_requests(requests).join(pages, F.col("subject") == F.col("h_title"))
+    bare = F.expr("CASE WHEN p.h_namespace = 0 OR instr(h_title, ':') = 0 THEN h_title"
+                  " ELSE substring(h_title, instr(h_title, ':') + 1) END")
+    subjects = asked.select(F.col("p.h_id").alias("subject_key"), F.col("p.h_namespace").alias("namespace"),
+                            bare.alias("link_title")).distinct()
+    ids = article_title_ids(history)
+    inbound = links.where("pl_from_namespace = 0").select("pl_from", "pl_namespace", "pl_title").distinct() \
+        .join(subjects, (F.col("pl_title") == F.col("link_title")) & (F.col("pl_namespace") == F.col("namespace"))) \
+        .join(ids.select("h_id").distinct(), F.col("pl_from") == F.col("h_id"), "left_semi") \
+        .select("subject_key", F.col("pl_from").alias("page_id"))
+    outbound = links.where("pl_namespace = 0").select("pl_from", "pl_from_namespace", "pl_title").distinct() \
+        .join(subjects, (F.col("pl_from") == F.col("subject_key")) & (F.col("pl_from_namespace") == F.col("namespace"))) \
+        .join(ids, F.col("pl_title") == F.col("h_title")).select("subject_key", F.col("h_id").alias("page_id"))
+    pairs = subjects.select("subject_key", F.col("subject_key").alias("page_id")).unionByName(inbound).unionByName(outbound).distinct()
+    top = experts_on_pages(pairs, page_contributor_counts(history, pairs), k)
+    return asked.join(top, F.col("p.h_id") == F.col("subject_key")).select("request_id", "rank", "contributeur", "quantite")
+
+
+def expert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(subject_id, contributeur, rank_before, rank_after, quantite_before,
+    quantite_after) for every name whose rank among an article's experts differs
+    between two results of experts_all_articles; null on the side where it has none."""
+    def side(top: DataFrame, name: str) -> DataFrame:
+        return top.select("subject_id", "contributeur", F.col("rank").alias(f"rank_{name}"),
+                          F.col("quantite").alias(f"quantite_{name}"))
+    both = side(before, "before").join(side(after, "after"), ["subject_id", "contributeur"], "full_outer")
+    return both.where(~F.col("rank_before").eqNullSafe(F.col("rank_after"))) \
+        .select("subject_id", "contributeur", "rank_before", "rank_after", "quantite_before", "quantite_after")
+
+
 def page_month_contributor_counts(history: DataFrame, pages: DataFrame) -> DataFrame:
     """(page_id, contributor, month, n): human revisions per article, name and
     UTC calendar month (month_index), for the articles in pages (page_id).
@@ -575,6 +611,27 @@ subjects AS (SELECT subject AS subject_key, h_title AS subject_title FROM best),
 SELECT q.request_id, r.rank, r.contributeur, r.quantite
 FROM reqs q JOIN ranked r ON r.subject_key = q.subject WHERE r.rank <= 3"""
 
+EXPERTS_IN_ANY_NAMESPACE_SQL = """WITH
+pages AS (SELECT h_title, min(h_id) AS pid, arg_min(h_namespace, h_id) AS ns FROM wiki_history GROUP BY 1),
+asked AS (SELECT s.request_id, p.pid, p.ns, CASE WHEN p.ns = 0 OR instr(p.h_title, ':') = 0 THEN p.h_title
+                 ELSE substr(p.h_title, instr(p.h_title, ':') + 1) END AS t
+          FROM subject_requests s JOIN pages p ON p.h_title = replace(s.title, '_', ' ')),
+subjects AS (SELECT DISTINCT pid, ns, t FROM asked),
+around AS (SELECT pid, pid AS near FROM subjects
+           UNION SELECT s.pid, h.h_id FROM subjects s
+                 JOIN wiki_links l ON l.pl_title = s.t AND l.pl_namespace = s.ns AND l.pl_from_namespace = 0
+                 JOIN wiki_history h ON h.h_id = l.pl_from AND h.h_namespace = 0
+           UNION SELECT s.pid, h.h_id FROM subjects s
+                 JOIN wiki_links l ON l.pl_from = s.pid AND l.pl_from_namespace = s.ns AND l.pl_namespace = 0
+                 JOIN wiki_history h ON h.h_title = l.pl_title AND h.h_namespace = 0),
+edits AS (SELECT h_id, unnest(h_revisions).r_contributor AS c FROM wiki_history),
+totals AS (SELECT a.pid, c.r_username AS contributeur, count(*) AS quantite FROM around a JOIN edits e ON e.h_id = a.near
+           WHERE c.r_contributor_id <> -911 AND c.r_username NOT IN ('No name', 'script de conversion')
+             AND lower(c.r_username) NOT LIKE '%bot%' GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY quantite DESC, contributeur) AS rank FROM totals)
+SELECT a.request_id, CAST(r.rank AS INTEGER) AS rank, r.contributeur, r.quantite
+FROM asked a JOIN ranked r ON r.pid = a.pid WHERE r.rank <= 3"""
+
 EXPERT_LEADERBOARD_SQL = f"""WITH top AS ({EXPERTS_PER_ARTICLE_SQL})
 SELECT contributeur, count(*) FILTER (WHERE rank = 1) AS n_articles_first, count(*) AS n_articles_top
 FROM top GROUP BY contributeur"""

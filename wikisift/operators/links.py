@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from wikisift.operators.hubs import join_in_cells
 from wikisift.operators.revisions import article_pages
 
 
@@ -138,6 +139,27 @@ def reciprocal_links(history: DataFrame, links: DataFrame) -> DataFrame:
         .select("page_a", "page_b")
 
 
+def related_articles(history: DataFrame, links: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
+    """(page_id, rank, related_id, n_shared, similarity): for every article, the k
+    articles whose linking pages overlap most with its own: the share of shared
+    sources among those of either, if at least `least` are shared. Equal shares go
+    by id. Sources need not be in the history.
+
+    A source with very many links makes many pairs; several tasks share them."""
+    edges = resolve_link_targets(history, links)
+    sources = edges.groupBy("target_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = join_in_cells(edges.withColumnRenamed("target_id", "a"), edges.withColumnRenamed("target_id", "b"), ["pl_from"], "a", "b") \
+        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")).where(F.col("n_shared") >= least)
+    pairs = pairs.join(sources.toDF("a", "n_a"), "a").join(sources.toDF("b", "n_b"), "b") \
+        .withColumn("similarity", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
+    both = F.explode(F.array(F.struct(F.col("a").alias("page_id"), F.col("b").alias("related_id")),
+                             F.struct(F.col("b").alias("page_id"), F.col("a").alias("related_id"))))
+    nearest = F.row_number().over(Window.partitionBy("page_id").orderBy(F.desc("similarity"), "related_id"))
+    return pairs.select(both.alias("p"), "n_shared", "similarity").select("p.*", "n_shared", "similarity") \
+        .withColumn("rank", nearest).where(F.col("rank") <= k) \
+        .select("page_id", "rank", "related_id", "n_shared", "similarity")
+
+
 def duplicate_link_rows(links: DataFrame) -> DataFrame:
     """Link rows stored more than once, with their number of occurrences."""
     return links.groupBy("pl_from", "pl_namespace", "pl_title", "pl_from_namespace") \
@@ -200,6 +222,17 @@ edges AS (SELECT DISTINCT l.pl_from AS u, t.h_id AS v FROM alinks l
 SELECT e.u AS page_a, e.v AS page_b FROM edges e JOIN edges f ON f.u = e.v AND f.v = e.u
 WHERE e.u < e.v"""
 
+RELATED_ARTICLES_SQL = f"""WITH {_ALINKS_CTE_SQL},
+targets AS (SELECT h_title, min(h_id) AS target_id FROM arts GROUP BY 1),
+edges AS (SELECT DISTINCT l.pl_from, t.target_id FROM alinks l JOIN targets t ON t.h_title = l.pl_title),
+sizes AS (SELECT target_id, count(*) AS n FROM edges GROUP BY 1),
+pairs AS (SELECT a.target_id AS page_id, b.target_id AS related_id, count(*) AS n_shared FROM edges a
+          JOIN edges b ON a.pl_from = b.pl_from AND a.target_id <> b.target_id GROUP BY 1, 2 HAVING count(*) >= 2),
+scored AS (SELECT p.*, p.n_shared / (a.n + b.n - p.n_shared) AS similarity FROM pairs p
+           JOIN sizes a ON a.target_id = p.page_id JOIN sizes b ON b.target_id = p.related_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, related_id) AS rank FROM scored)
+SELECT page_id, CAST(rank AS INTEGER) AS rank, related_id, n_shared, similarity FROM ranked WHERE rank <= 10"""
+
 DUPLICATE_LINK_ROWS_SQL = """
 SELECT pl_from, pl_namespace, pl_title, pl_from_namespace, count(*) AS n_rows
 FROM wiki_links GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""

@@ -17,7 +17,7 @@ from wikisift.config import fresh_path
 from wikisift.functions.text import drop_invalid_utf8
 from wikisift.functions.titles import normalize_subject
 from wikisift.operators import activity, experts, graph, learning, links as link_ops, quality
-from wikisift.operators import revisions, sketches
+from wikisift.operators import redirects as redirect_ops, revisions, sketches
 from wikisift.plans import ingest, snapshots
 from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
@@ -344,8 +344,52 @@ def resolve_expert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return experts.resolve_expert_requests(_hist(spark, data_dir), catalog.expert_requests(spark, data_dir))
 
 
+def namespace_subject_search(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Experts for requested subjects of any namespace, user and project pages included."""
+    return experts.experts_in_any_namespace(_hist(spark, data_dir), _links(spark, data_dir),
+                                            catalog.table(spark, data_dir, "subject_requests"), k)
+
+
+def subject_redirects(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Experts for requested subjects, redirect pages followed to their article."""
+    return redirect_ops.experts_behind_redirects(
+        _hist(spark, data_dir), _links(spark, data_dir), catalog.table(spark, data_dir, "wiki_redirects"),
+        catalog.table(spark, data_dir, "subject_requests"), k)
+
+
+def redirect_free_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the article links with redirects folded into their targets to a new
+    folder (an existing one is an error) and return them."""
+    out = out or fresh_path(spark, "redirect-free-links")
+    lake.write_pagelinks(redirect_ops.redirect_free_links(
+        _hist(spark, data_dir), _links(spark, data_dir), catalog.table(spark, data_dir, "wiki_redirects")), out)
+    return lake.scan_pagelinks_path(spark, out)
+
+
+def expert_changes_after_merge(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Whose place among the experts on an article changes once the newer dumps are
+    merged into the master. Pages stored twice count once on both sides."""
+    hist, links = _hist(spark, data_dir), _links(spark, data_dir)
+    new_hist, new_links = fresh_path(spark, "history-merged"), fresh_path(spark, "pagelinks-merged")
+    upsert_history_snapshot(spark, data_dir, new_hist)
+    merged_links = upsert_pagelinks_snapshot(spark, data_dir, new_links)
+    once = revisions.with_revision_fields(hist, "r_contributor").dropDuplicates(["h_id"])
+    return experts.expert_changes(experts.experts_all_articles(once, links, k), experts.experts_all_articles(
+        lake.scan_history_path(spark, new_hist), merged_links, k))
+
+
 # ---------------------------------------------------------------- activity
 
+def edit_sessions(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFrame:
+    """The work sessions of every human contributor."""
+    return activity.edit_sessions(_hist(spark, data_dir), gap)
+
+
+def mutual_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of people who undid each other's revisions on an article."""
+    return quality.mutual_reverts(_hist(spark, data_dir))
+
+
 def contributor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.contributor_summary(_hist(spark, data_dir))
 
@@ -420,6 +464,11 @@ def resolve_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ops.resolve_link_targets(_hist(spark, data_dir), _links(spark, data_dir))
 
 
+def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The articles most often linked together with each article."""
+    return link_ops.related_articles(_hist(spark, data_dir), _links(spark, data_dir), k)
+
+
 def duplicate_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ops.duplicate_link_rows(_links(spark, data_dir))
 
