@@ -11,7 +11,6 @@ taken for those of this one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 from wikisift.sources import history_dump, lake, pagelinks_dump
@@ -23,23 +22,19 @@ def ingest_history(chunks: DataFrame, out: str, fmt: str = "parquet",
                    resume: bool = False) -> dict[str, str]:
     """Parse history chunks into <out>/history and <out>/history_quarantine.
 
-    The parse runs once: its result is kept (memory, then disk) for both
-    writes, and a lost executor's share is recomputed from the chunks."""
+    The parse runs once: both tables are written from one stored copy of it."""
     spark = chunks.sparkSession
     hist_path, bad_path = f"{out}/history", f"{out}/history_quarantine"
     lake.claim(chunks, out, "history", resume)
     todo_hist = not (resume and lake.path_exists(spark, hist_path))
     todo_bad = not (resume and lake.path_exists(spark, bad_path))
-    parsed = history_dump.parse_chunks(chunks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if todo_bad:
-            bad = parsed.where(F.col("reason").isNotNull()).select("chunk_no", "dump_file", "reason")
-            lake.write_table(bad, bad_path, "parquet", None, records_per_file)
-        if todo_hist:
-            lake.write_history(history_dump.shape_history(parsed).drop("chunk_no"), hist_path, fmt,
-                               records_per_file)
-    finally:
-        parsed.unpersist()
+    if todo_hist or todo_bad:
+        parsed = lake.kept(history_dump.parse_chunks(chunks), "parsed-history")
+    if todo_bad:
+        bad = parsed.where(F.col("reason").isNotNull()).select("chunk_no", "dump_file", "reason")
+        lake.write_table(bad, bad_path, "parquet", None, records_per_file)
+    if todo_hist:
+        lake.write_history(history_dump.shape_history(parsed).drop("chunk_no"), hist_path, fmt, records_per_file)
     return {"history": hist_path, "quarantine": bad_path}
 
 
@@ -47,16 +42,19 @@ def ingest_pagelinks(lines: DataFrame, out: str, lossless: bool = False, fmt: st
                      records_per_file: int = DEFAULT_RECORDS_PER_FILE,
                      resume: bool = False) -> dict[str, str]:
     """Parse link-dump lines into <out>/pagelinks and <out>/pagelinks_quarantine (the
-    statements with invalid bytes or a malformed body)."""
+    statements with invalid bytes or a malformed body), from one stored copy of
+    the split statements."""
     spark = lines.sparkSession
     links_path, bad_path = f"{out}/pagelinks", f"{out}/pagelinks_quarantine"
     lake.claim(lines, out, "pagelinks", resume)
-    if not (resume and lake.path_exists(spark, bad_path)):
-        lake.write_table(pagelinks_dump.invalid_link_statements(lines), bad_path, "parquet", None,
-                         records_per_file)
-    if not (resume and lake.path_exists(spark, links_path)):
-        lake.write_pagelinks(pagelinks_dump.read_pagelinks_dump(lines, lossless), links_path, fmt,
-                             records_per_file)
+    todo_links = not (resume and lake.path_exists(spark, links_path))
+    todo_bad = not (resume and lake.path_exists(spark, bad_path))
+    if todo_links or todo_bad:
+        stmts = lake.kept(pagelinks_dump.pagelinks_statements(lines).drop("body"), "split-statements")
+    if todo_bad:
+        lake.write_table(pagelinks_dump.bad_statements(stmts), bad_path, "parquet", None, records_per_file)
+    if todo_links:
+        lake.write_pagelinks(pagelinks_dump.statement_links(stmts, lossless), links_path, fmt, records_per_file)
     return {"pagelinks": links_path, "quarantine": bad_path}
 
 

@@ -99,7 +99,7 @@ def upsert_history_snapshot(spark: SparkSession, data_dir: str, out: str | None
     merged table to a new folder (an existing one is an error), and return its
     rows flat."""
     out = out or fresh_path(spark, "history-merged")
-    dump = history_dump.read_history_dump(catalog.history_xml(spark, data_dir))
+    dump = lake.kept(history_dump.read_history_dump(catalog.history_xml(spark, data_dir)), "dump-pages")
     merged = snapshots.merge_history(_hist(spark, data_dir), dump)
     lake.write_history(merged, out)
     return revisions.flat_history(lake.scan_history_path(spark, out))
@@ -110,7 +110,7 @@ def upsert_pagelinks_snapshot(spark: SparkSession, data_dir: str, out: str | Non
     write the merged table to a new folder (an existing one is an error) and
     return it."""
     out = out or fresh_path(spark, "pagelinks-merged")
-    dump = pagelinks_dump.read_pagelinks_dump(catalog.links_sql(spark, data_dir))
+    dump = lake.kept(pagelinks_dump.read_pagelinks_dump(catalog.links_sql(spark, data_dir)), "dump-links")
     merged = snapshots.merge_pagelinks(_links(spark, data_dir), dump)
     lake.write_pagelinks(merged, out)
     return lake.scan_pagelinks_path(spark, out)

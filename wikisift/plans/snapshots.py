@@ -9,19 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from wikisift.operators.revisions import page_copies
+
 
 def merge_history(master: DataFrame, dump_pages: DataFrame) -> DataFrame:
     """Each h_id of either side once: the dump's version when the dump has
     the page, else the master's. Nothing is deleted.
 
-    Copies of a page are identical, so one per h_id is kept. The master side
-    is anti-joined on h_id and de-duplicated on the same key, which reuses
-    the join's partitioning (one shuffle of the master)."""
+    Copies of a page are identical, so one per h_id is kept. Page ids alone tell
+    which pages are repeated; only those are de-duplicated as whole rows. dump_pages
+    is read several times: pass a stored table."""
     cols = ["h_title", "h_namespace", "h_id", "h_revisions"]
-    dump_one = dump_pages.select(*cols).dropDuplicates(["h_id"])
-    kept = master.select(*cols).join(dump_one.select("h_id"), "h_id", "left_anti") \
-        .dropDuplicates(["h_id"]).select(*cols)
-    return dump_one.unionByName(kept)
+
+    def once(pages: DataFrame) -> DataFrame:
+        repeated = page_copies(pages).where("copies > 1").select("h_id")
+        return pages.join(repeated, "h_id", "left_anti").select(*cols).unionByName(
+            pages.join(repeated, "h_id", "left_semi").select(*cols).dropDuplicates(["h_id"]))
+
+    kept = master.select(*cols).join(dump_pages.select("h_id"), "h_id", "left_anti").select(*cols)
+    return once(dump_pages.select(*cols)).unionByName(once(kept))
 
 
 def merge_pagelinks(master: DataFrame, dump_links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from wikisift.config import fresh_path
 from wikisift.schemas import HISTORY, HISTORY_AVRO, PAGELINKS, PAGELINKS_AVRO, same_shape
 
 TIERS = ("full", "test")
@@ -121,6 +122,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", avro_schema: str
     return path
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """df, written once below the shared work folder, for jobs that read it several
+    times: nothing is computed again, also not when an executor is lost."""
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_history(history: DataFrame, path: str, fmt: str = "parquet",
                   records_per_file: int = DEFAULT_RECORDS_PER_FILE,
                   partition_by_namespace: bool = True) -> str:

@@ -44,8 +44,12 @@ def pagelinks_statements(lines: DataFrame) -> DataFrame:
 def explode_insert_tuples(lines: DataFrame) -> DataFrame:
     """(line_no, tuple_no, pl_from, pl_namespace, raw_title, pl_from_namespace)
     for every tuple of every well-formed pagelinks statement."""
-    stmts = pagelinks_statements(lines).where("well_formed")
-    exploded = stmts.select("line_no", F.posexplode("tuples").alias("pos", "t"))
+    return statement_tuples(pagelinks_statements(lines))
+
+
+def statement_tuples(stmts: DataFrame) -> DataFrame:
+    """explode_insert_tuples for statements that are split already."""
+    exploded = stmts.where("well_formed").select("line_no", F.posexplode("tuples").alias("pos", "t"))
     part = lambda i: F.regexp_extract(F.col("t"), TUPLE_PATTERN, i)
     return exploded.select(
         "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
@@ -57,7 +61,12 @@ def explode_insert_tuples(lines: DataFrame) -> DataFrame:
 
 def read_pagelinks_dump(lines: DataFrame, lossless: bool = False) -> DataFrame:
     """Master link rows, one per tuple, repeats kept, all namespaces."""
-    raw = explode_insert_tuples(lines)
+    return statement_links(pagelinks_statements(lines), lossless)
+
+
+def statement_links(stmts: DataFrame, lossless: bool = False) -> DataFrame:
+    """read_pagelinks_dump for statements that are split already."""
+    raw = statement_tuples(stmts)
     return raw.select("pl_from", "pl_namespace",
                       normalize_link_title("raw_title", lossless).alias("pl_title"),
                       "pl_from_namespace")
@@ -74,7 +83,11 @@ def normalized_link_titles(lines: DataFrame) -> DataFrame:
 def invalid_link_statements(lines: DataFrame) -> DataFrame:
     """(line_no, n_bad_bytes, well_formed, n_tuples) of pagelinks statements
     holding invalid bytes or a body that is not a clean tuple list."""
-    stmts = pagelinks_statements(lines)
+    return bad_statements(pagelinks_statements(lines))
+
+
+def bad_statements(stmts: DataFrame) -> DataFrame:
+    """invalid_link_statements for statements that are split already."""
     return stmts.where((F.col("n_bad_bytes") > 0) | ~F.col("well_formed")).select(
         "line_no", "n_bad_bytes", "well_formed",
         F.when(F.col("well_formed"), F.size("tuples").cast("bigint")).alias("n_tuples"))

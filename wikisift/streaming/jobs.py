@@ -66,7 +66,9 @@ def stream_history_ingest(spark: SparkSession, source: str, out: str,
     hist, bad = f"{out}/history", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = history_dump.parse_chunks(batch)
+        if lake.path_exists(spark, _batch_path(hist, batch_id)):
+            return  # written last, so the batch is complete
+        parsed = lake.kept(history_dump.parse_chunks(batch), "parsed-batch")
         _write_batch(parsed.where(F.col("reason").isNotNull()).select("chunk_no", "dump_file", "reason"),
                      bad, batch_id, lambda d, p: lake.write_table(d, p))
         _write_batch(history_dump.shape_history(parsed).drop("chunk_no"), hist, batch_id,
@@ -83,9 +85,12 @@ def stream_pagelinks_ingest(spark: SparkSession, source: str, out: str,
     links, bad = f"{out}/pagelinks", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(pagelinks_dump.invalid_link_statements(batch), bad, batch_id,
+        if lake.path_exists(spark, _batch_path(links, batch_id)):
+            return  # written last, so the batch is complete
+        stmts = lake.kept(pagelinks_dump.pagelinks_statements(batch).drop("body"), "split-batch")
+        _write_batch(pagelinks_dump.bad_statements(stmts), bad, batch_id,
                      lambda d, p: lake.write_table(d, p))
-        _write_batch(pagelinks_dump.read_pagelinks_dump(batch), links, batch_id,
+        _write_batch(pagelinks_dump.statement_links(stmts), links, batch_id,
                      lambda d, p: lake.write_pagelinks(d, p))
 
     _run(_source(spark, source, max_files_per_trigger), f"{out}/_checkpoint", handle)
