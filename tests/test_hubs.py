@@ -55,3 +55,13 @@ def test_recommender_finds_the_experts_of_a_topic(spark):
     rows = expert_recommender(made_up_pages(spark, edits), spark.createDataFrame(links, PAGELINKS), rank=4).collect()
     found = {page: {r.contributeur[0] for r in rows if r.page_id == page} for page in (50, 51, 60)}
     assert found == {50: {"A"}, 51: {"B"}, 60: {"A"}}
+
+
+def test_expert_changes_names_who_moved(spark):
+    """Made-up rankings: Ann and Bob swap places, Cid keeps his with a new count, Dee enters elsewhere."""
+    from wikisift.operators.experts import expert_changes
+    columns = "subject_id long, rank int, contributeur string, quantite long"
+    before = spark.createDataFrame([(1, 1, "Ann", 9), (1, 2, "Bob", 8), (1, 3, "Cid", 2)], columns)
+    after = spark.createDataFrame([(1, 1, "Bob", 10), (1, 2, "Ann", 9), (1, 3, "Cid", 3), (2, 1, "Dee", 1)], columns)
+    assert sorted(map(tuple, expert_changes(before, after).collect()), key=lambda r: r[:2]) == [
+        (1, "Ann", 1, 2, 9, 9), (1, "Bob", 2, 1, 8, 10), (2, "Dee", None, 1, None, 1)]
