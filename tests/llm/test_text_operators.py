@@ -187,6 +187,72 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
                    "a/b/c/d/e.c": ("Apache-2.0", "a/b/c/COPYING"), "q/r.c": (None, None), None: (None, None)}
 
 
+MIT_TEXT = """Copyright (c) 2020 Some Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+"""
+BSD_TEXT = """Copyright (c) The Regents of the University of California.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED.  IN NO EVENT SHALL THE REGENTS OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE.
+"""
+APACHE_HEADER = """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */
+int main"""
+LGPL_HEADER = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version."""
+
+
+def test_licences_by_identifier_header_and_full_text(spark):
+    full = {r.license: r.text for r in licenses.templates(spark).where("kind = 'text' AND length(text) > 5000").collect()}
+    cases = [
+        ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", "Apache-2.0"),
+        ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("SPDX-License-Identifier: (Zlib)", "Zlib"), ("SPDX-License-Identifier: NONE", None),
+        (MIT_TEXT, "MIT"), (MIT_TEXT.split("\n\n")[1], "MIT"), (BSD_TEXT, "BSD-3-Clause"), (APACHE_HEADER, "Apache-2.0"),
+        (LGPL_HEADER, "LGPL-2.1"), ("GNU GENERAL PUBLIC LICENSE", "GPL-3.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),
+        ("You need a licence to drive the car and to fish in the lake.", None), *((text, name) for name, text in full.items())]
+    files = spark.createDataFrame([(f"{i}/x", text) for i, (text, _) in enumerate(cases)], "path string, text string")
+    got = {r.path: r.license for r in licenses.license_scan(files, licenses.templates(spark)).collect()}
+    assert [got[f"{i}/x"] for i in range(len(cases))] == [name for _, name in cases]
+
+
 @pytest.mark.parametrize("operator", [
     substring_dedup.without_repeats, jaccard_join.near_duplicate_groups, mixing.mixture, mixing.mixed_documents,
     sharding.sharded, personal_data.personal_data])
