@@ -159,6 +159,17 @@ def test_main_text(spark):
                                      "Read all our news here each day of the week", "", ""]
 
 
+def test_copied_pages_and_quotes_without_article_tags(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+    menu, quote = words("menu", 12), words("quote", 10)
+    bodies = [words("copied", 40), words("copied", 40), f"{words('left', 30)} {quote}", f"{quote} {words('right', 30)}"]
+    rows = [(i, "http://h.org/", f"<div>{menu}</div><section><p>{b}</p></section><div>page {i}</div>") for i, b in enumerate(bodies)]
+    rows += [(i, "http://copies.org/", f"<div>{words('short', 12)}</div>") for i in (4, 5)]
+    got = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == [*(f"{b}\npage {i}" for i, b in enumerate(bodies)), *[words("short", 12)] * 2]
+
+
 def test_fingerprints_keep_the_lowest_hash_of_each_window(spark, texts):
     got = _docs(spark, texts).select("doc_id", "text", fingerprints.winnowed("text").alias("kept"),
                                      fingerprints.readable(fingerprints.winnowed("text")).alias("shown")).collect()

@@ -3,8 +3,8 @@
 Markup decides where it can: menus, headers, footers, sidebars, notices, adverts,
 forms, scripts and comments go, and what stands in an article stays. All other
 text is judged by its host: the pages' token streams form a suffix array, cut at
-RUN tokens, and whatever lies in a run of RUN tokens that also stands on another
-page of the host is boilerplate. Copied articles therefore stay whole."""
+RUN tokens, and a block made up of runs that also stand on pages of the host with
+another body is boilerplate. Copied pages and quoted sentences therefore stay."""
 
 from __future__ import annotations
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, functions as F
 from wikisift.llm.common import written
 
 RUN = 8
+#: Blocks of so many tokens are prose that can tell which body a page has.
+PROSE = 25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -35,7 +37,7 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 
 def page_blocks(page: str) -> list[tuple[str, bool]]:
     """The page's blocks of text in order, without those that markup calls
-    boilerplate, each with whether it stands in an article."""
+    boilerplate, each with whether it stands in an article or a quotation."""
     blocks: list[tuple[str, bool]] = []
     held: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, is it noise, is it an article
@@ -77,13 +79,30 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             if tag in ("p", "li") and stack[-1][0] == tag:  # left open
                 stack.pop()
                 _, noise, article = stack[-1]
-            stack.append((tag, noise or here, article or tag in ("article", "main")))
+            stack.append((tag, noise or here, article or tag in ("article", "main", "blockquote")))
     if not stack[-1][1]:
         held.append(page[at:])
     close()
     return blocks
 
 
+def page_bodies(blocks: DataFrame) -> DataFrame:
+    """(page_id, body) from rows (page_id, host, blocks): equal for copied pages.
+
+    The body is told by the page's longest block of prose, where blocks count less
+    the more pages of the host have them; without prose, by all of its text."""
+    text = F.col("blocks.text")
+    prose = F.filter(F.transform(text, lambda t: F.struct(F.xxhash64(t).alias("block"), F.size(F.split(t, " ")).alias("n"))),
+                     lambda b: b["n"] >= PROSE)
+    pages = blocks.select("page_id", "host", F.xxhash64(text).alias("whole"), F.array_distinct(prose).alias("prose"))
+    each = pages.select("page_id", "host", F.explode("prose").alias("b")).select("page_id", "host", "b.*")
+    often = each.groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages"))
+    best = each.join(often, ["host", "block"]).groupBy("page_id") \
+        .agg(F.max(F.struct(F.col("n") / F.sqrt("pages"), "block")).alias("best"))
+    return pages.join(best, "page_id", "left").groupBy("page_id") \
+        .agg(F.min(F.coalesce("best.block", "whole")).alias("body"))
+
+
 def main_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     """(page_id, url, text, n_chars) for every page. White space inside a block
     is one space, blocks are joined by line breaks. Null and empty pages, and
@@ -109,18 +128,20 @@ def main_text(pages: DataFrame, run: int = RUN) -> DataFrame:
     doubtful = F.filter("blocks", lambda b: ~b["sure"])
     tokens = F.flatten(F.transform(doubtful, lambda b: F.split(b["text"], " ")))
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
-    streams = parsed.where(F.size(doubtful) > 0).select("page_id", host.alias("host"), tokens.alias("tokens"))
+    open_pages = parsed.where(F.size(doubtful) > 0).withColumn("host", host)
+    streams = open_pages.select("page_id", "host", tokens.alias("tokens")).join(page_bodies(open_pages), "page_id")
     starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - run, F.lit(0)))
-    suffixes = streams.select("page_id", "host", "tokens", F.explode(starts).alias("start")) \
-        .select("page_id", "host", "start", F.array_join(F.slice("tokens", F.col("start") + 1, run), " ").alias("suffix"))
-    repeated = suffixes.groupBy("host", "suffix").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")) \
+    suffixes = streams.select("page_id", "host", "body", "tokens", F.explode(starts).alias("start")) \
+        .select("page_id", "host", "body", "start", F.array_join(F.slice("tokens", F.col("start") + 1, run), " ").alias("suffix"))
+    repeated = suffixes.groupBy("host", "suffix").agg(F.min("body").alias("a"), F.max("body").alias("b")) \
         .where("a < b").select("host", "suffix")
     covered = suffixes.join(repeated, ["host", "suffix"]).groupBy("page_id").agg(F.collect_set("start").alias("covered"))
 
     def kept(b):
         unique = F.filter(F.split(b["text"], " "), lambda _, i: ~F.exists(
             "covered", lambda s: (s <= b["start"] + i) & (b["start"] + i < s + run)))
-        return F.when(b["sure"] | F.col("covered").isNull(), b["text"]).otherwise(F.array_join(unique, " "))
+        quoted = F.size(unique) * 5 > F.size(F.split(b["text"], " "))  # a run within a text of its own
+        return F.when(b["sure"] | F.col("covered").isNull() | quoted, b["text"]).otherwise(F.array_join(unique, " "))
 
     text = F.array_join(F.filter(F.transform("blocks", kept), lambda t: t != ""), "\n")
     judged = parsed.where(F.size(doubtful) > 0).join(covered, "page_id", "left")
