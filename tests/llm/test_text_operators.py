@@ -170,6 +170,16 @@ def test_copied_pages_and_quotes_without_article_tags(spark):
     assert [r.text for r in got] == [*(f"{b}\npage {i}" for i, b in enumerate(bodies)), *[words("short", 12)] * 2]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout has-sidebar'><article>a</article><div class='sidebar'>s</div></div>", "a"),
+    ("<div class='no-sidebar'><p>a</div>", "a"), ("<div id=x class='with-nav'><main>a</main></div>", "a"),
+    ("<div class='sidebar layout'><article>a</article><div class='ad'>s</div></div>", "a"),
+    ("<article>a</article><div class='related'><article>other</article></div>", "a"),
+    ("<div class='no-ads sidebar'>s</div>", "")])
+def test_wrappers_named_after_what_stands_beside_the_text(page, text):
+    assert "\n".join(t for t, _ in main_text.page_blocks(page)) == text
+
+
 def test_fingerprints_keep_the_lowest_hash_of_each_window(spark, texts):
     got = _docs(spark, texts).select("doc_id", "text", fingerprints.winnowed("text").alias("kept"),
                                      fingerprints.readable(fingerprints.winnowed("text")).alias("shown")).collect()

@@ -28,6 +28,7 @@ _NOISE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_WITHOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with)[_-][\w-]+", re.I)  # says what stands beside the text
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
@@ -35,12 +36,18 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-def page_blocks(page: str) -> list[tuple[str, bool]]:
+def page_blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, bool]]:
     """The page's blocks of text in order, without those that markup calls
-    boilerplate, each with whether it stands in an article or a quotation."""
+    boilerplate, each with whether it stands in an article or a quotation.
+
+    Where all articles lie in elements with names of boilerplate, those elements
+    wrap the page: it is read again with their places as wrappers."""
     blocks: list[tuple[str, bool]] = []
     held: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, is it noise, is it an article
+    named: list[int] = [-1]  # for each of the stack, its place if its name makes it noise
+    around: set[int] = set()
+    articles = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -66,23 +73,30 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
                     close() if stack[depth][1:] != stack[depth - 1][1:] else None
-                    del stack[depth:]
+                    del stack[depth:], named[depth:]
                     break
         elif not m["more"].endswith("/"):
             _, noise, article = stack[-1]
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(m["more"])) if m["more"] else ""
-            here = (tag in _NOISE_TAGS or tag == "header" and not article
-                    or bool(names and tag not in ("html", "body", "article", "main") and _NOISE_NAME.search(names))
+            by_name = bool(names and tag not in ("html", "body", "article", "main") and m.start() not in wrappers
+                           and _NOISE_NAME.search(_WITHOUT.sub("", names)))
+            here = (by_name or tag in _NOISE_TAGS or tag == "header" and not article
                     or bool(m["more"] and _HIDDEN.search(m["more"])))
             if here and not noise:
                 close()
             if tag in ("p", "li") and stack[-1][0] == tag:  # left open
-                stack.pop()
+                stack.pop(), named.pop()
                 _, noise, article = stack[-1]
+            if tag in ("article", "main"):
+                around.update(named)
+                articles |= not (noise or here)
             stack.append((tag, noise or here, article or tag in ("article", "main", "blockquote")))
+            named.append(m.start() if by_name else -1)
     if not stack[-1][1]:
         held.append(page[at:])
     close()
+    if not articles and not wrappers and around - {-1}:
+        return page_blocks(page, frozenset(around))
     return blocks
 
 
