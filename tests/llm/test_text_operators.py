@@ -141,11 +141,12 @@ def test_languages_are_told_apart(spark):
 def test_disguised_personal_data(spark):
     # made-up addresses and numbers
     texts = ["write jane.doe [at] example [dot] com now", "jаne@example.org", "plus four four two zero seven nine four six nine five eight",
-             "meet me at example.com", "300.1.1.1 and 10.0.0.1", None]
+             "meet me at example.com", "300.1.1.1 and 10.0.0.1", None,
+             "john [dot] smith@example.com", "john [dot] q [dot] smith@example.com"]
     got = [r for r in personal_data.personal_data(_docs(spark, texts)).orderBy("doc_id").collect()]
     found = [[texts[i][int(a):int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)] for i, r in enumerate(got)]
     assert found == [["jane.doe [at] example [dot] com"], ["jаne@example.org", "ne@example.org"],
-                     [texts[2]], [], ["10.0.0.1"], []]
+                     [texts[2]], [], ["10.0.0.1"], [], [texts[6], "smith@example.com"], [texts[7], "smith@example.com"]]
 
 
 def test_main_text(spark):

@@ -40,7 +40,8 @@ _NAME = r"[A-Za-z0-9-]{1,63}"
 _ADDRESS = re.compile(  # the disguise must be in brackets or spell both signs
     rf"(?:{_AT}|\s*@\s*){_NAME}(?:(?:{_DOT}|\.){_NAME})+|\s+at\s+{_NAME}(?:{_DOT}{_NAME})+", re.IGNORECASE)
 _SIGNS = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT}|\s*@\s*|^\s+at\s+)", re.IGNORECASE)
-_LOCAL_DOT = re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9._%+-]{{1,64}}@)", re.IGNORECASE)
+_LOCAL_DOT = re.compile(
+    rf"(?<=[A-Za-z0-9]){_DOT}(?=(?:[A-Za-z0-9._%+-]{{1,64}}{_DOT}){{0,4}}[A-Za-z0-9._%+-]{{1,64}}@)", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -118,9 +119,10 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         source.apply(_ODD, _usual)
     source.apply(_SPELLED, _spelled)
     source.apply(_ADDRESS, lambda m: _SIGNS.sub(lambda s: "." if s["dot"] else "@", m[0]))
+    if "@" in source.text:
+        source.apply(_LOCAL_DOT, lambda m: ".")
     if not source.changed:
         return []
-    source.apply(_LOCAL_DOT, lambda m: ".")
     spans = [(kind, source.begin[a], source.end[b - 1]) for kind, a, b in plain_spans(source.text)]
     by_kind = {k: [(a, b) for kind, a, b in plain if kind == k] for k in KINDS}
     return [s for s in spans if not any(a <= s[1] and s[2] <= b for a, b in by_kind[s[0]])]
