@@ -3,11 +3,13 @@ tables of a folder and returns one row per document or page, or per match."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wikisift.catalog import table
-from wikisift.llm import (decontamination, fingerprints, jaccard_join, language_id, main_text, mixing, personal_data,
-                          sharding, substring_dedup)
+from wikisift.llm import (decontamination, fingerprints, jaccard_join, language_id, lexical_search, main_text, mixing,
+                          personal_data, sharding, substring_dedup, word_bpe)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +77,20 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return jaccard_join.near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, rare words first."""
+    return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """How many tokens each document has, with the SHA-256 of its token ids and of the
+    text that they decode to. The vocabulary defaults to the one in TOKENIZER_DIR."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = table(spark, data_dir, "documents") \
+        .select("doc_id", word_bpe.token_ids(F.col("text"), vocabulary).alias("ids")) \
+        .withColumn("decoded", word_bpe.token_text(F.col("ids"), vocabulary))
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"))
