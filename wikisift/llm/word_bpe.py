@@ -24,9 +24,9 @@ _NEVER = np.iinfo(np.int64).max  # the rank of a pair that no rule merges
 
 
 class WordBpe:
-    """Encoder and decoder of one vocabulary file, given as text."""
+    """Encoder of one vocabulary file, given as text."""
 
-    def __init__(self, file: str, cache_bytes: int = 1 << 27):
+    def __init__(self, file: str, cache_bytes: int = 1 << 26):
         rules = json.loads(file)
         model, added = rules["model"], rules["added_tokens"]
         self.end, vocab = model["end_of_word_suffix"], model["vocab"]
@@ -40,7 +40,6 @@ class WordBpe:
             raise ValueError("words of letters must stay whole, in lower case")
         self.special = {t["content"]: t["id"] for t in added}
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.tokens = {i: token for token, i in [*vocab.items(), *self.special.items()]}
 
         letters = {ord(token): i for token, i in vocab.items() if len(token) == 1}
         self.inner, self.last = np.zeros((2, max(letters) + 1), np.int64)
@@ -125,7 +124,7 @@ class WordBpe:
         ids.update(zip(pieces, self.merge(pieces)) if pieces else ())
         for word, cut in cuts.items():
             self.known[word] = own = ids[cut[0]] if len(cut) == 1 else b"".join(map(ids.__getitem__, cut))
-            self.room -= 150 + len(word) + len(own)
+            self.room -= 280 + len(word) + len(own)  # with what Python itself needs for an entry
 
     def encode(self, texts: list[str | None], piece: int = 1 << 20) -> list[np.ndarray]:
         """The token ids of each text. Long texts are taken in pieces of whole words."""
@@ -141,10 +140,6 @@ class WordBpe:
                 self.known, self.room = {}, self.cache_bytes
         return [np.frombuffer(b"".join(own), np.int32) for own in ids]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The tokens of ids, with the marks of word ends, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 def _whole_words(text: str, piece: int) -> Iterator[str]:
     """A text in pieces of at least `piece` characters that end before a space."""
@@ -161,6 +156,12 @@ def _loaded(file: str) -> WordBpe:
     return WordBpe(file)
 
 
+@lru_cache(maxsize=2)
+def _token_names(file: str) -> dict[int, str]:
+    rules = json.loads(file)
+    return {i: token for token, i in [*rules["model"]["vocab"].items(), *((t["content"], t["id"]) for t in rules["added_tokens"])]}
+
+
 def token_ids(text: Column, vocabulary: str) -> Column:
     """The ids (array<int>) of a column of texts under the vocabulary file of that path.
     Names of special tokens in a text become those tokens. A null text has no tokens."""
@@ -175,11 +176,13 @@ def token_ids(text: Column, vocabulary: str) -> Column:
 
 
 def token_text(ids: Column, vocabulary: str) -> Column:
-    """The text that a column of token ids decodes to; null where the ids are null."""
+    """The text that a column of token ids decodes to: the tokens, with the marks of word
+    ends, joined by spaces. Null ids give null."""
     file = Path(vocabulary).read_text("utf-8")
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([None if own.as_py() is None else _loaded(file).decode(own.values.to_numpy()) for own in tokens], pa.string())
+        names = _token_names(file)
+        return pa.array((" ".join(map(names.__getitem__, own.values.to_numpy())) if own.is_valid else None for own in tokens), pa.string())
 
     return decode(ids)
