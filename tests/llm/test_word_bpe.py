@@ -37,7 +37,7 @@ def test_pieces_and_a_full_cache_change_nothing():
     file = open(VOCABULARY, encoding="utf-8").read()
     texts = ODD + _random_texts()[:200]
     small, large = word_bpe.WordBpe(file, cache_bytes=1000), word_bpe.WordBpe(file)
-    assert [a.tolist() for a in small.encode(texts, piece=10)] == [a.tolist() for a in large.encode(texts)]
+    assert list(small.encode(texts, piece=10)) == list(large.encode(texts))
 
 
 def test_an_empty_table_and_null_ids(spark):

@@ -11,7 +11,6 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -26,7 +25,7 @@ _NEVER = np.iinfo(np.int64).max  # the rank of a pair that no rule merges
 class WordBpe:
     """Encoder of one vocabulary file, given as text."""
 
-    def __init__(self, file: str, cache_bytes: int = 1 << 26):
+    def __init__(self, file: str, cache_bytes: int = 1 << 25):
         rules = json.loads(file)
         model, added = rules["model"], rules["added_tokens"]
         self.end, vocab = model["end_of_word_suffix"], model["vocab"]
@@ -126,19 +125,29 @@ class WordBpe:
             self.known[word] = own = ids[cut[0]] if len(cut) == 1 else b"".join(map(ids.__getitem__, cut))
             self.room -= 280 + len(word) + len(own)  # with what Python itself needs for an entry
 
-    def encode(self, texts: list[str | None], piece: int = 1 << 20) -> list[np.ndarray]:
-        """The token ids of each text. Long texts are taken in pieces of whole words."""
-        parts = [(n, part) for n, text in enumerate(texts) for part in _whole_words(text or "", piece)]
-        sizes = np.cumsum([len(part) for _, part in parts]) // piece
-        ids: list[list[bytes]] = [[] for _ in texts]
-        for _, run in groupby(zip(sizes, parts), key=itemgetter(0)):
-            run = [(n, part.split(" ")) for _, (n, part) in run]
-            self._learn(set().union(*(words for _, words in run)) - self.known.keys())
-            for n, words in run:
-                ids[n] += map(self.known.__getitem__, words)
-            if self.room < 0:
-                self.known, self.room = {}, self.cache_bytes
-        return [np.frombuffer(b"".join(own), np.int32) for own in ids]
+    def encode(self, texts: Iterable[str | None], piece: int = 1 << 20) -> Iterator[bytes]:
+        """The token ids of each text, 32 bits each, in runs of about `piece` characters."""
+        run: list[list[list[str]]] = []
+        size = 0
+        for text in texts:
+            run.append([])
+            for part in _whole_words(text or "", piece):
+                run[-1].append(part.split(" "))
+                size += len(part)
+                if size >= piece:
+                    *done, begun = self._encoded(run)
+                    yield from done
+                    run, size = [[begun]], 0
+        yield from self._encoded(run)
+
+    def _encoded(self, texts: list[list[list[str] | bytes]]) -> list[bytes]:
+        """The ids of texts given as lists of words, or of ids where those are known."""
+        self._learn({word for text in texts for part in text if isinstance(part, list) for word in part} - self.known.keys())
+        ids = [b"".join(part if isinstance(part, bytes) else b"".join(map(self.known.__getitem__, part)) for part in text)
+               for text in texts]
+        if self.room < 0:
+            self.known, self.room = {}, self.cache_bytes
+        return ids
 
 
 def _whole_words(text: str, piece: int) -> Iterator[str]:
@@ -169,8 +178,9 @@ def token_ids(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = _loaded(file).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([*ids, np.zeros(0, np.int32)]))
+        ids = list(_loaded(file).encode(text.as_py() for text in texts))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), np.int32))
 
     return encode.asNondeterministic()(text)  # so that Spark runs it once where several columns use the ids
 
@@ -183,6 +193,6 @@ def token_text(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
         names = _token_names(file)
-        return pa.array((" ".join(map(names.__getitem__, own.values.to_numpy())) if own.is_valid else None for own in tokens), pa.string())
+        return pa.array((" ".join(map(names.__getitem__, own.values.to_numpy().tolist())) if own.is_valid else None for own in tokens), pa.string())
 
     return decode(ids)
