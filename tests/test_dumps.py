@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck
 from tests.plain_parsers import (flat_rows, lossless_title, parse_page_chunk, redirect_target,
                                      split_tuples, statements)
-from wikisift.plans import jobs
+from wikisift.plans import ingest, jobs
 from wikisift.sources import history_dump, pagelinks_dump
 
 DATASETS = ["sf0.001", "sf0.01", "odd"]
@@ -57,10 +57,13 @@ def test_bad_chunks_match_python_parser(spark, dataset):
 def test_what_may_stand_around_a_page(spark):
     page = "<page><title>{}</title><ns>0</ns><id>1</id></page>"  # made up
     chunks = [page.format("A"), page.format("A") + " <!-- end --> \n", page.format("A") + "</page>", page.format(""),
-              page.format("A") + "tail", page.format("A") * 2, page.format("A")[:-1]]
+              page.format("A") + "tail", page.format("A") * 2, page.format("A")[:-1],
+              page.format("A")[:-1] + " \n>", "\n <page/>", "<page />\n", "<page/>tail", "<page><title>A</title></page ><page/>",
+              page.format("A") + "<!-- a --> <!-- b -->"]
     rows = spark.createDataFrame([(i, "f", c) for i, c in enumerate(chunks)], "chunk_no long, dump_file string, xml string")
     got = {r.chunk_no: r.reason for r in history_dump.parse_chunks(rows).collect()}
-    assert got == {0: None, 1: None, 2: "malformed", 3: "missing_field", 4: "malformed", 5: "malformed", 6: "malformed"}
+    assert got == {0: None, 1: None, 2: "malformed", 3: "missing_field", 4: "malformed", 5: "malformed", 6: "malformed",
+                   7: None, 8: "missing_field", 9: "missing_field", 10: "malformed", 11: "malformed", 12: None}
 
 
 def test_history_test_tier_takes_first_good_chunks(spark):
@@ -72,6 +75,15 @@ def test_history_test_tier_takes_first_good_chunks(spark):
     assert_same_rows(got, want)
 
 
+def test_a_test_tier_looks_further_where_the_first_pages_are_bad(spark):
+    page = "<page><title>P{0}</title><ns>0</ns><id>{0}</id></page>"  # made up
+    chunks = [(i, "f", "<page>" if i < 50 else page.format(i)) for i in range(60)]
+    rows = spark.createDataFrame(chunks, "chunk_no long, dump_file string, xml string").repartition(3)
+    assert sorted(r.h_id for r in ingest.history_test_tier(rows, 2).collect()) == [50, 51]
+    assert ingest.history_test_tier(rows, 100).count() == 10
+    assert ingest.history_test_tier(rows, 0).count() == 0
+
+
 def test_history_parse_does_not_depend_on_partitioning(spark):
     folder = data_dir("sf0.01")
     chunks = spark.read.parquet(f"{folder}/history_xml.parquet")

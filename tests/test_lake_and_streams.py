@@ -200,3 +200,17 @@ def test_stream_pagelinks_ingest_matches_batch(spark, tmp_path):
     folder = data_dir("odd")
     got = jobs.stream_pagelinks_ingest(spark, folder, str(tmp_path / "out")).collect()
     assert_same_rows(got, jobs.ingest_pagelinks_dump(spark, folder).collect())
+
+
+def test_streams_without_a_good_page_or_name(spark, tmp_path):
+    user = "<contributor><username>{}</username><id>7</id></contributor>"  # made up
+    page = ("<page><title>A</title><ns>0</ns><id>1</id><revision><id>{}</id><timestamp>2018-01-01T00:00:00Z</timestamp>"
+            "{}</revision></page>")
+    schema = "chunk_no long, dump_file string, xml string"
+    spark.createDataFrame([(1, "f", "<page>")], schema).coalesce(1).write.parquet(str(tmp_path / "bad"))
+    paths = streaming.stream_history_ingest(spark, str(tmp_path / "bad"), str(tmp_path / "out"))
+    assert streaming.streamed_flat_history(spark, paths["history"]).count() == 0
+    chunks = [(1, "f", page.format(1, user.format(""))), (2, "f", page.format(2, user.format("Ann")))]
+    spark.createDataFrame(chunks, schema).coalesce(1).write.parquet(str(tmp_path / "named"))
+    counts = streaming.stream_contributor_counts(spark, str(tmp_path / "named"), str(tmp_path / "counts"))
+    assert [tuple(r) for r in counts.collect()] == [("Ann", 1)]

@@ -58,16 +58,52 @@ def ingest_pagelinks(lines: DataFrame, out: str, lossless: bool = False, fmt: st
     return {"pagelinks": links_path, "quarantine": bad_path}
 
 
+def fill_shared_tier(chunks: DataFrame, lines: DataFrame, root: str, tier: str = "full", pages: int = 100,
+                     statements: int = 10, fmt: str = "parquet", records_per_file: int = DEFAULT_RECORDS_PER_FILE,
+                     resume: bool = False) -> None:
+    """Parse both dumps into the shared folder <root>/<tier> (see lake.write_shared), and
+    what can't be read into <root>/quarantine/<tier>/revisions and .../pagelinks.
+
+    The test tier holds the first good pages and the first pagelinks statements only."""
+    folder, quarantine = f"{root.rstrip('/')}/{lake.check_tier(tier)}", f"{root.rstrip('/')}/quarantine/{tier}"
+    spark = chunks.sparkSession
+    lake.claim(chunks, folder, "revisions", resume)
+    lake.claim(lines, folder, "pagelinks", resume)
+    if tier == "test":
+        chunks, lines = first_pages(chunks, pages), pagelinks_dump.first_statements(lines, statements)
+    parsed = lake.kept(history_dump.parse_chunks(chunks), "parsed-history")
+    stmts = lake.kept(pagelinks_dump.pagelinks_statements(lines).drop("body"), "split-statements")
+    bad_pages = parsed.where(F.col("reason").isNotNull()).select("chunk_no", "dump_file", "reason")
+    for table, bad in (("revisions", bad_pages), ("pagelinks", pagelinks_dump.bad_statements(stmts))):
+        if not (resume and lake.path_exists(spark, f"{quarantine}/{table}")):
+            lake.write_table(bad, f"{quarantine}/{table}", records_per_file=records_per_file)
+    lake.write_shared(history_dump.shape_history(parsed), root, tier, "revisions", fmt, records_per_file, resume)
+    lake.write_shared(pagelinks_dump.statement_links(stmts), root, tier, "pagelinks", fmt, records_per_file, resume)
+
+
+def first_pages(chunks: DataFrame, n: int) -> DataFrame:
+    """The chunks up to the n-th good page by chunk_no, or all if there are fewer.
+
+    Only the lowest chunk numbers are parsed, and more of them only where too many of
+    those were bad, so a small tier of a huge dump costs little more than finding them."""
+    numbers = history_dump.page_chunks(chunks).select("chunk_no")
+    tried = n + n // 10 + 10
+    while True:
+        lowest = numbers.orderBy("chunk_no").limit(tried)
+        parsed = history_dump.parse_chunks(chunks.join(F.broadcast(lowest), "chunk_no", "left_semi"))
+        parsed_count, good = parsed.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
+        if good >= n:
+            last = parsed.where(F.col("reason").isNull()).select("chunk_no").orderBy("chunk_no").limit(n) \
+                .agg(F.max("chunk_no")).first()[0]
+            return chunks.where(F.col("chunk_no") <= F.lit(last))
+        if parsed_count < tried:
+            return chunks
+        tried *= 4
+
+
 def history_test_tier(chunks: DataFrame, n: int) -> DataFrame:
-    """History rows of the first n good page chunks by chunk_no.
-
-    First a top-n over the chunk numbers of good chunks (narrow: n numbers
-    per task), then only those chunks are shaped; the answer does not depend
-    on partitioning."""
-    parsed = history_dump.parse_chunks(chunks)
-    first = parsed.where(F.col("reason").isNull()).select("chunk_no").orderBy("chunk_no").limit(n)
-    chosen = chunks.join(first, "chunk_no", "left_semi")
-    return history_dump.read_history_dump(chosen)
+    """History rows of the first n good page chunks by chunk_no, whatever the partitioning."""
+    return history_dump.read_history_dump(first_pages(chunks, n))
 
 
 def pagelinks_test_tier(lines: DataFrame, n: int) -> DataFrame:

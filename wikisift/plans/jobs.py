@@ -313,6 +313,19 @@ def find_experts_batch(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
                                       catalog.expert_requests(spark, data_dir), k)
 
 
+def experts_from_dumps(spark: SparkSession, data_dir: str, tier: str = "full", k: int = 3,
+                       root: str | None = None) -> DataFrame:
+    """Answer every request from the newer raw dumps alone: load both into one folder of
+    root, then run the expert search on the tables read back from it. The test tier
+    holds the pages and statements that the two test-tier jobs keep."""
+    root = root or fresh_path(spark, "lake")
+    ingest.fill_shared_tier(catalog.history_xml(spark, data_dir), catalog.links_sql(spark, data_dir), root, tier,
+                            DEFAULT_HISTORY_TIER_PAGES, DEFAULT_LINKS_TIER_STATEMENTS)
+    return experts.find_experts_batch(lake.scan_shared(spark, root, tier, "revisions"),
+                                      lake.scan_shared(spark, root, tier, "pagelinks"),
+                                      catalog.expert_requests(spark, data_dir), k)
+
+
 def recent_experts_batch(spark: SparkSession, data_dir: str, months: int = 12,
                          k: int = 3) -> DataFrame:
     return experts.recent_experts_batch(_hist(spark, data_dir), _links(spark, data_dir),

@@ -1,7 +1,8 @@
 """The master lake: one folder per table and tier.
 
 Layout: <root>/<tier>/history and <root>/<tier>/pagelinks, tier 'full' or
-'test'. Tables are Parquet by default (columnar, with predicate pushdown
+'test', or both tables in the folder <root>/<tier> itself, told apart by file
+names that start with 'revisions.' and 'pagelinks.'. Tables are Parquet by default (columnar, with predicate pushdown
 and column pruning for the repeated expert queries) or Avro under the
 fixed Avro schemas. Writes never overwrite: a table is written to a staging
 folder by Spark's commit protocol and renamed into place only once
@@ -26,6 +27,8 @@ AVRO_FORMAT = "avro"
 # short name is not registered on the classpath.
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 DEFAULT_RECORDS_PER_FILE = 100_000
+# The tables of a shared tier folder by the start of their file names.
+SHARED_TABLES = {"revisions": (HISTORY, HISTORY_AVRO), "pagelinks": (PAGELINKS, PAGELINKS_AVRO)}
 
 
 def check_tier(tier: str) -> str:
@@ -122,6 +125,51 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", avro_schema: str
     return path
 
 
+def _shared_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path, _ = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+
+def write_shared(df: DataFrame, root: str, tier: str, table: str, fmt: str = "parquet",
+                 records_per_file: int = DEFAULT_RECORDS_PER_FILE, resume: bool = False) -> None:
+    """Write df as the files '<table>.*' of the folder <root>/<tier>, which both tables
+    share: 'revisions' holds the history, 'pagelinks' the links.
+
+    Spark first commits all files to a staging folder, from which they are moved one
+    by one; a mark tells readers that the last one has arrived. With resume, a run
+    that was stopped in between is finished from its own files, so no row is lost or
+    stands there twice, and a complete table is left as it is. Without it, a table
+    that exists or was begun is an error."""
+    schema, avro_schema = SHARED_TABLES[table]
+    df = df.select(*schema.names)
+    if not same_shape(df.schema, schema):
+        raise ValueError(f"{table} rows do not match the fixed schema: {df.schema.simpleString()}")
+    spark, folder = df.sparkSession, f"{root.rstrip('/')}/{check_tier(tier)}"
+    names = _shared_names(spark, folder)
+    committed = [n for n in names if n.startswith(f"_{table}-staging-") and path_exists(spark, f"{folder}/{n}/_SUCCESS")]
+    if not resume and (committed or any(n.startswith((f"{table}.", f"_{table}.complete")) for n in names)):
+        raise FileExistsError(f"{folder} already holds {table} files")
+    if f"_{table}.complete" in names:
+        return
+    staging = f"{folder}/{committed[0]}" if committed else f"{folder}/_{table}-staging-{uuid.uuid4().hex[:12]}"
+    if not committed:
+        _writer(df, fmt, avro_schema, records_per_file).save(staging)
+    for name in _shared_names(spark, staging):
+        if name.startswith("part-"):
+            _rename(spark, f"{staging}/{name}", f"{folder}/{table}.{name}")
+    _rename(spark, f"{staging}/_SUCCESS", f"{folder}/_{table}.complete")
+
+
+def scan_shared(spark: SparkSession, root: str, tier: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """The table 'revisions' or 'pagelinks' of a tier's shared folder. One whose files
+    have not all arrived is an error, never a partial result."""
+    schema, avro_schema = SHARED_TABLES[table]
+    folder = f"{root.rstrip('/')}/{check_tier(tier)}"
+    if not path_exists(spark, f"{folder}/_{table}.complete"):
+        raise FileNotFoundError(f"{folder} holds no complete table of {table} files")
+    return validated(_read(spark, folder, fmt, avro_schema, f"{table}.*"), schema, table)
+
+
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """df, written once below the shared work folder, for jobs that read it several
     times: nothing is computed again, also not when an executor is lost."""

@@ -99,11 +99,9 @@ def stream_pagelinks_ingest(spark: SparkSession, source: str, out: str,
 
 def streamed_flat_history(spark: SparkSession, hist_root: str) -> DataFrame:
     """Flat rows of a streamed history table (one row per revision). The
-    batch and namespace folders become columns on read; the namespace gets
-    its fixed type back and the schema is checked."""
-    df = spark.read.parquet(hist_root).drop("batch_id")
-    df = df.select("h_title", F.col("h_namespace").cast("bigint").alias("h_namespace"), "h_id", "h_revisions")
-    return flat_history(lake.validated(df, HISTORY, "history"))
+    batch and namespace folders become columns on read. The fixed schema is given,
+    as batches without a good page leave no file that tells it."""
+    return flat_history(spark.read.schema(HISTORY).parquet(hist_root).select(*HISTORY.names))
 
 
 def _good_revisions(chunks: DataFrame) -> DataFrame:
@@ -139,8 +137,8 @@ def stream_contributor_counts(spark: SparkSession, source: str, out: str,
     updates_root = f"{out}/updates"
     revs = _good_revisions(_source(spark, source, max_files_per_trigger))
     c = F.col("r.contributor")
-    human = revs.where(is_human(c["username"], c["id"]))
-    counts = human.groupBy(c["username"].alias("contributeur")) \
+    name = F.nullif(c["username"], F.lit(""))  # an empty name is none, as in the master history
+    counts = revs.where(is_human(name, c["id"])).groupBy(name.alias("contributeur")) \
         .agg(F.count(F.lit(1)).alias("quantite"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
