@@ -36,6 +36,7 @@ CASES = {
     "find_experts_batch_lenient": (jobs.find_experts_batch_lenient, experts.FIND_EXPERTS_BATCH_LENIENT_SQL),
     "experts_per_article": (jobs.experts_per_article, experts.EXPERTS_PER_ARTICLE_SQL),
     "expert_leaderboard": (jobs.expert_leaderboard, experts.EXPERT_LEADERBOARD_SQL),
+    "expert_succession": (jobs.expert_succession, experts.EXPERT_SUCCESSION_SQL),
     "normalize_subject": (jobs.normalize_subject_requests, experts.NORMALIZE_SUBJECT_SQL),
     "resolve_expert_requests": (jobs.resolve_expert_requests, experts.RESOLVE_EXPERT_REQUESTS_SQL),
     "article_links": (jobs.article_links, links.ARTICLE_LINKS_SQL),

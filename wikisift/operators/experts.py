@@ -29,7 +29,7 @@ from wikisift.operators.links import (
     article_links, article_title_ids, inbound_links, on_inbound_pages, on_outbound_pages, outbound_links,
     title_to_page)
 from wikisift.operators.revisions import (
-    ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions, page_copies)
+    ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions, page_copies, with_revision_fields)
 
 
 def find_subject(history: DataFrame, title: str) -> DataFrame:
@@ -399,23 +399,51 @@ def find_experts_batch_lenient(history: DataFrame, links: DataFrame, requests: D
     return experts_for_requests(history, links, asked, k).drop("page_id")
 
 
-def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
-    """(page_id, rank, contributeur, quantite): top-k human contributors of
-    every article on that page alone. A page stored twice counts once.
+def contributors_per_article(history: DataFrame) -> DataFrame:
+    """(page_id, contributeur, quantite): human revisions of every article per name. A
+    page stored twice counts once.
 
     Counts are summed over all stored rows per (page, name) and divided by
     the page's number of copies (identical rows contribute equally), so no
-    nested page row is shuffled to de-duplicate it. The ranking window then
-    reuses the page partitioning of the join."""
+    nested page row is shuffled to de-duplicate it."""
     arts = article_pages(history)
     human = arts.select("h_id", F.explode("h_revisions.r_contributor").alias("c")) \
         .where(is_human("c.r_username", "c.r_contributor_id"))
     totals = human.groupBy("h_id", F.col("c.r_username").alias("contributeur")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    counts = totals.join(page_copies(arts), "h_id").select(
+    return totals.join(page_copies(arts), "h_id").select(
         F.col("h_id").alias("page_id"), "contributeur",
         (F.col("n") / F.col("copies")).cast("bigint").alias("quantite"))
-    return top_k_per_key(counts, "page_id", k)
+
+
+def experts_per_article(history: DataFrame, k: int = 3) -> DataFrame:
+    """(page_id, rank, contributeur, quantite): top-k human contributors of
+    every article on that page alone. The ranking window reuses the page
+    partitioning of the counts."""
+    return top_k_per_key(contributors_per_article(history), "page_id", k)
+
+
+def expert_succession(history: DataFrame) -> DataFrame:
+    """(page_id, lead_no, contributeur, lead_start, lead_end, quantite): who led each
+    article's human revisions, from when to when, and with how many on taking the lead.
+
+    Revisions count in order of time, id and stored order; in a tie the leader stays. So
+    a lead passes on with a revision that brings its author more than anybody had before.
+    A page stored twice counts once, and is moved as one row."""
+    pages = with_revision_fields(article_pages(history), "r_id", "r_timestamp", "r_contributor") \
+        .select("h_id", "h_revisions").dropDuplicates(["h_id"])
+    revs = pages.select(F.col("h_id").alias("page_id"), F.posexplode("h_revisions").alias("pos", "r")) \
+        .where(is_human("r.r_contributor.r_username", "r.r_contributor.r_contributor_id")) \
+        .select("page_id", F.col("r.r_contributor.r_username").alias("contributeur"), F.col("r.r_timestamp").alias("lead_start"),
+                F.struct("r.r_timestamp", "r.r_id", "pos").alias("at"))
+    in_time = Window.partitionBy("page_id").orderBy("at")
+    counted = revs.withColumn("quantite", F.row_number().over(Window.partitionBy("page_id", "contributeur").orderBy("at")).cast("bigint"))
+    records = counted.withColumn("most", F.max("quantite").over(in_time.rowsBetween(Window.unboundedPreceding, -1))) \
+        .where(F.col("most").isNull() | (F.col("quantite") > F.col("most")))
+    leads = records.withColumn("previous", F.lag("contributeur").over(in_time)) \
+        .where(F.col("previous").isNull() | (F.col("previous") != F.col("contributeur")))
+    return leads.select("page_id", F.row_number().over(in_time).alias("lead_no"), "contributeur", "lead_start",
+                        F.lead("lead_start").over(in_time).alias("lead_end"), "quantite")
 
 
 def expert_leaderboard(history: DataFrame, k: int = 3) -> DataFrame:
@@ -530,6 +558,22 @@ ranked AS (SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id
            FROM counts)
 SELECT page_id, rank, contributeur, quantite FROM ranked WHERE rank <= 3"""
 
+EXPERT_SUCCESSION_SQL = f"""WITH
+pages AS (SELECT h_id, any_value(h_revisions) AS h_revisions FROM wiki_history WHERE h_namespace = 0 GROUP BY h_id),
+revs AS (SELECT h_id AS page_id, unnest(h_revisions) AS r, unnest(range(len(h_revisions))) AS pos FROM pages),
+named AS (SELECT page_id, pos, r.r_id AS r_id, r.r_timestamp AS r_timestamp, r.r_contributor.r_username AS contributor,
+                 r.r_contributor.r_contributor_id AS contributor_id FROM revs),
+counted AS (SELECT *, row_number() OVER (PARTITION BY page_id, contributor ORDER BY r_timestamp, r_id, pos) AS n
+            FROM named WHERE {HUMAN_RULE_SQL}),
+records AS (SELECT *, max(n) OVER (PARTITION BY page_id ORDER BY r_timestamp, r_id, pos
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS most FROM counted),
+leads AS (SELECT *, lag(contributor) OVER (PARTITION BY page_id ORDER BY r_timestamp, r_id, pos) AS previous
+          FROM records WHERE most IS NULL OR n > most)
+SELECT page_id, CAST(row_number() OVER life AS INTEGER) AS lead_no, contributor AS contributeur, r_timestamp AS lead_start,
+       lead(r_timestamp) OVER life AS lead_end, n AS quantite
+FROM leads WHERE previous IS NULL OR previous <> contributor
+WINDOW life AS (PARTITION BY page_id ORDER BY r_timestamp, r_id, pos)"""
+
 NORMALIZE_SUBJECT_SQL = """
 SELECT request_id, replace(title, '_', ' ') AS subject FROM expert_requests"""
 

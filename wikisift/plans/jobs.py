@@ -16,8 +16,8 @@ from wikisift import catalog
 from wikisift.config import fresh_path
 from wikisift.functions.text import drop_invalid_utf8
 from wikisift.functions.titles import normalize_subject
-from wikisift.operators import activity, experts, graph, learning, links as link_ops, quality
-from wikisift.operators import redirects as redirect_ops, revisions, sketches
+from wikisift.operators import activity, bursts, experts, graph, learning, links as link_ops, quality
+from wikisift.operators import redirects as redirect_ops, revisions, sketches, suggestions, topics
 from wikisift.plans import ingest, snapshots
 from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
@@ -349,6 +349,17 @@ def experts_per_article(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return experts.experts_per_article(_hist(spark, data_dir), k)
 
 
+def expert_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foremost expert on each article at any time."""
+    return experts.expert_succession(_hist(spark, data_dir))
+
+
+def suggest_titles(spark: SparkSession, data_dir: str, k: int = 3, max_edits: int = 2) -> DataFrame:
+    """The articles that misspelt requests and red links probably mean."""
+    return suggestions.suggest_titles(_hist(spark, data_dir), _links(spark, data_dir),
+                                      catalog.expert_requests(spark, data_dir), k, max_edits)
+
+
 def expert_leaderboard(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return experts.expert_leaderboard(_hist(spark, data_dir), k)
 
@@ -398,6 +409,11 @@ def edit_sessions(spark: SparkSession, data_dir: str, gap: int = 3600) -> DataFr
     return activity.edit_sessions(_hist(spark, data_dir), gap)
 
 
+def edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of every article's life and which of them are bursts of editing."""
+    return bursts.edit_bursts(_hist(spark, data_dir))
+
+
 def mutual_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of people who undid each other's revisions on an article."""
     return quality.mutual_reverts(_hist(spark, data_dir))
@@ -498,6 +514,11 @@ def article_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(_hist(spark, data_dir), _links(spark, data_dir))
 
 
+def topic_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic of every article and the topic's foremost contributors."""
+    return topics.topic_experts(_hist(spark, data_dir), _links(spark, data_dir))
+
+
 def link_distance_from_subject(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     title = _title(spark, data_dir, title)
     return graph.link_distances(_hist(spark, data_dir), _links(spark, data_dir), title)
