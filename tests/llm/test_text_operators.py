@@ -124,16 +124,70 @@ def test_benchmark_items_with_edits(spark):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def _fewest_edits(item, text):
+    """Edits that turn item into the nearest substring of text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (a != b), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_leaks_match_a_search_of_every_text(spark):
+    rng = random.Random(9)
+    items = [" ".join("".join(rng.choices("abcd", k=rng.randint(1, 5))) for _ in range(n)) for n in (1, 2, 8, 15, 25) for _ in range(4)]
+    texts = ["party art", "an art.", None, "", *items]
+    for item in items * 3:
+        letters = list(f"{rng.choice(items)} {item} {rng.choice(items)}")
+        for _ in range(rng.randint(0, 6)):
+            letters[rng.randrange(len(letters))] = rng.choice(["a", "b ", ""])
+        texts.append("".join(letters))
+    items.append("art")
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            edits = _fewest_edits(f" {item} ", f" {decontamination.plain(text or '')} ")
+            if edits <= int(len(item) * 0.1):
+                want[d, i] = edits
+    docs = _docs(spark, texts)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for repeated, block in ((docs, 10**6), (docs.unionByName(docs), 10**6), (docs.unionByName(docs), 100)):
+        got = decontamination.benchmark_leaks(repeated, benchmark, 0.1, block).collect()
+        assert len(got) == len(want) and {(r.doc_id, r.item_id): r.edits for r in got} == want
+
+
+def test_fingerprints_of_shifted_texts_and_repeated_ids(spark):
+    rng = random.Random(4)
+    text = "".join(rng.choices("abcdefgh", k=3000))  # without a space
+    near = spark.createDataFrame([(text, "x" + text)], "a string, b string").select(
+        fingerprints.likeness(fingerprints.winnowed("a"), fingerprints.winnowed("b"))).first()[0]
+    assert near > 0.95
+    rows = [(i % 40, f"t{i}") for i in range(43)]
+    got = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string"), text=F.col("text")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(rows)
+    assert all(r.next_text in {t for i, t in rows if i == r.doc_id or i == (r.doc_id - 1) % 40} for r in got)
+
+
+def test_shards_keep_all_columns(spark):
+    names = ["doc_id", "text", "slice", "nth", "start", "size", "row", "text_key", "_id"]
+    docs = spark.createDataFrame([(i, f"text {i}", *(f"{n}{i}" for n in names[2:])) for i in range(50)], names)
+    got = sharding.sharded(docs, shards=4)
+    assert got.columns == [*names, "shard", "slot"]
+    assert got.select(names).exceptAll(docs).count() == 0 and got.count() == 50
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     def text(letters, n):
         return " ".join("".join(rng.choices(letters, k=4)) for _ in range(n))
     rows = [(i, text("aeiost", 30), "x") if i % 2 else (i, text("zkwyun", 30), "y") for i in range(80)]
-    docs = spark.createDataFrame([*rows, (80, None, "x"), (81, "12 !?", "y")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (80, None, "x"), (81, "12 !?", "y"), (82, "λόγος", "y")], "doc_id long, text string, lang string")
     profiles = language_id.language_profiles(docs.where("doc_id < 40"))
     got = {r.doc_id: r for r in language_id.predict_language(docs, profiles).collect()}
     assert all(got[i].lang_pred == lang and 0 < got[i].score <= 1 for i, _, lang in rows)
     assert got[80][1:] == got[81][1:] == ("und", 0.0)
+    assert got[82].lang_pred in ("x", "y") and got[82].score == 0
     assert language_id.identified(docs, profiles).count() == 80
     assert language_id.predict_language(docs, {}).where("lang_pred <> 'und'").count() == 0
 
@@ -176,7 +230,10 @@ def test_copied_pages_and_quotes_without_article_tags(spark):
     ("<div class='no-sidebar'><p>a</div>", "a"), ("<div id=x class='with-nav'><main>a</main></div>", "a"),
     ("<div class='sidebar layout'><article>a</article><div class='ad'>s</div></div>", "a"),
     ("<article>a</article><div class='related'><article>other</article></div>", "a"),
-    ("<div class='no-ads sidebar'>s</div>", "")])
+    ("<div class='no-ads sidebar'>s</div>", ""),
+    ("<article><h2 id='related-work'>a</h2><p data-id='share'>b</p><p>c <span class='notice'>d</span> <a title='a hidden lake'>e</a></p>"
+     "<div class='share'>s</div><p hidden>h</p><p style='display: none'>h</p></article>", "a\nb\nc d e"),
+    ("<article><p title=Joe's>a</p><p title='x > y'>b</p><p title=\"it's\">c</article>", "a\nb\nc")])
 def test_wrappers_named_after_what_stands_beside_the_text(page, text):
     assert "\n".join(t for t, _ in main_text.page_blocks(page)) == text
 

@@ -1,6 +1,7 @@
 """Find benchmark items in documents, also when a few characters differ.
 
-Texts are compared as lower-case words joined by single spaces. An item may
+Texts are compared as lower-case words, each between single spaces, so that an item is
+found as whole words only. An item may
 differ in a share of its characters, its error budget of k edits. Cut into
 k + 1 pieces, at least one piece of a leaked copy is unchanged, so exact hits
 of the pieces (one Aho-Corasick automaton for all) find every candidate, and a
@@ -47,7 +48,7 @@ class _Items:
     """An automaton over the pieces of some items."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(i, text, int(len(text) * error_rate)) for i, text in items]
+        self.items = [(i, f" {text} ", int(len(text) * error_rate)) for i, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, most) in enumerate(self.items):
             cuts = [len(text) * k // (most + 1) for k in range(most + 2)]
@@ -60,7 +61,7 @@ class _Items:
 
     def found(self, text: str) -> dict[int, int]:
         """The fewest edits for each item that text holds."""
-        text, best, tried = plain(text), {}, set()
+        text, best, tried = f" {plain(text)} ", {}, set()
         for end, (length, where) in self.automaton.iter(text):
             for n, offset in where:
                 item_id, item, most = self.items[n]
@@ -82,8 +83,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
     Every whole text is read once for each block of about block_chars
     characters of items, which is all that a task ever holds of the benchmark.
-    Null and empty items match nothing; null texts hold none; repeated items
-    with one item_id count once."""
+    Null and empty items match nothing; null texts hold none. Rows that share a
+    doc_id or an item_id count as one, with the fewest edits of any of them."""
     spark = docs.sparkSession
     items = benchmark.where(F.length(F.trim("text")) > 0).select(F.col("item_id").cast("long").alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -104,7 +105,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0
 
         part = texts.mapInArrow(scan, "doc_id long, item_id long, edits long")
         leaks = part if leaks is None else leaks.unionByName(part)
-    return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits")) if blocks > 1 else leaks
+    return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:

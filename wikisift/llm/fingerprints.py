@@ -1,6 +1,7 @@
 """Document fingerprints by winnowing, with DataFrame functions only.
 
-A text is cut into tokens (words, long ones in pieces), every run of GRAM tokens
+A text is cut into tokens (words of up to 12 characters, and the single characters
+of longer ones, so that no token depends on what stands before it), every run of GRAM tokens
 is hashed, and of every WINDOW neighbouring hashes the lowest is kept, the
 rightmost one if several are equal, with its position. Two texts that share a
 run of GRAM + WINDOW - 1 tokens therefore share a kept hash."""
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from wikisift.llm.common import partitions
 
 GRAM, WINDOW = 3, 8
-_TOKEN = "[^\\x20\\x09-\\x0D]{1,12}"
+_TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{1,12}+(?![^\x20\x09-\x0D])|[^\x20\x09-\x0D]"
 _PLACES = 24  # bits of a kept value that hold the position
 
 
@@ -62,7 +63,7 @@ def readable(kept: str | Column) -> Column:
 def with_next(docs: DataFrame, **values: Column) -> DataFrame:
     """docs with the named values of each document and, as next_<name>, those of
     the document with the next lower doc_id; after the lowest comes the highest.
-    docs needs unique doc_ids.
+    Rows that share a doc_id follow each other in any order.
 
     Ids are cut at quantiles into blocks, each ordered within one task; only the
     first document of each block also travels to the block before it."""
@@ -75,7 +76,7 @@ def with_next(docs: DataFrame, **values: Column) -> DataFrame:
     first = docs.groupBy("_block").agg(F.max("doc_id").alias("_first")).select(
         F.col("_block").alias("_to"),
         F.coalesce(F.lead("_first").over(every), F.first("_first").over(every)).alias("_id"))
-    heads = docs.join(F.broadcast(first), F.col("doc_id") == F.col("_id")).select("_to", value.alias("_head"))
+    heads = docs.join(F.broadcast(first), F.col("doc_id") == F.col("_id")).groupBy("_to").agg(F.min(value).alias("_head"))
     order = Window.partitionBy("_block").orderBy(F.desc("doc_id"))
     found = docs.withColumn("_own", value).withColumn("_next", F.lead("_own").over(order))
     found = found.join(heads, F.col("_block") == F.col("_to")).withColumn("_next", F.coalesce("_next", "_head"))

@@ -88,8 +88,7 @@ def _predictor(profiles: dict[str, np.ndarray], size: int) -> Callable[[str | No
         at[known[at] != top] = len(known)
         apart = np.minimum(np.abs(ranks[at] - np.arange(len(top))[:, None]), size).sum(0)
         k = int(apart.argmin())
-        score = 1 - float(apart[k]) / (size * len(top))
-        return (langs[k], score) if score > 0 else (UNKNOWN, 0.0)
+        return langs[k], 1 - float(apart[k]) / (size * len(top))
 
     return best
 
@@ -98,8 +97,8 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: int
     """docs' doc_id with lang_pred and score for every row.
 
     score is 1 for ranks that are all in place and 0 if no n-gram is known.
-    Null texts, texts without a letter and texts with score 0 get `und` and 0.
-    Equal distances go to the language that sorts first."""
+    Null texts and texts without a letter get `und` and 0. Equal distances go to
+    the language that sorts first."""
     best = _predictor(profiles, size)
 
     def predict(batches):

@@ -22,15 +22,17 @@ PROSE = 25
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.I | re.S)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+# In an article only an element of these can be boilerplate by its name; others are part of its text.
+_BOXES = {"div", "section", "ul", "ol", "dl", "table", "details"}
 _NOISE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 _NOISE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _WITHOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with)[_-][\w-]+", re.I)  # says what stands beside the text
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
+_HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -77,11 +79,13 @@ def page_blocks(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple
                     break
         elif not m["more"].endswith("/"):
             _, noise, article = stack[-1]
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(m["more"])) if m["more"] else ""
+            found = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(m["more"])} if m["more"] else {}
+            names = " ".join(found[name] for name in ("class", "id", "role") if name in found)
             by_name = bool(names and tag not in ("html", "body", "article", "main") and m.start() not in wrappers
+                           and (tag in _BOXES or not article)
                            and _NOISE_NAME.search(_WITHOUT.sub("", names)))
             here = (by_name or tag in _NOISE_TAGS or tag == "header" and not article
-                    or bool(m["more"] and _HIDDEN.search(m["more"])))
+                    or "hidden" in found or bool(_HIDDEN.search(found.get("style", ""))))
             if here and not noise:
                 close()
             if tag in ("p", "li") and stack[-1][0] == tag:  # left open

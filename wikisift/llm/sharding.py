@@ -92,17 +92,15 @@ def sharded(docs: DataFrame, shards: int = 16, tolerance: float = 0.01, rows_per
     A shard is written in slices of about rows_per_slice rows, dealt by hashed
     id, and slots count on from slice to slice, so no task holds a whole shard."""
     docs = docs.drop("shard", "slot")
-    keyed = docs.withColumns({"_text": F.xxhash64(F.coalesce("text", F.lit(""))), "_id": F.xxhash64("doc_id")})
-    keys = written(keyed.select(F.col("_text").alias("text_key"), F.col("_id").alias("id_key"),
-                                text_bytes().alias("size")), "shard-keys")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
+                        F.xxhash64("doc_id").alias("id_key"), text_bytes().alias("size"))
+    keys = written(keyed.drop("row"), "shard-keys")
     shard = _shard(balanced_cuts(keys, shards, tolerance))
     slices = 1 + keys.count() // (rows_per_slice * shards)
     piece = F.pmod("id_key", F.lit(slices))
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = keys.groupBy(shard.alias("shard"), piece.alias("slice")).agg(F.count(F.lit(1)).alias("n")) \
         .select("shard", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    placed = keyed.withColumnsRenamed({"_text": "text_key", "_id": "id_key"})
-    placed = placed.withColumns({"shard": shard, "slice": piece})
     within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("text_key", "id_key")) - 1
-    return placed.withColumn("nth", within).join(starts, ["shard", "slice"]) \
-        .select(*docs.columns, "shard", (F.col("start") + F.col("nth")).alias("slot"))
+    return keyed.withColumns({"shard": shard, "slice": piece}).withColumn("nth", within).join(starts, ["shard", "slice"]) \
+        .select(*(F.col("row")[c].alias(c) for c in docs.columns), "shard", (F.col("start") + F.col("nth")).alias("slot"))
