@@ -16,12 +16,12 @@ from wikisift import catalog
 from wikisift.config import fresh_path
 from wikisift.functions.text import drop_invalid_utf8
 from wikisift.functions.titles import normalize_subject
-from wikisift.operators import activity, bursts, experts, graph, learning, links as link_ops, quality
+from wikisift.operators import activity, bursts, cores, experts, graph, learning, links as link_ops, quality
 from wikisift.operators import redirects as redirect_ops, revisions, sketches, suggestions, topics
 from wikisift.plans import ingest, snapshots
 from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
-from wikisift.streaming import jobs as streaming
+from wikisift.streaming import alerts, jobs as streaming
 
 DEFAULT_HISTORY_TIER_PAGES = 100
 DEFAULT_LINKS_TIER_STATEMENTS = 10
@@ -148,6 +148,12 @@ def stream_contributor_counts(spark: SparkSession, data_dir: str, out: str | Non
     return streaming.stream_contributor_counts(spark, f"{data_dir.rstrip('/')}/history_xml.parquet", out)
 
 
+def stream_expert_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Alerts to the experts on an article about others' new revisions in history_xml."""
+    out = out or fresh_path(spark, "stream-alerts")
+    return alerts.stream_expert_alerts(spark, f"{data_dir.rstrip('/')}/history_xml.parquet", _hist(spark, data_dir), out)
+
+
 # ------------------------------------------------------------- scans, views
 
 def scan_history(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
@@ -519,6 +525,11 @@ def topic_experts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topic_experts(_hist(spark, data_dir), _links(spark, data_dir))
 
 
+def article_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each article lies in the dense core of the link graph."""
+    return cores.article_cores(_hist(spark, data_dir), _links(spark, data_dir))
+
+
 def link_distance_from_subject(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     title = _title(spark, data_dir, title)
     return graph.link_distances(_hist(spark, data_dir), _links(spark, data_dir), title)

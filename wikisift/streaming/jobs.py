@@ -23,7 +23,7 @@ from wikisift.schemas import HISTORY
 from wikisift.sources import history_dump, lake, pagelinks_dump
 
 
-def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+def chunk_source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     """Stream the Parquet files of a table: a folder of files, or one file
     (then its folder is watched for that file name)."""
     schema = spark.read.parquet(path).schema
@@ -36,18 +36,18 @@ def _source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     return reader.parquet(path)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
 def _write_batch(df: DataFrame, root: str, batch_id: int, writer) -> None:
-    path = _batch_path(root, batch_id)
+    path = batch_path(root, batch_id)
     if lake.path_exists(df.sparkSession, path):
         return
     writer(df, path)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
+def run_to_end(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(handler)
@@ -66,7 +66,7 @@ def stream_history_ingest(spark: SparkSession, source: str, out: str,
     hist, bad = f"{out}/history", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if lake.path_exists(spark, _batch_path(hist, batch_id)):
+        if lake.path_exists(spark, batch_path(hist, batch_id)):
             return  # written last, so the batch is complete
         parsed = lake.kept(history_dump.parse_chunks(batch), "parsed-batch")
         _write_batch(parsed.where(F.col("reason").isNotNull()).select("chunk_no", "dump_file", "reason"),
@@ -74,7 +74,7 @@ def stream_history_ingest(spark: SparkSession, source: str, out: str,
         _write_batch(history_dump.shape_history(parsed).drop("chunk_no"), hist, batch_id,
                      lambda d, p: lake.write_history(d, p))
 
-    _run(_source(spark, source, max_files_per_trigger), f"{out}/_checkpoint", handle)
+    run_to_end(chunk_source(spark, source, max_files_per_trigger), f"{out}/_checkpoint", handle)
     return {"history": hist, "quarantine": bad}
 
 
@@ -85,7 +85,7 @@ def stream_pagelinks_ingest(spark: SparkSession, source: str, out: str,
     links, bad = f"{out}/pagelinks", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if lake.path_exists(spark, _batch_path(links, batch_id)):
+        if lake.path_exists(spark, batch_path(links, batch_id)):
             return  # written last, so the batch is complete
         stmts = lake.kept(pagelinks_dump.pagelinks_statements(batch).drop("body"), "split-batch")
         _write_batch(pagelinks_dump.bad_statements(stmts), bad, batch_id,
@@ -93,7 +93,7 @@ def stream_pagelinks_ingest(spark: SparkSession, source: str, out: str,
         _write_batch(pagelinks_dump.statement_links(stmts), links, batch_id,
                      lambda d, p: lake.write_pagelinks(d, p))
 
-    _run(_source(spark, source, max_files_per_trigger), f"{out}/_checkpoint", handle)
+    run_to_end(chunk_source(spark, source, max_files_per_trigger), f"{out}/_checkpoint", handle)
     return {"pagelinks": links, "quarantine": bad}
 
 
@@ -119,14 +119,14 @@ def stream_hourly_edit_counts(spark: SparkSession, source: str, out: str,
     counted by a stateful streaming aggregation without a watermark (late
     revisions are never dropped)."""
     updates_root = f"{out}/updates"
-    revs = _good_revisions(_source(spark, source, max_files_per_trigger))
+    revs = _good_revisions(chunk_source(spark, source, max_files_per_trigger))
     hourly = revs.select(utc_hour_start(epoch_seconds(F.col("r.timestamp"))).alias("window_start")) \
         .groupBy("window_start").agg(F.count(F.lit(1)).alias("n_revisions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, updates_root, batch_id, lambda d, p: lake.write_table(d, p))
 
-    _run(hourly, f"{out}/_checkpoint", handle, output_mode="update")
+    run_to_end(hourly, f"{out}/_checkpoint", handle, output_mode="update")
     return _latest_per_key(spark.read.parquet(updates_root), ["window_start"], "n_revisions")
 
 
@@ -135,7 +135,7 @@ def stream_contributor_counts(spark: SparkSession, source: str, out: str,
     """(contributeur, quantite): running count of human revisions per name
     over the good chunks of the dump, all namespaces."""
     updates_root = f"{out}/updates"
-    revs = _good_revisions(_source(spark, source, max_files_per_trigger))
+    revs = _good_revisions(chunk_source(spark, source, max_files_per_trigger))
     c = F.col("r.contributor")
     name = F.nullif(c["username"], F.lit(""))  # an empty name is none, as in the master history
     counts = revs.where(is_human(name, c["id"])).groupBy(name.alias("contributeur")) \
@@ -144,5 +144,5 @@ def stream_contributor_counts(spark: SparkSession, source: str, out: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, updates_root, batch_id, lambda d, p: lake.write_table(d, p))
 
-    _run(counts, f"{out}/_checkpoint", handle, output_mode="update")
+    run_to_end(counts, f"{out}/_checkpoint", handle, output_mode="update")
     return _latest_per_key(spark.read.parquet(updates_root), ["contributeur"], "quantite")
