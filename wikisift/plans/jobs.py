@@ -232,8 +232,10 @@ def redirect_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redirect pages of the history dump with their target title, and
     whether that target is an article of the dump or of the master history
     (a redirect whose target is missing is broken)."""
-    redirects = history_dump.redirect_pages(catalog.history_xml(spark, data_dir))
-    dump_titles = history_dump.read_history_dump(catalog.history_xml(spark, data_dir)) \
+    parsed = history_dump.parse_chunks(catalog.history_xml(spark, data_dir)).withColumn("p", F.col("p").dropFields("revision"))
+    parsed = lake.kept(parsed, "parsed-pages")
+    redirects = history_dump.redirect_pages(parsed)
+    dump_titles = parsed.where("reason IS NULL").select(F.col("p.title").alias("h_title"), F.col("p.ns").alias("h_namespace")) \
         .where(F.col("h_namespace") == 0).select("h_title")
     master_titles = revisions.article_pages(_hist(spark, data_dir)).select("h_title")
     titles = dump_titles.unionByName(master_titles).distinct()
