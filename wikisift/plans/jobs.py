@@ -16,8 +16,8 @@ from wikisift import catalog
 from wikisift.config import fresh_path
 from wikisift.functions.text import drop_invalid_utf8
 from wikisift.functions.titles import normalize_subject
-from wikisift.operators import activity, bursts, cores, experts, graph, learning, links as link_ops, quality
-from wikisift.operators import redirects as redirect_ops, revisions, sketches, suggestions, topics
+from wikisift.operators import activity, bursts, closeness, cores, experts, graph, learning, links as link_ops, quality
+from wikisift.operators import panel, redirects as redirect_ops, revisions, sketches, suggestions, topics
 from wikisift.plans import ingest, snapshots
 from wikisift.schemas import HISTORY, PAGELINKS
 from wikisift.sources import history_dump, lake, pagelinks_dump
@@ -532,6 +532,16 @@ def article_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.article_cores(_hist(spark, data_dir), _links(spark, data_dir))
 
 
+def closest_experts(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The experts of every request, weighed by how close their articles are to it."""
+    return closeness.closest_experts(_hist(spark, data_dir), _links(spark, data_dir), catalog.expert_requests(spark, data_dir), k)
+
+
+def expert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small panel of contributors with an expert on every article."""
+    return panel.expert_panel(_hist(spark, data_dir))
+
+
 def link_distance_from_subject(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     title = _title(spark, data_dir, title)
     return graph.link_distances(_hist(spark, data_dir), _links(spark, data_dir), title)
