@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,6 +204,31 @@ def test_disguised_personal_data(spark):
                      [texts[2]], [], ["10.0.0.1"], [], [texts[6], "smith@example.com"], [texts[7], "smith@example.com"]]
 
 
+def test_plain_personal_data_matches_plain_patterns():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def right(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": kind == "ip" and all(int(p) < 256 for p in found.split(".")),
+                "card": 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(8)
+    for _ in range(20_000):  # made-up strings of the signs that the patterns know
+        text = "".join(rng.choices(["a", "B", "@", ".", "+", "-", " ", "(", "1", "25", "0000", "4111 1111", "é", "\n"], k=rng.randint(1, 25)))
+        want = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if right(kind, m[0])]
+        assert sorted(personal_data.plain_spans(text)) == sorted(want), text
+
+
+@pytest.mark.parametrize("text", [" " * 100_000, "\n" * 100_000 + "at", " dot" * 30_000, "a." * 50_000 + "@", "@" * 100_000,
+                                  "a@b.example one two three " * 10_000])
+def test_long_texts_take_linear_time(text):
+    start = time.process_time()
+    assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == []
+    assert time.process_time() - start < 3
+
+
 def test_main_text(spark):
     def page(body, more="<div>Read all our news here each day of the week</div>"):
         return f"<html><title>t</title><body><nav>menu</nav>{more}{body}<div class='ad x'>buy</div><footer>f</footer></body>"

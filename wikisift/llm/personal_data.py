@@ -8,6 +8,7 @@ What that adds is reported at its place in the source text."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -35,11 +36,14 @@ _DIGITS = {  # English, German, French, Spanish
 _WORD = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _SPELLED = re.compile(rf"\b(?:plus[ -]+)?{_WORD}(?:[ -]+(?:{_WORD}|[0-9]+)){{2,}}\b", re.IGNORECASE)
 _PARTS = re.compile(r"[^\W\d_]+|[0-9]+")
-_AT, _DOT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*)", r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+# A disguise holds at most eight white spaces in a row, so that long runs of them take linear time.
+_GAP, _SPACE = r"\s{0,8}", r"\s{1,8}"
+_AT = rf"(?:{_GAP}[\[({{<]{_GAP}(?:at|@){_GAP}[\])}}>]{_GAP})"
+_DOT = rf"(?:{_GAP}[\[({{<]{_GAP}(?:dot|\.){_GAP}[\])}}>]{_GAP}|{_SPACE}dot{_SPACE})"
 _NAME = r"[A-Za-z0-9-]{1,63}"
 _ADDRESS = re.compile(  # the disguise must be in brackets or spell both signs
-    rf"(?:{_AT}|\s*@\s*){_NAME}(?:(?:{_DOT}|\.){_NAME})+|\s+at\s+{_NAME}(?:{_DOT}{_NAME})+", re.IGNORECASE)
-_SIGNS = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT}|\s*@\s*|^\s+at\s+)", re.IGNORECASE)
+    rf"(?:{_AT}|{_GAP}@{_GAP}){_NAME}(?:(?:{_DOT}|\.){_NAME})+|{_SPACE}at{_SPACE}{_NAME}(?:{_DOT}{_NAME})+", re.IGNORECASE)
+_SIGNS = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT}|{_GAP}@{_GAP}|^{_SPACE}at{_SPACE})", re.IGNORECASE)
 _LOCAL_DOT = re.compile(
     rf"(?<=[A-Za-z0-9]){_DOT}(?=(?:[A-Za-z0-9._%+-]{{1,64}}{_DOT}){{0,4}}[A-Za-z0-9._%+-]{{1,64}}@)", re.IGNORECASE)
 
@@ -124,8 +128,13 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     if not source.changed:
         return []
     spans = [(kind, source.begin[a], source.end[b - 1]) for kind, a, b in plain_spans(source.text)]
-    by_kind = {k: [(a, b) for kind, a, b in plain if kind == k] for k in KINDS}
-    return [s for s in spans if not any(a <= s[1] and s[2] <= b for a, b in by_kind[s[0]])]
+    by_kind = {k: [(a, b) for kind, a, b in plain if kind == k] for k in KINDS}  # in order, without overlaps
+
+    def known(kind: str, begin: int, end: int) -> bool:
+        before = bisect_right(by_kind[kind], begin, key=lambda s: s[0])
+        return before > 0 and end <= by_kind[kind][before - 1][1]
+
+    return [s for s in spans if not known(*s)]
 
 
 def _listed(spans: list[Span]) -> str:
