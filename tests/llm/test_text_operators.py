@@ -343,12 +343,24 @@ LGPL_HEADER = """# This library is free software; you can redistribute it and/or
 # version 2.1 of the License, or (at your option) any later version."""
 
 
+def test_every_file_of_a_repeated_path_keeps_its_licence(spark):
+    rows = [("a/x", "SPDX-License-Identifier: MIT"), ("a/x", "SPDX-License-Identifier: ISC"), ("a/x", "none"), ("a/x", "none"),
+            (None, "SPDX-License-Identifier: MIT"), (None, None), (None, None), ("a/LICENSE", MIT_TEXT), ("a/LICENSE", MIT_TEXT)]
+    got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.templates(spark)).collect()
+    assert sorted((str(r.path), str(r.license)) for r in got) == sorted([
+        ("a/x", "MIT"), ("a/x", "ISC"), ("a/x", "MIT"), ("a/x", "MIT"), ("None", "MIT"), ("None", "None"), ("None", "None"),
+        ("a/LICENSE", "MIT"), ("a/LICENSE", "MIT")])
+    none = licenses.license_scan(spark.createDataFrame([], "path string, text string"), licenses.templates(spark))
+    assert none.collect() == []
+
+
 def test_licences_by_identifier_header_and_full_text(spark):
     full = {r.license: r.text for r in licenses.templates(spark).where("kind = 'text' AND length(text) > 5000").collect()}
     cases = [
         ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", "Apache-2.0"),
         ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
-        ("SPDX-License-Identifier: (Zlib)", "Zlib"), ("SPDX-License-Identifier: NONE", None),
+        ("SPDX-License-Identifier: (Zlib)", "Zlib"), ("SPDX-License-Identifier: MIT OR Apache-2.0+", "MIT OR Apache-2.0"),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH x-exception or MIT) AND ISC", "(GPL-2.0 OR MIT) AND ISC"), ("SPDX-License-Identifier: NONE", None),
         (MIT_TEXT, "MIT"), (MIT_TEXT.split("\n\n")[1], "MIT"), (BSD_TEXT, "BSD-3-Clause"), (APACHE_HEADER, "Apache-2.0"),
         (LGPL_HEADER, "LGPL-2.1"), ("GNU GENERAL PUBLIC LICENSE", "GPL-3.0"),
         ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991", "GPL-2.0"),

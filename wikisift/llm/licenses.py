@@ -90,7 +90,7 @@ def _word_runs(text: str) -> Column:
 
 
 def text_licenses(files: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """(path, license, score, rank): the titles and texts of known that files hold.
+    """(path, content, license, score, rank): the titles and texts of known that files hold.
 
     score is 1 for a title, and for a text the share of its word runs that stand in
     the file, at least `least`. A title ranks above texts, and of those the one
@@ -98,26 +98,27 @@ def text_licenses(files: DataFrame, known: DataFrame, least: float) -> DataFrame
     files = files.where(F.col("text").rlike(_SPEAKS))
     words = F.concat(F.lit(" "), F.array_join(_tokens("text"), " "), F.lit(" "))
     titles = known.where("kind = 'title'").select("license", words.alias("title"))
-    titled = files.select("path", words.alias("words")).join(F.broadcast(titles), F.expr("contains(words, title)")) \
-        .select("path", "license", F.lit(1.0).alias("score"), F.lit(1e6).alias("rank"))
+    titled = files.select("path", "content", words.alias("words")).join(F.broadcast(titles), F.expr("contains(words, title)")) \
+        .select("path", "content", "license", F.lit(1.0).alias("score"), F.lit(1e6).alias("rank"))
     runs = known.where("kind = 'text'").select("license", F.xxhash64("text").alias("template"), _word_runs("text").alias("runs")) \
         .select("license", "template", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    held = files.select("path", "text", F.monotonically_increasing_id().alias("row")) \
-        .select("path", "row", F.explode(_word_runs("text")).alias("run"))
+    held = files.dropDuplicates(["path", "content"]).select("path", "content", F.explode(_word_runs("text")).alias("run"))
     share = F.col("found") / F.col("n")
-    return held.join(F.broadcast(runs), "run").groupBy("row", "path", "template", "license", "n") \
+    return held.join(F.broadcast(runs), "run").groupBy("path", "content", "template", "license", "n") \
         .agg(F.count(F.lit(1)).alias("found")).where(share >= least) \
-        .select("path", "license", share.alias("score"), (share * F.col("found")).alias("rank")).unionByName(titled)
+        .select("path", "content", "license", share.alias("score"), (share * F.col("found")).alias("rank")).unionByName(titled)
 
 
 def spdx_licenses(lines: DataFrame) -> DataFrame:
-    """(path, license, score, rank) for the identifiers in rows (path, statement)."""
-    expression = F.regexp_replace(F.regexp_extract("statement", _SPDX, 1), r"(?i)\s+WITH\s+[^\s()]+", "")
-    names = F.split(expression, r"(?i)[\s()]+(?:(?:OR|AND)[\s()]+)?")
-    return lines.where(F.col("statement").rlike(_SPDX)).select("path", F.explode(names).alias("name")) \
-        .select("path", F.regexp_replace("name", r"(?i)(-only|-or-later|\+)$", "").alias("license")) \
+    """(path, content, license, score, rank) for the identifiers in rows (path, content,
+    statement). Where AND or OR joins several licences, license is the whole expression."""
+    license = F.regexp_extract("statement", _SPDX, 1)
+    for part, instead in ((r"\s+WITH\s+[^\s()]+", ""), (r"(-only|-or-later|\+)(?=[\s()]|$)", ""),
+                          (r"\s+OR\s+", " OR "), (r"\s+AND\s+", " AND "), (r"^\(+([^\s()]+)\)+$", "$1")):
+        license = F.regexp_replace(license, "(?i)" + part, instead)
+    return lines.where(F.col("statement").rlike(_SPDX)).select("path", "content", license.alias("license")) \
         .where("license <> '' AND upper(license) NOT IN ('NONE', 'NOASSERTION')") \
-        .select("path", "license", F.lit(1.0).alias("score"), F.lit(1e9).alias("rank"))
+        .withColumns({"score": F.lit(1.0), "rank": F.lit(1e9)})
 
 
 def statement_licenses(statements: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
@@ -149,31 +150,35 @@ def license_scan(files: DataFrame, known: DataFrame, threshold: float = 0.6, lea
     """(path, license, score, found_in) for every row of files(path, text).
 
     The whole text is read. An SPDX identifier counts before a title, a header or
-    full text, and these before single lines, of which the best counts; found_in is then its own path. Otherwise found_in is the licence file
-    in the nearest directory upwards (of several there, the first by name), and
-    all three are null if there is none. Null texts state nothing; null paths lie
-    in no directory. Each distinct statement and directory is looked up once."""
+    full text, and these before single lines, of which the best counts; found_in is
+    then its own path. Otherwise found_in is the licence file in the nearest directory
+    upwards (of several there, the first by name), and all three are null if there is
+    none. Null texts state nothing; null paths lie in no directory. Rows that share a
+    path are judged each by its own text, and every row given comes back. Each distinct
+    statement and directory is looked up once."""
+    files = files.select("path", "text", F.xxhash64("text").alias("content"))
     lines = F.filter(F.split("text", "[\r\n]+"), lambda line: line.rlike(_SPEAKS))
-    stated = written(files.select("path", F.explode_outer(F.transform(lines, F.trim)).alias("statement")), "license-lines")
+    stated = written(files.select("path", "content", F.posexplode_outer(F.transform(lines, F.trim)).alias("nth", "statement")), "license-lines")
     statements = stated.where("statement IS NOT NULL").select("statement").distinct()
     named = written(statement_licenses(statements, known, threshold), "licenses")
     best = F.max(F.struct("rank", "score", "license"))
     rank = F.when(F.col("license").isNotNull(), 0.0).alias("rank")
-    own = stated.join(named, "statement", "left").select("path", "license", "score", rank) \
-        .unionByName(spdx_licenses(stated)).unionByName(text_licenses(files, known, least)).groupBy("path").agg(
-        best.alias("best"), F.max(F.struct(F.col("license").isNotNull())).alias("any"))
-    own = written(own.select("path", F.when(F.col("any.col1"), F.col("best")).alias("best"),
+    one = F.when(F.coalesce("nth", F.lit(0)) == 0, 1).alias("copies")  # once for each file
+    own = stated.join(named, "statement", "left").select("path", "content", "license", "score", rank, one) \
+        .unionByName(spdx_licenses(stated), allowMissingColumns=True) \
+        .unionByName(text_licenses(files, known, least), allowMissingColumns=True).groupBy("path", "content").agg(
+        best.alias("best"), F.max(F.struct(F.col("license").isNotNull())).alias("any"), F.sum("copies").cast("int").alias("copies"))
+    own = written(own.select("path", "content", "copies", F.when(F.col("any.col1"), F.col("best")).alias("best"),
                              F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("dir"),
                              F.regexp_extract("path", "([^/]*)$", 1).alias("name")), "own-licenses")
     texts = own.where(F.col("best").isNotNull() & F.col("name").rlike(_LICENSE_FILE)) \
-        .groupBy(F.col("dir").alias("above")).agg(F.min_by(F.struct("best", "path"), "path").alias("given"))
+        .groupBy(F.col("dir").alias("above")).agg(F.min_by(F.struct("best", "path"), F.struct("path", "content")).alias("given"))
     parts = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     inherited = own.where("best IS NULL AND path IS NOT NULL").select("dir").distinct() \
         .select("dir", F.explode(F.array_distinct(above)).alias("above")).join(texts, "above") \
         .groupBy("dir").agg(F.max_by("given", F.length("above")).alias("given"))
     score = F.coalesce("best.score", "given.best.score")
-    result = own.join(inherited, "dir", "left").select(
+    return own.join(inherited, "dir", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "path", F.coalesce("best.license", "given.best.license").alias("license"), score.alias("score"),
         F.when(F.col("best").isNotNull(), F.col("path")).otherwise(F.col("given.path")).alias("found_in"))
-    return result
