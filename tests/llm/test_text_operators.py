@@ -51,6 +51,15 @@ def test_repeated_passages_match_a_scan(spark, texts):
     assert {r[0]: tuple(r[1:5]) for r in got.collect()} == want
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(4)
+    first, second, third = ("".join(rng.choices("abcdefgh ", k=n)) for n in (300, 280, 400))
+    rows = [(1, first), (5, first + second), (5, third), (5, third), (7, third + second)]
+    got = substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in got)
+    assert kept == [(1, 300, first), (5, 400, third), (5, 400, third), (5, 580, second), (7, 680, "")]
+
+
 def test_near_duplicates_match_all_pairs(spark, texts):
     sets = []
     for text in texts:

@@ -143,17 +143,20 @@ def repeated_spans(docs: DataFrame, length: int = 100, sample: int = 5000) -> Da
     """(doc_id, spans): for each document with bytes to remove, an array of
     (begin, end) byte positions, which may touch or overlap.
 
-    docs: (doc_id, data). About `sample` documents give the splitters."""
+    docs: (doc_id, data, base), where base is the position of the first byte: texts
+    that share a doc_id are parts of one document, far from each other. About
+    `sample` documents give the splitters."""
     spark = docs.sparkSession
     parts, reach = 4 * partitions(spark), length - GRAM
 
     def grams(batches):
-        for ids, data, starts, _ in text_slices(batches):
+        for ids, data, starts, rows in text_slices(batches):
             place, _, _, hashes = anchors(data, starts, length)
             doc = np.searchsorted(starts, place, "right") - 1
+            base = rows["base"].to_numpy()
             yield _packed((hashes % np.uint64(parts)).astype(np.int64), {
                 "grams": (hashes // np.uint64(parts)).astype(np.uint32), "docs": ids[doc].astype(np.int64),
-                "places": (place - starts[doc]).astype(np.int64)})
+                "places": (place - starts[doc] + base[doc]).astype(np.int64)})
 
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
         gram, doc, place = _unpacked(rows, grams=np.uint32, docs=np.int64, places=np.int64)
@@ -174,7 +177,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, sample: int = 5000) -> Da
 
     def surroundings(batches):
         for ids, data, starts, rows in text_slices(batches):
-            known = [np.frombuffer(b"".join(p), np.int64) + s for p, s in zip(rows["places"].to_pylist(), starts) if p]
+            base, known = rows["base"].to_numpy(), []
+            for places, own, start, end in zip(rows["places"].to_pylist(), base, starts, starts[1:]):
+                if places:
+                    places = np.frombuffer(b"".join(places), np.int64) - own
+                    known.append(places[(places >= 0) & (places < end - start)] + start)
             place, first, last, _ = anchors(data, starts, length)
             if not known or not len(place):
                 continue
@@ -184,7 +191,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, sample: int = 5000) -> Da
             inside = (at >= first[:, None]) & (at < last[:, None] + length)
             around = np.where(inside, data[np.where(inside, at, 0)], 0).astype(np.uint8)
             doc = np.searchsorted(starts, place, "right") - 1
-            low, high, inner = place - last, place - first, place - starts[doc]
+            low, high, inner = place - last, place - first, place - starts[doc] + base[doc]
             rank = np.lexsort((inner, ids[doc]))
             rank[rank] = np.cumsum(np.append(0, (np.diff(ids[doc][rank]) != 0) | (np.diff(inner[rank]) != 0)))
             least, most, new = later_strings(around, low, high, rank, length)
@@ -210,7 +217,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, sample: int = 5000) -> Da
     places = docs.mapInArrow(grams, "part long, grams binary, docs binary, places binary") \
         .groupBy("part").applyInPandas(repeated, "doc_id long, places binary") \
         .groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    return docs.join(places, "doc_id", "left").select("doc_id", "data", "places") \
+    return docs.join(places, "doc_id", "left").select("doc_id", "data", "places", "base") \
         .mapInArrow(surroundings, "part long, docs binary, places binary, low binary, high binary, around binary") \
         .groupBy("part").applyInPandas(compare, "doc_id long, begin long, end long") \
         .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
@@ -221,17 +228,22 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     document with a doc_id: its text as UTF-8 bytes without those that a string
     of `length` bytes covers which also starts earlier, in a document of smaller
     doc_id or further ahead in the same one. Null texts are empty; texts shorter
-    than `length` stay. Rows that repeat a doc_id count as one document."""
+    than `length` stay. Different texts that share a doc_id count as parts of one
+    document, in the order of their hashes; rows that repeat both count as one."""
     docs = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    unique = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+    apart = F.lit(0) if unique else F.shiftleft(F.xxhash64("data").bitwiseAND(F.lit((1 << 30) - 1)), 32)
+    docs = docs.withColumn("base", apart.cast("long"))
 
     def cut(batches):
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         for batch in batches:
             rows = []
-            for doc_id, data, spans in zip(*(batch.column(i) for i in range(3))):
-                data, kept, at, runs, removed_to = data.as_py(), [], 0, 0, -1
-                for begin, end in sorted((s["begin"], s["end"]) for s in spans.as_py() or ()):
+            for doc_id, data, spans, base in zip(*(batch.column(i) for i in range(4))):
+                data, base, kept, at, runs, removed_to = data.as_py(), base.as_py(), [], 0, 0, -1
+                own = ((s["begin"] - base, s["end"] - base) for s in spans.as_py() or ())
+                for begin, end in sorted(s for s in own if 0 <= s[0] < len(data)):
                     if begin > removed_to:
                         runs += 1
                     if begin > at:
@@ -242,5 +254,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)] if rows else
                                              [pa.array([], t) for t in [pa.int64()] * 4 + [pa.string(), pa.binary()]], names)
 
-    return docs.join(repeated_spans(docs, length), "doc_id", "left").select("doc_id", "data", "spans") \
+    return docs.join(repeated_spans(docs, length), "doc_id", "left").select("doc_id", "data", "spans", "base") \
         .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
