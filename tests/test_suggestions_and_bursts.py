@@ -45,6 +45,13 @@ def test_suggestions_match_all_pairs(spark, folder):
     assert set(map(tuple, got)) == _nearest(asked - set(articles), articles)
 
 
+def test_index_of_titles_stays_out_of_the_driver(spark):
+    got = jobs.suggest_titles(spark, data_dir("sf0.001"))
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
+
+
 def test_every_kind_of_edit_is_found_at_every_length(spark):
     rng = random.Random(6)
     titles = {"".join(rng.choices("abcdé ", k=n)): n for n in [*range(1, 45), 120] for _ in range(2)}

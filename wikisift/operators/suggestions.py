@@ -45,8 +45,10 @@ def suggest_titles(history: DataFrame, links: DataFrame, requests: DataFrame, k:
     wanted = unresolved_titles(history, links, requests).withColumn("t", F.lower("title"))
     short = F.expr(f"IF(length(t) <= {_SHORT}, {_SHORTENED}, {_PIECES})")
     sought = F.expr(f"concat(IF(length(t) <= {_SHORT} + 2, {_SHORTENED}, array()), {_SOUGHT})")
-    pairs = wanted.select("title", F.explode(F.array_distinct(sought)).alias("key")) \
-        .join(titles.select("suggestion", "page_id", F.explode(F.array_distinct(short)).alias("key")), "key") \
+    # A small table of titles has an index hundreds of times its size, which Spark can't foresee
+    # when it picks a join; without the hint it gathers the whole index in the driver to broadcast it.
+    index = titles.select("suggestion", "page_id", F.explode(F.array_distinct(short)).alias("key")).hint("merge")
+    pairs = wanted.select("title", F.explode(F.array_distinct(sought)).alias("key")).join(index, "key") \
         .select("title", "suggestion", "page_id").distinct()
     distance = F.levenshtein(F.lower("title"), F.lower("suggestion"), max_edits)
     order = Window.partitionBy("title").orderBy("distance", "suggestion")
