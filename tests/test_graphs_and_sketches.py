@@ -297,3 +297,9 @@ def test_similar_contributors_finds_planted_pairs(spark):
     strong = [p for p, j in truth.items() if j >= 0.6]
     assert len(strong) >= 20
     assert sum(1 for p in strong if p in got) >= 0.95 * len(strong)
+
+
+def test_settled_page_ranks_are_not_extrapolated(spark):
+    from wikisift.operators.graph import _aitken
+    x0, x1, x2 = (spark.createDataFrame([(1, 2.0), (2, a)], "id long, x double") for a in (4.0, 3.0, 2.5))
+    assert sorted(map(tuple, _aitken(x0, x1, x2).collect())) == [(1, 2.0), (2, 2.0)]
