@@ -65,3 +65,11 @@ def test_expert_changes_names_who_moved(spark):
     after = spark.createDataFrame([(1, 1, "Bob", 10), (1, 2, "Ann", 9), (1, 3, "Cid", 3), (2, 1, "Dee", 1)], columns)
     assert sorted(map(tuple, expert_changes(before, after).collect()), key=lambda r: r[:2]) == [
         (1, "Ann", 1, 2, 9, 9), (1, "Bob", 2, 1, 8, 10), (2, "Dee", None, 1, None, 1)]
+
+
+def test_bot_model_is_fitted_on_stored_features(spark):
+    """Accounts made up for the test; the model must not read their history in every fit."""
+    from wikisift.operators.learning import bot_account_classifier
+    edits = {page: [f"Made up {page % 12}", f"MadeUpBot {page % 9}"] * 3 for page in range(1, 60)}
+    files = bot_account_classifier(made_up_pages(spark, edits)).inputFiles()
+    assert files and all("account-features" in f for f in files)

@@ -17,6 +17,7 @@ from wikisift.operators.activity import revision_leaves
 from wikisift.operators.experts import global_row_number, neighbourhood_pairs
 from wikisift.operators.hubs import join_in_cells
 from wikisift.operators.revisions import article_pages
+from wikisift.sources.lake import kept
 
 ACCOUNT_FEATURES = [
     "log_revisions", "log_pages", "revisions_per_page", "article_share",
@@ -36,12 +37,15 @@ def account_features(history: DataFrame) -> DataFrame:
     while its revisions are still one row; of comments, only whether there is
     one leaves the scan, of text sizes only their changes."""
     sizes = F.col("h_revisions.r_text.r_text_bytes")
-    delta = F.transform(sizes, lambda size, i: F.when(
-        (i > 0) & (size != -911) & (F.get(sizes, i - 1) != -911), F.abs(size - F.get(sizes, i - 1))))
+    # Paired with the sizes one place later: looking each one up would read the whole list every time.
+    before = F.slice(F.concat(F.array(F.lit(-911).cast("long")), sizes), F.lit(1), F.size(sizes))
+    delta = F.zip_with(sizes, before, lambda size, last: F.when((size != -911) & (last != -911), F.abs(size - last)))
     z = F.arrays_zip(
         F.col("h_revisions.r_timestamp").alias("ts"), F.col("h_revisions.r_contributor").alias("c"),
         F.transform("h_revisions.r_comment", lambda c: c.isNotNull()).alias("comment"), delta.alias("delta"))
-    revs = history.select("h_namespace", "h_id", z.alias("z")).dropDuplicates(["h_id"]) \
+    # Pages are small until their revisions are unnested, so Spark would put them all in one task.
+    parts = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    revs = history.select("h_namespace", "h_id", z.alias("z")).repartition(parts, "h_id").dropDuplicates(["h_id"]) \
         .select("h_namespace", "h_id", F.explode("z").alias("z")).select(
         "h_namespace", "h_id", "z.ts", F.col("z.c.r_username").alias("name"),
         F.col("z.c.r_contributor_id").alias("cid"), "z.comment", "z.delta")
@@ -77,7 +81,8 @@ def bot_account_classifier(history: DataFrame, test_share: float = 0.25, seed: i
     precision-recall curve in 3-fold cross-validation on the training
     accounts. p_bot is therefore a ranking, not a frequency. Accounts predicted as
     bots despite a human-looking name are the ones the name rule misses."""
-    feats = account_features(history).na.fill(0.0, ACCOUNT_FEATURES)
+    # Stored, since each of the thirteen fits below would read the whole history again.
+    feats = kept(account_features(history).na.fill(0.0, ACCOUNT_FEATURES), "account-features")
     feats = feats.withColumn("is_test", F.pmod(F.xxhash64("contributor", F.lit(seed)), F.lit(1000))
                              < F.lit(int(test_share * 1000)))
     train = feats.where(~F.col("is_test"))
