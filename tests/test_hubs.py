@@ -73,3 +73,20 @@ def test_bot_model_is_fitted_on_stored_features(spark):
     edits = {page: [f"Made up {page % 12}", f"MadeUpBot {page % 9}"] * 3 for page in range(1, 60)}
     files = bot_account_classifier(made_up_pages(spark, edits)).inputFiles()
     assert files and all("account-features" in f for f in files)
+
+
+def test_names_of_a_hub_page_travel_once_per_group_of_subjects(spark):
+    """Made-up pairs: page 0 is in all neighbourhoods, subject 0 has the most pages."""
+    from wikisift.operators.experts import experts_on_pages
+    pairs = {(s, p) for s in range(40) for p in (0, s, s + 1)} | {(0, p) for p in range(30)}
+    names = {(p, f"Made up {i}"): (p * i) % 7 + 1 for p in range(41) for i in range(1, 9 if p else 30)}
+    found = experts_on_pages(spark.createDataFrame(sorted(pairs), "subject_key long, page_id long"),
+                             spark.createDataFrame([(*k, n) for k, n in names.items()], "page_id long, contributor string, n long"),
+                             k=3, many=10)
+    sums = Counter()
+    for s, p in pairs:
+        sums.update({(s, name): n for (page, name), n in names.items() if page == p})
+    expected = [(s, rank, name, n) for s in range(40) for rank, (n, name) in enumerate(
+        sorted(((n, name) for (of, name), n in sums.items() if of == s), key=lambda x: (-x[0], x[1]))[:3], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert "hashpartitioning(group#" in found._jdf.queryExecution().executedPlan().toString()

@@ -185,14 +185,29 @@ def top_k_per_key(counts: DataFrame, key: str, k: int) -> DataFrame:
         .where(F.col("rank") <= k).select(key, "rank", "contributeur", "quantite")
 
 
-def experts_on_pages(pairs: DataFrame, per_page: DataFrame, k: int) -> DataFrame:
+def experts_on_pages(pairs: DataFrame, per_page: DataFrame, k: int, many: int = 10_000) -> DataFrame:
     """(subject_key, rank, contributeur, quantite): the first k names of each
     subject by their revisions on all of its pages.
-    pairs: (subject_key, page_id); per_page: (page_id, contributor, n)."""
-    joined = join_in_cells(pairs, per_page, ["page_id"], "subject_key", "contributor")
-    counts = joined.groupBy("subject_key", F.col("contributor").alias("contributeur")) \
-        .agg(F.sum("n").cast("bigint").alias("quantite"))
-    return top_k_per_key(counts, "subject_key", k)
+    pairs: (subject_key, page_id); per_page: (page_id, contributor, n).
+
+    Subjects are dealt into groups, and a page's names travel once to each group that
+    needs them, not once per subject: a hub page is in nearly every neighbourhood. Names
+    and subjects are paired where their group is summed. A subject with over `many` pages
+    would be too much for one group; its counts are summed per task before they move."""
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = pairs.groupBy("subject_key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > many).select("subject_key")
+    subjects = pairs.join(large, "subject_key", "left_anti") \
+        .groupBy("page_id", F.pmod(F.xxhash64("subject_key"), F.lit(4 * parts)).alias("group")) \
+        .agg(F.collect_list("subject_key").alias("subjects"))
+    names = per_page.groupBy("page_id").agg(F.collect_list(F.struct("contributor", "n")).alias("names"))
+    grouped = subjects.join(names, "page_id").select("group", "subjects", "names").repartition(parts, "group") \
+        .select("group", F.explode("subjects").alias("subject_key"), "names") \
+        .select("group", "subject_key", F.inline("names")) \
+        .groupBy("group", "subject_key", F.col("contributor").alias("contributeur")) \
+        .agg(F.sum("n").cast("bigint").alias("quantite")).drop("group")
+    spread = join_in_cells(pairs.join(large, "subject_key", "left_semi"), per_page, ["page_id"], "subject_key", "contributor") \
+        .groupBy("subject_key", F.col("contributor").alias("contributeur")).agg(F.sum("n").cast("bigint").alias("quantite"))
+    return top_k_per_key(grouped.unionByName(spread), "subject_key", k)
 
 
 def experts_all_articles(history: DataFrame, links: DataFrame, k: int = 3) -> DataFrame:
