@@ -94,3 +94,22 @@ def test_closest_experts_of_the_wiki(spark):
         assert all(abs(true[name] - score) < 0.001 for _, name, score in ranked)
         least = min(true[name] for _, name, _ in ranked)
         assert max(v for name, v in true.items() if name not in {n for _, n, _ in ranked}) < least + 0.002
+
+
+def _joins_of_rounds(monkeypatch, module):
+    """The plans of all tables that the module's rounds store from now on."""
+    plans, store = [], module.kept
+
+    def kept(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, purpose)
+    monkeypatch.setattr(module, "kept", kept)
+    return plans
+
+
+def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
+    from wikisift.operators import cores
+    plans = _joins_of_rounds(monkeypatch, cores)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (3, 4)], "a long, b long")
+    assert sorted(map(tuple, cores.core_numbers(edges).collect())) == [(1, 2), (2, 2), (3, 2), (4, 1)]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)

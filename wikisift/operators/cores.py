@@ -21,8 +21,10 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                  .unionByName(edges.select(F.col(b).alias("id"), F.col(a).alias("to"))), "core-links")
     cores = kept(links.groupBy("id").agg(F.count(F.lit(1)).alias("core")), "cores")
     while True:
-        # A neighbour counts for no more than the node's own value, which only falls.
-        values = links.join(cores.withColumnsRenamed({"id": "to", "core": "other"}), "to").join(cores, "id") \
+        # A neighbour counts for no more than the node's own value, which only falls. The hints
+        # keep Spark from gathering all values in the driver in every round to broadcast them.
+        others = cores.withColumnsRenamed({"id": "to", "core": "other"})
+        values = links.join(others.hint("merge"), "to").join(cores.hint("merge"), "id") \
             .groupBy("id", "core", F.least("other", "core").alias("value")).agg(F.count(F.lit(1)).alias("n"))
         by_value = values.groupBy("id", "core").agg(F.sort_array(F.collect_list(F.struct("value", "n")), asc=False).alias("v"))
         # Going down the values, the h-index is the best of min(value, neighbours with at least that).
