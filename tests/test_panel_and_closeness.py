@@ -107,6 +107,15 @@ def _joins_of_rounds(monkeypatch, module):
     return plans
 
 
+def test_rounds_of_a_panel_broadcast_nothing(spark, monkeypatch):
+    from wikisift.operators import panel
+    plans = _joins_of_rounds(monkeypatch, panel)
+    experts = spark.createDataFrame([(1, "Ann"), (1, "Bob"), (2, "Ann"), (3, "Cid")], "page_id long, contributeur string")
+    assert [tuple(r) for r in panel.covering_panel(experts).orderBy("position").select("contributeur", "n_new").collect()] \
+        == [("Ann", 2), ("Cid", 1)]
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
     from wikisift.operators import cores
     plans = _joins_of_rounds(monkeypatch, cores)

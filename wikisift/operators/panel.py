@@ -22,7 +22,8 @@ def covering_panel(experts: DataFrame) -> DataFrame:
     while True:
         asked = pages.select("page_id", F.explode("names").alias("name"))
         adds = asked.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-        pages = kept(asked.join(adds, "name").groupBy("page_id").agg(
+        # Without the hints, Spark would gather these tables in the driver in every round.
+        pages = kept(asked.join(adds.hint("merge"), "name").groupBy("page_id").agg(
             F.collect_list("name").alias("names"), F.max(F.struct("n", F.xxhash64("name").alias("turn"), "name")).alias("best")),
             "panel-pages")
         leading = pages.groupBy("best").agg(F.count(F.lit(1)).alias("pages")).where("pages = best.n").select("best.*")
@@ -30,7 +31,7 @@ def covering_panel(experts: DataFrame) -> DataFrame:
         rounds.append(chosen)
         if chosen.isEmpty():
             break
-        pages = pages.join(chosen, F.col("best.name") == chosen["name"], "left_anti").select("page_id", "names")
+        pages = pages.join(chosen.hint("merge"), F.col("best.name") == chosen["name"], "left_anti").select("page_id", "names")
     members = rounds[0]
     for more in rounds[1:]:
         members = members.unionByName(more)
