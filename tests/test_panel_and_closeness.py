@@ -96,6 +96,40 @@ def test_closest_experts_of_the_wiki(spark):
         assert max(v for name, v in true.items() if name not in {n for _, n, _ in ranked}) < least + 0.002
 
 
+def test_shares_of_names_between_hubs_pairs_and_lone_articles(spark):
+    rng = random.Random(8)
+    edges = [(0, v) for v in range(1, 60)] + [(v, v + 1) for v in range(1, 59, 3)] + [(70, 71)]
+    parts = {v: {"Ann": 0.5, rng.choice(["Bob", "Cid", "Dee"]): 0.5} if v < 60 else {f"name {v}": 1.0} for v in [*range(60), 70, 71, 80]}
+    got = closeness.closeness_of_names(
+        spark.createDataFrame(edges, "a long, b long"), spark.createDataFrame([(v,) for v in parts], "subject long"),
+        spark.createDataFrame([(v, name, part) for v, names in parts.items() for name, part in names.items()], "id long, contributeur string, part double"))
+    found = {(r.subject, r.contributeur): r.closeness for r in got.collect()}
+    for subject in parts:
+        true = defaultdict(float)
+        for page, share in _solved(edges, subject).items():
+            for name, part in parts[page].items():
+                true[name] += share * part
+        names = {name for s, name in found if s == subject} | {name for name, share in true.items() if share >= 0.002}
+        assert names and all(abs(found[subject, name] - true[name]) < 0.002 for name in names)
+
+
+def test_work_on_closeness_does_not_grow_with_requests(spark, monkeypatch):
+    folder = data_dir("odd")
+    history, links = jobs._hist(spark, folder), jobs._links(spark, folder)
+    titles = history.where("h_namespace = 0").select("h_id", "h_title").distinct().orderBy("h_id").toDF("request_id", "title")
+    rows, store = [], closeness.kept
+
+    def kept(df, purpose):
+        stored = store(df, purpose)
+        rows.append(stored.count())
+        return stored
+    monkeypatch.setattr(closeness, "kept", kept)
+    closeness.closest_experts(history, links, titles.limit(1))
+    one, rows[:] = list(rows), []
+    closeness.closest_experts(history, links, titles)
+    assert sum(rows) == sum(one) > 0
+
+
 def _joins_of_rounds(monkeypatch, module):
     """The plans of all tables that the module's rounds store from now on."""
     plans, store = [], module.kept
