@@ -90,3 +90,26 @@ def test_names_of_a_hub_page_travel_once_per_group_of_subjects(spark):
         sorted(((n, name) for (of, name), n in sums.items() if of == s), key=lambda x: (-x[0], x[1]))[:3], 1)]
     assert sorted(map(tuple, found.collect())) == expected
     assert "hashpartitioning(group#" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_step_makes_a_row_for_each_subject_and_name_of_a_hub(spark):
+    """Made-up pairs: 200 subjects share page 0, which has 300 names."""
+    from wikisift.operators.experts import experts_on_pages
+    pairs = spark.range(1, 201).selectExpr("id AS subject_key", "explode(array(0L, id)) AS page_id")
+    names = spark.range(300).selectExpr("0L AS page_id", "concat('Made up ', id) AS contributor", "id + 1 AS n")
+    own = spark.range(1, 201).selectExpr("id AS page_id", "'Made up 7' AS contributor", "291L AS n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = experts_on_pages(pairs, names.unionByName(own), k=3)
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(map(tuple, rows)) == [(s, rank, f"Made up {i}", n) for s in range(1, 201)
+                                        for rank, i, n in ((1, 299, 300), (2, 298, 299), (3, 7, 299))]
+
+    def most_rows(step):
+        made = step.metrics().get("numOutputRows")
+        below = step.children()
+        return max([made.get().value() if made.isDefined() else 0, *(most_rows(below.apply(i)) for i in range(below.size()))])
+
+    assert 0 < most_rows(found._jdf.queryExecution().executedPlan()) < 200 * 300 / 10

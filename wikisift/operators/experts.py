@@ -9,15 +9,17 @@ Two plan shapes share the same semantics:
   exploded, so only a handful of page rows are ever unnested.
 * many subjects at once (experts_for_requests): every subject's
   neighbourhood is a set of (subject, page) pairs built from the link
-  table; per-page contributor counts are pre-aggregated once and joined to
-  the pairs, then summed per (subject, contributor). A hub page sits in
-  many neighbourhoods and has many editors: that product is split over
-  tasks (see hubs), and the top-k per subject is a window limit that
-  prunes before its shuffle.
+  table; per-page contributor counts are pre-aggregated once and sent to
+  the groups of subjects that need them, where they are summed for one
+  subject at a time. A hub page sits in many neighbourhoods and has many
+  editors: that product is never stored or moved.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wikisift.config import ensure_checkpoint_dir
@@ -30,6 +32,7 @@ from wikisift.operators.links import (
     title_to_page)
 from wikisift.operators.revisions import (
     ARTICLE_REVISIONS_CTE_SQL, HUMAN_RULE_SQL, article_pages, human_revisions, page_copies, with_revision_fields)
+from wikisift.sources.lake import kept
 
 
 def find_subject(history: DataFrame, title: str) -> DataFrame:
@@ -185,29 +188,63 @@ def top_k_per_key(counts: DataFrame, key: str, k: int) -> DataFrame:
         .where(F.col("rank") <= k).select(key, "rank", "contributeur", "quantite")
 
 
-def experts_on_pages(pairs: DataFrame, per_page: DataFrame, k: int, many: int = 10_000) -> DataFrame:
+def _leading_names(group: pa.Table, k: int) -> pa.Table:
+    """The first k names of each subject in a group. Each row holds a page's names, their
+    counts, and the subjects that have the page. Sums are kept for one subject at a time."""
+    subjects, names, counts = (group[c].combine_chunks() for c in ("subjects", "names", "counts"))
+    coded = names.flatten().dictionary_encode()
+    in_order = pc.sort_indices(coded.dictionary).to_numpy()
+    place = np.empty(len(in_order), np.int64)
+    place[in_order] = np.arange(len(in_order))
+    codes, n = place[coded.indices.to_numpy()], counts.flatten().to_numpy()
+    ends = np.cumsum(pc.list_value_length(names).to_numpy())
+    pages = [slice(start, end) for start, end in zip([0, *ends[:-1]], ends)]
+    of, page = subjects.flatten().to_numpy(), pc.list_parent_indices(subjects).to_numpy()
+    by_subject = np.argsort(of, kind="stable")
+    keys, starts = np.unique(of[by_subject], return_index=True)
+    sums, found = np.zeros(len(in_order), np.int64), []
+    for key, own in zip(keys, np.split(page[by_subject], starts[1:])):
+        at = np.concatenate([codes[pages[p]] for p in own])
+        np.add.at(sums, at, np.concatenate([n[pages[p]] for p in own]))
+        left = sums[at]
+        for rank in range(1, k + 1):
+            most = left.max(initial=0)
+            if not most:
+                break
+            first = at[left == most].min()
+            found.append((key, rank, first, most))
+            left[at == first] = 0
+        sums[at] = 0
+    key, rank, first, most = np.array(found, np.int64).reshape(-1, 4).T
+    return pa.table({"subject_key": key, "rank": rank.astype(np.int32),
+                     "contributeur": coded.dictionary.take(pa.array(in_order[first])), "quantite": most})
+
+
+def experts_on_pages(pairs: DataFrame, per_page: DataFrame, k: int, many: int = 10_000, groups: int = 256) -> DataFrame:
     """(subject_key, rank, contributeur, quantite): the first k names of each
     subject by their revisions on all of its pages.
-    pairs: (subject_key, page_id); per_page: (page_id, contributor, n).
+    pairs: (subject_key, page_id), read several times, so best a stored table;
+    per_page: (page_id, contributor, n).
 
     Subjects are dealt into groups, and a page's names travel once to each group that
-    needs them, not once per subject: a hub page is in nearly every neighbourhood. Names
-    and subjects are paired where their group is summed. A subject with over `many` pages
-    would be too much for one group; its counts are summed per task before they move."""
+    needs them, not once per subject: a hub page is in nearly every neighbourhood. There
+    the counts are summed subject by subject, so a name on a hub never becomes a row for
+    every subject. The number of groups is fixed, as a hub's names grow with the wiki.
+    A subject with over `many` pages would be too much for one group; its counts are
+    summed per task before they move."""
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = pairs.groupBy("subject_key").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") > many).select("subject_key")
     subjects = pairs.join(large, "subject_key", "left_anti") \
-        .groupBy("page_id", F.pmod(F.xxhash64("subject_key"), F.lit(4 * parts)).alias("group")) \
+        .groupBy("page_id", F.pmod(F.xxhash64("subject_key"), F.lit(groups)).alias("group")) \
         .agg(F.collect_list("subject_key").alias("subjects"))
     names = per_page.groupBy("page_id").agg(F.collect_list(F.struct("contributor", "n")).alias("names"))
-    grouped = subjects.join(names, "page_id").select("group", "subjects", "names").repartition(parts, "group") \
-        .select("group", F.explode("subjects").alias("subject_key"), "names") \
-        .select("group", "subject_key", F.inline("names")) \
-        .groupBy("group", "subject_key", F.col("contributor").alias("contributeur")) \
-        .agg(F.sum("n").cast("bigint").alias("quantite")).drop("group")
+    grouped = subjects.join(names, "page_id") \
+        .select("group", "subjects", F.col("names.contributor").alias("names"), F.col("names.n").alias("counts")) \
+        .repartition(parts, "group").groupBy("group").applyInArrow(
+            lambda group: _leading_names(group, k), "subject_key long, rank int, contributeur string, quantite long")
     spread = join_in_cells(pairs.join(large, "subject_key", "left_semi"), per_page, ["page_id"], "subject_key", "contributor") \
         .groupBy("subject_key", F.col("contributor").alias("contributeur")).agg(F.sum("n").cast("bigint").alias("quantite"))
-    return top_k_per_key(grouped.unionByName(spread), "subject_key", k)
+    return grouped.unionByName(top_k_per_key(spread, "subject_key", k))
 
 
 def experts_all_articles(history: DataFrame, links: DataFrame, k: int = 3) -> DataFrame:
@@ -215,8 +252,8 @@ def experts_all_articles(history: DataFrame, links: DataFrame, k: int = 3) -> Da
     title as subject, subject_id its smallest h_id."""
     subjects = title_to_page(history).select(
         F.col("page_id").alias("subject_key"), F.col("page_id").alias("pid"), F.col("h_title").alias("ptitle"))
-    top = experts_on_pages(neighbourhood_pairs(history, links, subjects),
-                           page_contributor_counts(article_pages(history)), k)
+    pairs = kept(neighbourhood_pairs(history, links, subjects), "neighbourhoods")
+    top = experts_on_pages(pairs, page_contributor_counts(article_pages(history)), k)
     return top.withColumnRenamed("subject_key", "subject_id")
 
 
@@ -227,7 +264,7 @@ def experts_for_requests(history: DataFrame, links: DataFrame, asked: DataFrame,
     revision lists are unnested only for pages in some neighbourhood."""
     subjects = asked.select(F.col("page_id").alias("subject_key"), F.col("page_id").alias("pid"),
                             F.col("page_title").alias("ptitle")).distinct()
-    pairs = neighbourhood_pairs(history, links, subjects)
+    pairs = kept(neighbourhood_pairs(history, links, subjects), "neighbourhoods")
     top = experts_on_pages(pairs, page_contributor_counts(article_pages(history), pairs), k)
     return asked.join(top, asked["page_id"] == top["subject_key"]) \
         .select("request_id", "rank", "page_id", "contributeur", "quantite")
@@ -267,7 +304,8 @@ def experts_in_any_namespace(history: DataFrame, links: DataFrame, requests: Dat
     outbound = links.where("pl_namespace = 0").select("pl_from", "pl_from_namespace", "pl_title").distinct() \
         .join(subjects, (F.col("pl_from") == F.col("subject_key")) & (F.col("pl_from_namespace") == F.col("namespace"))) \
         .join(ids, F.col("pl_title") == F.col("h_title")).select("subject_key", F.col("h_id").alias("page_id"))
-    pairs = subjects.select("subject_key", F.col("subject_key").alias("page_id")).unionByName(inbound).unionByName(outbound).distinct()
+    pairs = kept(subjects.select("subject_key", F.col("subject_key").alias("page_id"))
+                 .unionByName(inbound).unionByName(outbound).distinct(), "neighbourhoods")
     top = experts_on_pages(pairs, page_contributor_counts(history, pairs), k)
     return asked.join(top, F.col("p.h_id") == F.col("subject_key")).select("request_id", "rank", "contributeur", "quantite")
 
