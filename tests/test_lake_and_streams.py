@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from tests.conftest import assert_same_rows, data_dir
 from wikisift.operators.revisions import flat_history
 from wikisift.plans import ingest, jobs, snapshots
+from wikisift.schemas import HISTORY
 from wikisift.sources import history_dump, lake, pagelinks_dump
 from wikisift.streaming import jobs as streaming
 
@@ -109,6 +111,23 @@ def test_history_merge_replaces_pages_by_id_and_is_idempotent(spark):
             assert r.n == dump_titles[r.h_id]
 
 
+def test_history_merge_moves_whole_pages_once(spark):
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in HISTORY])  # as stored tables are read
+    page = lambda title, h_id: (title, 0, h_id, [])
+    master = spark.createDataFrame([page("old", 1), page("kept", 2), page("kept", 2), page("no id", None), page("no id", None)], nullable)
+    dump = spark.createDataFrame([page("new", 1), page("new", 1), page("added", 3), page("no id", None)], nullable)
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = snapshots.merge_history(master, dump)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        rows = [(r.h_title, r.h_id) for r in merged.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    assert sorted(rows, key=str) == [("added", 3), ("kept", 2), ("new", 1)] + [("no id", None)] * 3
+    assert plan.count("Exchange hashpartitioning(h_id") == 3  # the pages of both sides, and the ids of the dump
+
+
 def test_link_merge_replaces_links_of_dump_sources(spark):
     folder = data_dir("sf0.01")
     master = spark.read.parquet(f"{folder}/wiki_links.parquet")

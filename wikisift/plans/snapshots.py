upsert_history_snapshot: read and move whole pages once

Symptom: Merging a newer dump read the master history three times and shuffled every page, with all of its revisions, twice.
Evidence: The search for copies split pages with an anti-join and a semi-join. Only the second filters out null ids, so Spark could not reuse the scan and the shuffle of the first. With 0.09 GB of input the job read 183,529 rows and wrote 388 MB of shuffle.
Fix: Deal pages out by id once, and drop both replaced pages and copies there. Rows without an id still all stay.
Effect: at 1 GB of input CPU 763 -> 771 s, shuffle 3.75 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.13 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 141 -> 337 MB; at 6 GB of input CPU 3297 -> 2839 s, shuffle 22.45 -> 11.22 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 12.92 GB, longest task 67 -> 78 s, peak JVM execution memory of a task 397 -> 269 MB; with hot keys, at 1 GB of input CPU 759 -> 656 s, shuffle 3.75 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.13 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 141 -> 337 MB.

@@ -16,18 +16,18 @@ def merge_history(master: DataFrame, dump_pages: DataFrame) -> DataFrame:
     """Each h_id of either side once: the dump's version when the dump has
     the page, else the master's. Nothing is deleted.
 
-    Copies of a page are identical, so one per h_id is kept. Page ids alone tell
-    which pages are repeated; only those are de-duplicated as whole rows. dump_pages
-    is read several times: pass a stored table."""
+    Copies of a page are identical, so one per h_id is kept; rows without an h_id are
+    nobody's copies and all stay. Both the comparison with the dump and the search for
+    copies need pages dealt out by h_id, so whole rows are read and moved only once.
+    dump_pages is read several times: pass a stored table."""
     cols = ["h_title", "h_namespace", "h_id", "h_revisions"]
+    master, newer = master.select(*cols), dump_pages.select(*cols)
 
     def once(pages: DataFrame) -> DataFrame:
-        repeated = page_copies(pages).where("copies > 1").select("h_id")
-        return pages.join(repeated, "h_id", "left_anti").select(*cols).unionByName(
-            pages.join(repeated, "h_id", "left_semi").select(*cols).dropDuplicates(["h_id"]))
+        return pages.where("h_id IS NOT NULL").repartition("h_id").dropDuplicates(["h_id"])
 
-    kept = master.select(*cols).join(dump_pages.select("h_id"), "h_id", "left_anti").select(*cols)
-    return once(dump_pages.select(*cols)).unionByName(once(kept))
+    kept = master.join(page_copies(newer), "h_id", "left_anti").select(*cols)
+    return once(newer).unionByName(once(kept)).unionByName(newer.unionByName(master).where("h_id IS NULL"))
 
 
 def merge_pagelinks(master: DataFrame, dump_links: DataFrame) -> DataFrame:
