@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
+from wikisift.operators.activity import co_editor_pairs
 from wikisift.operators.hubs import join_in_cells
 from wikisift.schemas import HISTORY, PAGELINKS
 
@@ -113,3 +116,33 @@ def test_no_step_makes_a_row_for_each_subject_and_name_of_a_hub(spark):
         return max([made.get().value() if made.isDefined() else 0, *(most_rows(below.apply(i)) for i in range(below.size()))])
 
     assert 0 < most_rows(found._jdf.queryExecution().executedPlan()) < 200 * 300 / 10
+
+
+def test_names_that_share_articles_match_a_plain_count(spark):
+    """Made-up edits: everyone edits page 0, most edit page 1, a few rows lack a page id or a name."""
+    rng = random.Random(4)
+    edits = {(f"Made up {i}", page) for i in range(30) for page in [0, *[1] * (i % 4 > 0), *rng.choices(range(2, 25), k=i % 7)]}
+    edits |= {(f"Made up {i}", None) for i in range(3)} | {(None, page) for page in range(3)} | {("Made up alone", 30)}
+    rows = [(0, page, [(1, 1, (name, 5, None), (1,))] * 2) for name, page in edits]
+    history = spark.createDataFrame(rows, """h_namespace long, h_id long, h_revisions array<struct<r_id: long, r_timestamp: long,
+        r_contributor: struct<r_username: string, r_contributor_id: long, r_contributor_ip: string>, r_text: struct<r_text_bytes: long>>>""")
+    pages = {}
+    for name, page in edits:
+        if name is not None and page is not None:
+            pages.setdefault(name, set()).add(page)
+    for min_shared in (1, 2, 3, 4):
+        want = sorted((a, b, len(pages[a] & pages[b])) for a in pages for b in pages
+                      if a < b and len(pages[a] & pages[b]) >= min_shared)
+        assert sorted(map(tuple, co_editor_pairs(history, min_shared).collect())) == want
+
+
+def test_names_that_share_articles_take_one_scan(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = co_editor_pairs(spark.read.parquet(f"{data_dir('sf0.001')}/wiki_history.parquet"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("FileScan") == 1

co_editor_pairs: make pairs of names once and look up one page for each

Symptom: Counting the articles that two names share wrote 232 MB of shuffle and read 308 MB for 0.07 GB of input.
Evidence: Pairs of names were made twice, with and without their count, and then shuffled four more times to find shared articles among each name's most-edited ones. The history was scanned twice, as only some of its uses filtered out null names.
Fix: Carry each name's most-edited article along while pairs are made. That leaves one article to look up per pair, in one join, or none if both names have the same one. Null names and ids are filtered out before all uses, so one scan serves them.
Effect: at 1 GB of input CPU 647 -> 443 s, shuffle 2.72 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 411 -> 352 MB; at 6 GB of input CPU 2857 -> 1634 s, shuffle 17.01 -> 8.97 GB, spill 4.67 -> 3.14 GB, read 2.16 -> 1.08 GB, longest task 46 -> 62 s, peak JVM execution memory of a task 1174 -> 1288 MB; with hot keys, at 1 GB of input CPU 666 -> 450 s, shuffle 2.72 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 411 -> 352 MB.

@@ -169,38 +169,33 @@ def co_editor_pairs(history: DataFrame, min_shared: int = 2) -> DataFrame:
     """(name_a, name_b, n_shared): pairs of human names that both edited at
     least min_shared distinct articles.
 
-    Prefix filtering keeps hub pages out of pair generation: pages are
-    ordered by their number of editors, and each name's suffix is its
-    min_shared - 1 most-edited pages (a window limit, trimmed per task before
-    the shuffle); the rest is its prefix. Two names sharing at least
-    min_shared pages share their rarest common page inside both prefixes, so
-    pairs are generated from prefix pages only; a page edited by everyone is
-    in every suffix and never produces pairs. The exact count is then
-    |pre(a) & pre(b)| (counted while generating) + |pre(a) & suf(b)| +
-    |suf(a) & pages(b)|, where the suffixes hold min_shared - 1 pages each."""
-    pairs = editor_pages(history)
+    Prefix filtering keeps hub pages out of pair generation: each name's top is the page
+    with the most editors among its own. Two names that share two pages or more share
+    one that is neither's top, so pairs are made from those pages only; a page edited by
+    everyone is everyone's top and never produces pairs.
+
+    That leaves one page to count. Either both names have the same top, or the top with
+    fewer editors may be among the other name's pages, which is looked up per pair. (The
+    top with more editors can't be: it would be the other's top as well.)"""
+    # Joins need both columns; asked for here, one scan and one shuffle serve all of them.
+    pairs = editor_pages(history).where("name IS NOT NULL AND page_id IS NOT NULL")
     if min_shared <= 1:
         return _names_that_meet(pairs).groupBy("name_a", "name_b") \
             .agg(F.count(F.lit(1)).alias("n_shared"))
     popularity = pairs.groupBy("page_id").agg(F.count(F.lit(1)).alias("editors"))
-    w = Window.partitionBy("name").orderBy(F.desc("editors"), F.desc("page_id"))
-    suffix = pairs.join(popularity, "page_id").withColumn("k", F.row_number().over(w)) \
-        .where(F.col("k") <= min_shared - 1).select("name", "page_id")
-    prefix = pairs.join(suffix, ["name", "page_id"], "left_anti")
-    in_prefixes = _names_that_meet(prefix).groupBy("name_a", "name_b") \
-        .agg(F.count(F.lit(1)).alias("n_pre"))
-    cand = in_prefixes.select("name_a", "name_b")
-    pre_a = prefix.select(F.col("name").alias("name_a"), "page_id")
-    all_b = pairs.select(F.col("name").alias("name_b"), "page_id")
-    suf_b = cand.join(suffix.select(F.col("name").alias("name_b"), "page_id"), "name_b") \
-        .join(pre_a, ["name_a", "page_id"], "left_semi")
-    suf_a = cand.join(suffix.select(F.col("name").alias("name_a"), "page_id"), "name_a") \
-        .join(all_b, ["name_b", "page_id"], "left_semi")
-    extra = suf_b.unionByName(suf_a).groupBy("name_a", "name_b") \
-        .agg(F.count(F.lit(1)).alias("n_more"))
-    return in_prefixes.join(extra, ["name_a", "name_b"], "left").select(
-        "name_a", "name_b",
-        (F.col("n_pre") + F.coalesce(F.col("n_more"), F.lit(0))).alias("n_shared")) \
+    tops = pairs.join(popularity, "page_id").groupBy("name").agg(F.max(F.struct("editors", "page_id")).alias("top"))
+    others = pairs.join(tops, "name").where("page_id <> top.page_id").select(F.struct("name", "top").alias("name"), "page_id")
+    # name is the one of the pair that may have edited page_id, the top of the other.
+    top_a, top_b = F.col("name_a.top"), F.col("name_b.top")
+    met = _names_that_meet(others).groupBy(
+        F.when(top_a > top_b, F.col("name_a.name")).otherwise(F.col("name_b.name")).alias("name"),
+        F.when(top_a > top_b, F.col("name_b.name")).otherwise(F.col("name_a.name")).alias("other"),
+        F.when(top_a != top_b, F.least(top_a, top_b)["page_id"]).alias("page_id"),
+    ).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared - 1)
+    same_top = F.col("page_id").isNull()
+    return met.join(pairs.withColumn("edited", F.lit(True)), ["name", "page_id"], "left").select(
+        F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"),
+        (F.col("n") + F.when(same_top | F.col("edited"), 1).otherwise(0)).alias("n_shared")) \
         .where(F.col("n_shared") >= min_shared)
 
 
